@@ -271,3 +271,31 @@ def approx_hourly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_cells(tables.clean(spark, data_dir))
+
+
+# --- stored outputs ----------------------------------------------------------
+# These jobs write to a new folder under the session's checkpoint folder (the
+# shared storage the cluster names) and return what they stored, read back.
+
+def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.session import scratch_folder
+    from cellpulse.sources.parquet import sink_parquet as _sink
+
+    return _sink(tables.records(spark, data_dir), scratch_folder(spark, "records"))
+
+
+def write_clean_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.session import scratch_folder
+    from cellpulse.sources.parquet import write_clean_by_date as _write
+
+    return _write(tables.clean(spark, data_dir), scratch_folder(spark, "clean-by-date"))
+
+
+def run_reports(spark: SparkSession, data_dir: str, which: str = "all") -> DataFrame:
+    """Store the clean table by date, then write the six analyses from the stored table."""
+    from cellpulse.plans.reports import run_reports as _run
+    from cellpulse.session import scratch_folder
+    from cellpulse.sources.parquet import write_clean_by_date as _write
+
+    stored = _write(tables.clean(spark, data_dir), scratch_folder(spark, "clean-by-date"))
+    return _run(spark, stored.drop("date"), scratch_folder(spark, "reports"), which)
