@@ -50,12 +50,14 @@ def upsert_clean(spark: SparkSession, table_path: str, batch: DataFrame) -> list
     dates rewritten.
     """
     require_checkpoint_dir(spark)
-    incoming = with_date(clean_rows(batch.select(*RECORD_COLUMNS))).checkpoint()
-    dates = distinct_dates(incoming)
+    keyed = batch.select(*RECORD_COLUMNS).where(key_not_null())
+    dates = distinct_dates(keyed.select(utc_date("slot_ms").alias("date")))
     if not dates:
         return []
+    incoming = with_date(clean_rows(keyed))
     if path_exists(spark, table_path):
         stored = read_by_date(spark, table_path).where(F.col("date").isin(dates))
+        # The merged dates are checkpointed so the write never reads what it replaces.
         merged = with_date(
             deduplicate_records(
                 stored.select(*RECORD_COLUMNS).unionByName(incoming.select(*RECORD_COLUMNS))

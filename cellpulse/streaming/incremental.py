@@ -46,7 +46,7 @@ TRAILING_DAYS = 7
 
 # --- sources and running -----------------------------------------------------
 
-def record_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 100) -> DataFrame:
+def record_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 200) -> DataFrame:
     """Stored activity records arriving as Parquet files, oldest file first."""
     return (
         spark.readStream.schema(STORED_RECORD_SCHEMA)
@@ -87,9 +87,12 @@ def _dates_of(spark: SparkSession, path: str, dates: list[dt.date]) -> DataFrame
 
 
 def _rewrite(df: DataFrame, path: str) -> None:
-    """Replace the date partitions present in ``df``; create the table on first use."""
+    """Replace the date partitions present in ``df``; create the table on first use.
+
+    ``df`` must not read ``path`` itself (checkpoint it first if it does).
+    """
     spark = df.sparkSession
-    write_by_date(df.checkpoint(), path, mode="overwrite" if path_exists(spark, path) else "errorifexists")
+    write_by_date(df, path, mode="overwrite" if path_exists(spark, path) else "errorifexists")
 
 
 def _write_batch_rows(df: DataFrame, path: str, batch_id: int) -> None:
@@ -248,7 +251,7 @@ def late_drop_handler(state_root: str, horizon_ms: int = LATE_HORIZON_MS):
         dropped = (F.col("_seen_before").isNotNull()) & (
             F.col("slot_ms") + F.lit(SLOT_MS) <= F.col("_seen_before") - F.lit(horizon_ms)
         )
-        tagged = with_mark.withColumn("_dropped", F.coalesce(dropped, F.lit(False))).checkpoint()
+        tagged = with_mark.withColumn("_dropped", F.coalesce(dropped, F.lit(False)))
         stats = tagged.agg(
             F.max(F.when(key_not_null(), F.col("slot_ms"))).alias("max_slot_ms"),
             F.count(F.when(F.col("_dropped"), 1)).alias("dropped_rows"),
@@ -286,7 +289,7 @@ def ingest_audit_handler(state_root: str, source_root: str):
         require_checkpoint_dir(spark)
         files = batch.select(_relative_path(F.col("file_path"), source_root).alias("file_path"), "value")
         lines = split_lines(files)
-        parsed = parse_lines(lines).checkpoint()
+        parsed = parse_lines(lines)
         counts = ingest_audit(lines).select(
             "input_rows", "malformed_rows", "missing_key_rows",
             (F.col("input_rows") - F.col("malformed_rows") - F.col("missing_key_rows")).alias(
@@ -299,7 +302,6 @@ def ingest_audit_handler(state_root: str, source_root: str):
             .select(*KEY)
             .distinct()
             .withColumn("date", utc_date("slot_ms"))
-            .checkpoint()
         )
         dates = sorted(r["date"] for r in keys.select("date").distinct().collect())
         if not dates:
@@ -307,7 +309,7 @@ def ingest_audit_handler(state_root: str, source_root: str):
         keys_path = f"{root}/keys"
         if path_exists(spark, keys_path):
             stored = read_by_date(spark, keys_path, columns=KEY).where(F.col("date").isin(dates))
-            keys = stored.unionByName(keys).distinct()
+            keys = stored.unionByName(keys).distinct().checkpoint()
         _rewrite(keys, keys_path)
 
     return handle
