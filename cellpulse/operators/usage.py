@@ -113,15 +113,72 @@ def preview_records(clean: DataFrame, n: int = 10) -> DataFrame:
 def rank_within(df: DataFrame, group: str, value: str) -> DataFrame:
     """Add ``rank``: 1 + the number of rows of the group with a strictly greater value.
 
-    Ties share a rank and the next rank skips; NaN counts as greatest.
+    Ties share a rank and the next rank skips; NaN counts as greatest.  A plain
+    ``rank()`` window; use it where a group holds a bounded number of rows.
     """
     w = Window.partitionBy(group).orderBy(F.col(value).desc())
     return df.withColumn("rank", F.rank().over(w).cast("int"))
 
 
+# Value buckets per group used by the spread-out rank.
+RANK_BUCKETS = 64
+
+
+def rank_within_spread(
+    df: DataFrame, group: str, value: str, buckets: int = RANK_BUCKETS
+) -> DataFrame:
+    """``rank_within`` for groups too large for one task (for example all cells of a day).
+
+    1. A mergeable quantile sketch per group cuts its values into ``buckets``
+       ranges; equal values always share a bucket.
+    2. Rows collapse to distinct (group, bucket, value) with their counts, so a
+       value repeated by a third of all rows becomes one row.
+    3. The rank of a value is 1 + the rows in higher buckets + the rows with a
+       greater value in its own bucket: two small running sums.
+    4. Rows get their rank back through an equi-join on (group, value).
+
+    No step needs a whole group in one task; each window sees at most one
+    bucket's distinct values, or one group's bucket counts.
+    """
+    ranked_value = F.when(F.isnan(value), F.lit(float("inf"))).otherwise(F.col(value))
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(group).agg(
+        F.percentile_approx(ranked_value, fractions, 1000).alias("_bounds")
+    )
+    bucketed = df.join(bounds, group).withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < ranked_value))
+    )
+    values = bucketed.groupBy(group, "_bucket", value).agg(F.count(F.lit(1)).alias("_n"))
+    per_bucket = values.groupBy(group, "_bucket").agg(F.sum("_n").alias("_nb"))
+    higher = per_bucket.withColumn(
+        "_above",
+        F.coalesce(
+            F.sum("_nb").over(
+                Window.partitionBy(group)
+                .orderBy(F.col("_bucket").desc())
+                .rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).select(group, "_bucket", "_above")
+    in_bucket = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc())
+    value_rank = (
+        values.join(higher, [group, "_bucket"])
+        .withColumn("_greater", F.sum("_n").over(in_bucket.rangeBetween(Window.unboundedPreceding, 0)) - F.col("_n"))
+        .select(group, value, (F.lit(1) + F.col("_above") + F.col("_greater")).cast("int").alias("rank"))
+    )
+    return df.join(value_rank, [group, value])
+
+
 def daily_cell_rank(clean: DataFrame) -> DataFrame:
-    """Rank the cells within each UTC day by total activity, busiest first."""
-    return rank_within(daily_activity(clean), "date", "activity")
+    """Rank the cells within each UTC day by total activity, busiest first.
+
+    A day holds one row per cell, so the rank is spread over value buckets
+    instead of sorting each day in a single task.
+    """
+    return rank_within_spread(daily_activity(clean), "date", "activity").select(
+        "cell_id", "date", "activity", "rank"
+    )
 
 
 def top_cells_per_day(clean: DataFrame, k: int = 10) -> DataFrame:
@@ -131,7 +188,7 @@ def top_cells_per_day(clean: DataFrame, k: int = 10) -> DataFrame:
     the window's shuffle, so each map task forwards at most the top ``k`` (with
     ties) of each day instead of all of its cells.
     """
-    ranked = daily_cell_rank(clean)
+    ranked = rank_within(daily_activity(clean), "date", "activity")
     return ranked.where(F.col("rank") <= k)
 
 

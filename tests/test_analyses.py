@@ -177,3 +177,24 @@ def test_scan_reads_only_needed_columns(spark):
     plan = jobs.daily_activity(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "source_file" not in plan and "landed_at" not in plan
     assert "IsNotNull(cell_id)" in plan
+
+
+def test_spread_rank_equals_window_rank_on_skewed_values(spark):
+    import random
+
+    from cellpulse.operators.usage import rank_within, rank_within_spread
+
+    rng = random.Random(1)
+    rows = []
+    for day in range(3):
+        for cell in range(2000):
+            r = rng.random()
+            v = 0.0 if r < 0.33 else (float("nan") if r < 0.35 else float(rng.randint(-5, 500)))
+            rows.append((str(cell), day, v))
+    df = spark.createDataFrame(rows, "cell_id string, date int, activity double")
+    plain = {(r.cell_id, r.date): r.rank for r in rank_within(df, "date", "activity").collect()}
+    spread = {
+        (r.cell_id, r.date): r.rank
+        for r in rank_within_spread(df, "date", "activity", buckets=16).collect()
+    }
+    assert plain == spread
