@@ -299,3 +299,23 @@ def run_reports(spark: SparkSession, data_dir: str, which: str = "all") -> DataF
 
     stored = _write(tables.clean(spark, data_dir), scratch_folder(spark, "clean-by-date"))
     return _run(spark, stored.drop("date"), scratch_folder(spark, "reports"), which)
+
+
+# --- learned ---------------------------------------------------------------------
+
+def cell_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.operators.models import cell_profile_clusters as _clusters
+
+    return _clusters(tables.clean(spark, data_dir))
+
+
+def next_day_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.operators.models import next_day_activity_forecast as _forecast
+
+    return _forecast(tables.clean(spark, data_dir))
+
+
+def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.operators.models import learned_anomaly_scores as _scores
+
+    return _scores(tables.clean(spark, data_dir))
