@@ -42,7 +42,7 @@ def band(
 
     NaN (and null) is ``Unknown``; NaN is tested first because Spark orders NaN
     above every number.  With ``medium_above=None`` everything that is not high
-    is ``medium``, which is how the original batch job's guards behave.
+    is ``medium`` (the legacy bands).
     """
     v = _col(value)
     out = F.when(v.isNull() | F.isnan(v), F.lit("Unknown")).when(

@@ -31,7 +31,7 @@ def country_hourly_activity(clean: DataFrame) -> DataFrame:
 
 
 def country_categories(clean: DataFrame, medium_above: float | None = 100.0) -> DataFrame:
-    """Band each country-hour total; ``medium_above=None`` gives the original guards."""
+    """Band each country-hour total; ``medium_above=None`` gives the legacy bands."""
     return country_hourly_activity(clean).withColumn(
         "category", band("activity", medium_above=medium_above)
     )

@@ -49,7 +49,7 @@ def mask_cell_ids(records: DataFrame, salt: str) -> DataFrame:
 def activity_bands(clean: DataFrame, medium_above: float | None = 100.0) -> DataFrame:
     """Key, total and band of each clean record.
 
-    ``medium_above=None`` reproduces the original guards, where ``low`` never occurs.
+    ``medium_above=None`` gives the legacy bands, where ``low`` never occurs.
     """
     total = total_activity(fill=False)
     return clean.select(

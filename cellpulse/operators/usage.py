@@ -21,8 +21,8 @@ def timed(clean: DataFrame, tz: str = "UTC", hour_tz: str | None = None) -> Data
     """Clean rows with ``date``, ``hour`` and ``total`` added.
 
     ``date`` is read in ``tz`` and ``hour`` in ``hour_tz`` (default ``tz``).  Mixing
-    zones (``tz="Europe/Rome", hour_tz="UTC"``) reproduces the original job, which
-    took the date in the machine's zone but the hour in UTC.
+    zones (``tz="Europe/Rome", hour_tz="UTC"``) gives the legacy keys: the date in
+    the network's local zone but the hour in UTC.
     """
     hour_tz = hour_tz or tz
     return clean.select(
@@ -94,7 +94,7 @@ def order_by_activity(daily: DataFrame, ascending: bool = False) -> DataFrame:
     """All cell-day totals in one global order: activity, then cell id and date.
 
     Descending puts NaN first, since Spark orders NaN above every number;
-    ``ascending=True`` is the original job's quietest-first order.
+    ``ascending=True`` is the legacy quietest-first order.
     """
     act = F.col("activity").asc() if ascending else F.col("activity").desc()
     return daily.orderBy(act, F.col("cell_id").asc(), F.col("date").asc())

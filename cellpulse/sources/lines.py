@@ -5,7 +5,7 @@ Files are read whole (``wholetext``), one row per file, and split on ``\\n`` wit
 marks and tabs included) and its 1-based line number.  A file is the unit of
 work; feed files hold about a day of one feed each, so a file fits one task.
 
-Parsing follows a fixed contract:
+Parsing rules:
 
 * line 1 of every file is a header and is skipped, whatever it holds;
 * one trailing carriage return is dropped and empty lines are ignored;
