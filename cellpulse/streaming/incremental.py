@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -236,17 +236,19 @@ def late_drop_handler(state_root: str, horizon_ms: int = LATE_HORIZON_MS):
                 .agg(F.max("max_slot_ms"))
                 .collect()[0][0]
             )
+        # One row per arrival of this micro-batch (bounded by the files per
+        # trigger); the newest keyed slot seen before each arrival is a running
+        # maximum over the earlier arrivals, seeded with the earlier batches'.
         arrivals = batch.groupBy("landed_at").agg(
             F.max(F.when(key_not_null(), F.col("slot_ms"))).alias("_arrival_max")
         )
-        # Arrivals of one batch are bounded by the files per trigger: a small table.
-        ordered = arrivals.collect()
-        running, seen = [], prior
-        for row in sorted(ordered, key=lambda r: r["landed_at"]):
-            running.append((row["landed_at"], seen))
-            if row["_arrival_max"] is not None:
-                seen = row["_arrival_max"] if seen is None else max(seen, row["_arrival_max"])
-        marks = spark.createDataFrame(running, "landed_at timestamp, _seen_before long")
+        earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        marks = arrivals.select(
+            "landed_at",
+            F.greatest(F.max("_arrival_max").over(earlier), F.lit(prior).cast("long")).alias(
+                "_seen_before"
+            ),
+        )
         with_mark = batch.join(F.broadcast(marks), "landed_at", "left")
         dropped = (F.col("_seen_before").isNotNull()) & (
             F.col("slot_ms") + F.lit(SLOT_MS) <= F.col("_seen_before") - F.lit(horizon_ms)
