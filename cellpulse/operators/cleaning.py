@@ -36,24 +36,30 @@ def null_key_rows(records: DataFrame) -> DataFrame:
     return records.where(~key_not_null())
 
 
-def deduplicate_records(filled_records: DataFrame) -> DataFrame:
+def deduplicate_records(filled_records: DataFrame, keep: str = "greatest") -> DataFrame:
     """One row per key: the greatest filled measure tuple, NaN greatest.
 
     Expects non-null keys and filled measures.  The result does not depend on
     row order or partitioning, and running it on its own output is a no-op.
+    ``keep="any"`` keeps an arbitrary row per key instead (a hash aggregate,
+    cheaper, but not repeatable when a key's copies differ).
     """
+    if keep == "any":
+        return filled_records.dropDuplicates(list(KEY)).select(*KEY, *MEASURES)
+    if keep != "greatest":
+        raise ValueError("keep must be 'greatest' or 'any'")
     best = F.max(F.struct(*[F.col(m) for m in MEASURES])).alias("_best")
     return filled_records.groupBy(*KEY).agg(best).select(
         *KEY, *[F.col("_best")[m].alias(m) for m in MEASURES]
     )
 
 
-def clean_rows(records: DataFrame) -> DataFrame:
+def clean_rows(records: DataFrame, keep: str = "greatest") -> DataFrame:
     """Clean eight-column records: drop null keys, fill, deduplicate."""
     keyed = records.where(key_not_null()).select(
         *[F.col(k) for k in KEY], *[filled(m).alias(m) for m in MEASURES]
     )
-    return deduplicate_records(keyed)
+    return deduplicate_records(keyed, keep)
 
 
 def duplicate_conflicts(records: DataFrame) -> DataFrame:

@@ -88,7 +88,12 @@ class IngestReport:
 
 
 def clean_records(
-    spark: SparkSession, lines: DataFrame, output_root: str, salt: str
+    spark: SparkSession,
+    lines: DataFrame,
+    output_root: str,
+    salt: str,
+    header: bool = True,
+    on_invalid: str = "set_aside",
 ) -> IngestReport:
     """The pre-processing job: parse, reject, mask, fill, deduplicate, store and count.
 
@@ -98,15 +103,20 @@ def clean_records(
     observations on the two writes of this run, not from extra scans.  Duplicate
     keys are resolved on the raw id before masking, which is the same grouping
     (the mask is injective in practice) on shorter strings.
+
+    ``on_invalid="fail"`` raises (after storing the rejects, before the clean
+    table) when any line is rejected, for feeds that must be complete.
     """
     if not salt:
         raise ValueError("salt is required")
+    if on_invalid not in ("set_aside", "fail"):
+        raise ValueError("on_invalid must be 'set_aside' or 'fail'")
     if path_exists(spark, output_root):
         raise FileExistsError(f"output folder already exists: {output_root}")
     root = output_root.rstrip("/")
     clean_path, rejects_path = f"{root}/clean", f"{root}/rejects"
 
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, header)
     seen = Observation("ingest_lines")
     (
         parsed.observe(seen, *_reason_counts())
@@ -115,6 +125,9 @@ def clean_records(
         .write.mode("errorifexists")
         .parquet(rejects_path)
     )
+    rejected = seen.get["malformed_rows"] + seen.get["missing_key_rows"]
+    if on_invalid == "fail" and rejected:
+        raise ValueError(f"{rejected} invalid lines; see {rejects_path}")
     stored = Observation("ingest_clean")
     accepted = parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
     masked = mask_cell_ids(clean_rows(accepted), salt)

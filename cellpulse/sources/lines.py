@@ -92,7 +92,7 @@ def split_lines(files: DataFrame, text: str = "value") -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     """Classify and type the data lines of a line table.
 
     Input: ``file_path``, ``line_no``, ``line`` (other columns pass through).
@@ -104,11 +104,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     One anchored regular expression checks the field count and the spelling of
     every field; ``try_cast`` then types the fields, and an integer that does not
     fit its type (a country code beyond 32 bits) also makes the line malformed.
+    With ``header=False`` line 1 is data too (for feeds written without headers).
     """
     keep = [c for c in lines.columns if c != "line"]
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     data = (
-        lines.where(F.col("line_no") != 1)
+        (lines.where(F.col("line_no") != 1) if header else lines)
         .select(*keep, text.alias("_text"))
         .where(F.col("_text") != "")
     )
@@ -145,12 +146,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_tsv(lines: DataFrame) -> DataFrame:
+def scan_tsv(lines: DataFrame, header: bool = True) -> DataFrame:
     """Typed records of every data line that is not malformed, null keys included.
 
     Nothing is filled, masked or deduplicated; repeated lines give repeated rows.
     """
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, header)
     return parsed.where(F.col("reason").isNull() | (F.col("reason") == MISSING_KEY)).select(
         *RECORD_COLUMNS
     )

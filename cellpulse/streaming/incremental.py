@@ -65,6 +65,22 @@ def line_file_stream(spark: SparkSession, root: str, files_per_batch: int = 20)
     )
 
 
+def start(
+    stream: DataFrame,
+    handle_batch: Callable[[DataFrame, int], None],
+    checkpoint_location: str,
+    every: str = "1 minute",
+    name: str | None = None,
+) -> StreamingQuery:
+    """Start a continuously running job that processes new files every ``every``."""
+    writer = stream.writeStream.foreachBatch(handle_batch).option(
+        "checkpointLocation", checkpoint_location
+    )
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(processingTime=every).start()
+
+
 def run_to_completion(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

@@ -195,3 +195,10 @@ def test_results_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after == [("1", D(2013, 12, 2), 23, 1.0)]
+
+
+def test_keep_any_keeps_one_row_per_key(spark):
+    rows = [("1", 0, 39, 1.0, 2.0, None, None, None), ("1", 0, 39, 5.0, 3.0, None, None, None),
+            ("2", 0, 39, 1.0, 1.0, 1.0, 1.0, 1.0)]
+    out = clean_rows(records(spark, rows), keep="any").collect()
+    assert sorted(r.cell_id for r in out) == ["1", "2"]

@@ -137,3 +137,17 @@ def test_dirty_lines_fixture(spark, scratch_dir):
     audit = ingest.ingest_audit(table).collect()[0]
     assert (audit.input_rows, audit.output_rows, audit.duplicate_rows) == (9, 2, 1)
     assert (audit.malformed_rows, audit.missing_key_rows) == (4, 2)
+
+
+def test_headerless_feed_and_strict_mode(spark, scratch_dir):
+    # Made-up feed without a header line, with one malformed line.
+    root = os.path.join(scratch_dir, "raw")
+    os.makedirs(os.path.join(root, "day"))
+    with open(os.path.join(root, "day", "f.tsv"), "w", encoding="utf-8") as out:
+        out.write("1\t0\t39\t1\t1\t1\t1\t1\n2\tbad\t39\t1\t1\t1\t1\t1\n")
+    table = L.read_line_files(spark, root)
+    assert L.scan_tsv(table, header=False).count() == 1
+    assert L.scan_tsv(table).count() == 0
+    with pytest.raises(ValueError):
+        ingest.clean_records(spark, table, os.path.join(scratch_dir, "out"), "salt",
+                             header=False, on_invalid="fail")
