@@ -299,3 +299,36 @@ SELECT CASE WHEN cell_id IS NULL THEN NULL
        END AS cell_id,
        slot_ms, country_code, sms_in, sms_out, call_in, call_out, internet, source_file, landed_at
 FROM activity_records"""
+
+STORED_RECORDS_SQL = "SELECT * FROM activity_records"
+
+CONFORMED_RECORDS_SQL = """
+SELECT cell_id, slot_ms, country_code, sms_in, sms_out, call_in, call_out, internet
+FROM activity_records"""
+
+FILLED_RECORDS_SQL = """
+SELECT cell_id, slot_ms, country_code,
+       coalesce(sms_in, 0.0) AS sms_in, coalesce(sms_out, 0.0) AS sms_out,
+       coalesce(call_in, 0.0) AS call_in, coalesce(call_out, 0.0) AS call_out,
+       coalesce(internet, 0.0) AS internet, source_file, landed_at
+FROM activity_records"""
+
+CLEAN_RECORDS_BY_CELL_SQL = _with("SELECT * FROM clean ORDER BY cell_id, slot_ms, country_code")
+
+FIRST_TEN_CLEAN_RECORDS_SQL = _with(
+    "SELECT * FROM clean ORDER BY cell_id, slot_ms, country_code LIMIT 10"
+)
+
+CLEAN_RECORDS_WITH_DATE_SQL = _with("""
+SELECT cell_id, slot_ms, country_code, sms_in, sms_out, call_in, call_out, internet, date
+FROM timed""")
+
+DAILY_ACTIVITY_BUSIEST_FIRST_SQL = _with("SELECT * FROM daily ORDER BY activity DESC, cell_id, date")
+
+DAILY_ACTIVITY_QUIETEST_FIRST_SQL = _with("SELECT * FROM daily ORDER BY activity, cell_id, date")
+
+DAILY_HOUR_PROFILE_SQL = _with(
+    "SELECT cell_id, date, "
+    + ", ".join(f"max(CASE WHEN hour = {h} THEN activity END) AS h{h:02d}" for h in range(24))
+    + " FROM hourly GROUP BY cell_id, date"
+)

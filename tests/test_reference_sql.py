@@ -64,6 +64,19 @@ CASES = {
     "duplicate_conflicts": (jobs.duplicate_conflicts, sql.DUPLICATE_CONFLICTS_SQL),
     "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL),
     "mask_cell_ids": (jobs.mask_cell_ids, sql.MASKED_CELL_IDS_SQL),
+    "scan_parquet": (jobs.scan_parquet, sql.STORED_RECORDS_SQL),
+    "sink_parquet": (jobs.sink_parquet, sql.STORED_RECORDS_SQL),
+    "conform_records": (jobs.conform_records, sql.CONFORMED_RECORDS_SQL),
+    "fill_missing_measures": (jobs.fill_missing_measures, sql.FILLED_RECORDS_SQL),
+    "order_by_cell": (jobs.order_by_cell, sql.CLEAN_RECORDS_BY_CELL_SQL),
+    "preview_records": (jobs.preview_records, sql.FIRST_TEN_CLEAN_RECORDS_SQL),
+    "write_clean_by_date": (jobs.write_clean_by_date, sql.CLEAN_RECORDS_WITH_DATE_SQL),
+    "order_by_activity": (jobs.order_by_activity, sql.DAILY_ACTIVITY_BUSIEST_FIRST_SQL),
+    "order_by_activity_as_coded": (
+        jobs.order_by_activity_as_coded,
+        sql.DAILY_ACTIVITY_QUIETEST_FIRST_SQL,
+    ),
+    "daily_hour_profile": (jobs.daily_hour_profile, sql.DAILY_HOUR_PROFILE_SQL),
 }
 
 
