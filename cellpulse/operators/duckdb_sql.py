@@ -332,3 +332,32 @@ DAILY_HOUR_PROFILE_SQL = _with(
     + ", ".join(f"max(CASE WHEN hour = {h} THEN activity END) AS h{h:02d}" for h in range(24))
     + " FROM hourly GROUP BY cell_id, date"
 )
+
+# Hot grid cells per date and their connected regions, by recursive reachability
+# over edge-adjacent hot cells; each region is named by its least
+# (grid_row, grid_col) cell.
+HOTSPOT_REGIONS_SQL = _with("""
+, on_grid AS (
+  SELECT d.cell_id, d.date, d.activity, g.grid_row, g.grid_col
+  FROM daily d JOIN cell_grid g USING (cell_id)
+),
+means AS (SELECT date, avg(activity) AS mean FROM on_grid GROUP BY date),
+hot AS (
+  SELECT o.* FROM on_grid o JOIN means m USING (date)
+  WHERE NOT isnan(o.activity) AND NOT isnan(m.mean) AND o.activity > m.mean
+),
+edges AS (
+  SELECT a.date, a.cell_id AS src, b.cell_id AS dst
+  FROM hot a JOIN hot b
+    ON a.date = b.date AND abs(a.grid_row - b.grid_row) + abs(a.grid_col - b.grid_col) = 1
+),
+reach AS (
+  SELECT date, cell_id AS src, cell_id AS dst FROM hot
+  UNION
+  SELECT r.date, r.src, e.dst FROM reach r JOIN edges e ON r.date = e.date AND r.dst = e.src
+)
+SELECT r.src AS cell_id, r.date,
+       first(h.cell_id ORDER BY h.grid_row, h.grid_col, h.cell_id) AS region_cell_id,
+       count(*) AS region_size
+FROM reach r JOIN hot h ON h.date = r.date AND h.cell_id = r.dst
+GROUP BY r.src, r.date""").replace("WITH ", "WITH RECURSIVE ", 1)

@@ -77,6 +77,7 @@ CASES = {
         sql.DAILY_ACTIVITY_QUIETEST_FIRST_SQL,
     ),
     "daily_hour_profile": (jobs.daily_hour_profile, sql.DAILY_HOUR_PROFILE_SQL),
+    "hotspot_regions": (jobs.hotspot_regions, sql.HOTSPOT_REGIONS_SQL),
 }
 
 
