@@ -30,6 +30,28 @@ STORED_RECORD_SCHEMA = T.StructType(
 )
 
 
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("line", T.StringType(), True),
+        T.StructField("landed_at", T.TimestampType(), True),
+    ]
+)
+
+GRID_SCHEMA = T.StructType(
+    [
+        T.StructField("cell_id", T.StringType(), True),
+        T.StructField("grid_row", T.IntegerType(), True),
+        T.StructField("grid_col", T.IntegerType(), True),
+        T.StructField("centroid_lon", T.DoubleType(), True),
+        T.StructField("centroid_lat", T.DoubleType(), True),
+        T.StructField("area_name", T.StringType(), True),
+        T.StructField("land_use", T.StringType(), True),
+    ]
+)
+
+
 def key_not_null(df: DataFrame | None = None) -> Column:
     """Predicate that every key column is present."""
     cond = F.lit(True)
