@@ -361,3 +361,9 @@ SELECT r.src AS cell_id, r.date,
        count(*) AS region_size
 FROM reach r JOIN hot h ON h.date = r.date AND h.cell_id = r.dst
 GROUP BY r.src, r.date""").replace("WITH ", "WITH RECURSIVE ", 1)
+
+AREA_DAILY_ACTIVITY_SQL = _with(r"""
+SELECT lower(regexp_replace(trim(g.area_name), '\s+', ' ', 'g')) AS area, d.date,
+       sum(d.activity) AS activity, count(*) AS cells
+FROM daily d JOIN cell_grid g USING (cell_id)
+GROUP BY ALL""")

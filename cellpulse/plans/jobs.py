@@ -319,3 +319,9 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     from cellpulse.operators.models import learned_anomaly_scores as _scores
 
     return _scores(tables.clean(spark, data_dir))
+
+
+def area_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.operators.areas import area_daily_activity as _areas
+
+    return _areas(usage.daily_activity(tables.clean(spark, data_dir)), tables.grid(spark, data_dir))

@@ -202,3 +202,19 @@ def test_keep_any_keeps_one_row_per_key(spark):
             ("2", 0, 39, 1.0, 1.0, 1.0, 1.0, 1.0)]
     out = clean_rows(records(spark, rows), keep="any").collect()
     assert sorted(r.cell_id for r in out) == ["1", "2"]
+
+
+def test_area_names_are_normalised(spark):
+    from cellpulse.operators.areas import area_daily_activity
+
+    # Made-up grid rows: one area spelled three ways, plus a cell without an area.
+    grid = spark.createDataFrame(
+        [("1", "Borgo Taborre"), ("2", "  borgo   TABORRE "), ("3", "Borgo\tTaborre"), ("4", None)],
+        "cell_id string, area_name string",
+    )
+    daily = spark.createDataFrame(
+        [(c, D(2025, 10, 13), 1.0) for c in ("1", "2", "3", "4", "9")],
+        "cell_id string, date date, activity double",
+    )
+    out = {r.area: (r.activity, r.cells) for r in area_daily_activity(daily, grid).collect()}
+    assert out == {"borgo taborre": (3.0, 3), None: (1.0, 1)}
