@@ -24,33 +24,49 @@ def hot_cells(daily: DataFrame, grid: DataFrame) -> DataFrame:
     """
     cells = grid.select("cell_id", "grid_row", "grid_col")
     on_grid = daily.join(cells, "cell_id", "inner")
+    # One row per date: bounded by the calendar, so it is broadcast rather than
+    # sending each day's cells to a single task for a join on the date.
     means = on_grid.groupBy("date").agg(F.avg("activity").alias("_mean"))
     return (
-        on_grid.join(means, "date", "inner")
+        on_grid.join(F.broadcast(means), "date", "inner")
         .where(~F.isnan("activity") & ~F.isnan("_mean") & (F.col("activity") > F.col("_mean")))
         .select("date", "cell_id", "grid_row", "grid_col")
     )
 
 
 def _adjacent_pairs(hot: DataFrame) -> DataFrame:
-    a = hot.alias("a")
-    b = hot.alias("b")
-    same_day = F.col("a.date") == F.col("b.date")
-    right = (F.col("a.grid_row") == F.col("b.grid_row")) & (
-        F.col("b.grid_col") == F.col("a.grid_col") + 1
-    )
-    down = (F.col("a.grid_col") == F.col("b.grid_col")) & (
-        F.col("b.grid_row") == F.col("a.grid_row") + 1
-    )
-    pairs = a.join(b, same_day & (right | down)).select(
-        F.col("a.date").alias("date"),
-        F.col("a.cell_id").alias("src"),
-        F.col("b.cell_id").alias("dst"),
+    """Both directions of every edge between hot cells sharing a side on the same date.
+
+    Each neighbour direction is its own equi-join on (date, row, column), so
+    Spark hashes on all three keys; a single join with an OR of the two
+    directions would have the date as its only key and compare every pair of
+    hot cells of a day.
+    """
+    cells = hot.select("date", "cell_id", "grid_row", "grid_col")
+    shifted = cells.select(
+        "date",
+        F.col("cell_id").alias("dst"),
+        F.col("grid_row").alias("_row"),
+        F.col("grid_col").alias("_col"),
     )
-    both = pairs.unionByName(
+    pairs = None
+    for d_row, d_col in ((0, 1), (1, 0)):
+        neighbour = shifted.select(
+            F.col("date").alias("_date"),
+            "dst",
+            (F.col("_row") - d_row).alias("_row"),
+            (F.col("_col") - d_col).alias("_col"),
+        )
+        joined = cells.join(
+            neighbour,
+            (F.col("date") == F.col("_date"))
+            & (F.col("grid_row") == F.col("_row"))
+            & (F.col("grid_col") == F.col("_col")),
+        ).select("date", F.col("cell_id").alias("src"), "dst")
+        pairs = joined if pairs is None else pairs.unionByName(joined)
+    return pairs.unionByName(
         pairs.select("date", F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
-    return both
 
 
 def connected_regions(hot: DataFrame, max_rounds: int = 10_000) -> DataFrame:

@@ -125,7 +125,11 @@ RANK_BUCKETS = 64
 
 
 def rank_within_spread(
-    df: DataFrame, group: str, value: str, buckets: int = RANK_BUCKETS
+    df: DataFrame,
+    group: str,
+    value: str,
+    buckets: int = RANK_BUCKETS,
+    few_groups: bool = False,
 ) -> DataFrame:
     """``rank_within`` for groups too large for one task (for example all cells of a day).
 
@@ -138,14 +142,20 @@ def rank_within_spread(
     4. Rows get their rank back through an equi-join on (group, value).
 
     No step needs a whole group in one task; each window sees at most one
-    bucket's distinct values, or one group's bucket counts.
+    bucket's distinct values, or one group's bucket counts.  With ``few_groups``
+    (for example one group per calendar day) the per-group bounds and bucket
+    counts are broadcast instead of shuffled.
     """
+
+    def small(t: DataFrame) -> DataFrame:
+        return F.broadcast(t) if few_groups else t
+
     ranked_value = F.when(F.isnan(value), F.lit(float("inf"))).otherwise(F.col(value))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(group).agg(
         F.percentile_approx(ranked_value, fractions, 1000).alias("_bounds")
     )
-    bucketed = df.join(bounds, group).withColumn(
+    bucketed = df.join(small(bounds), group).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < ranked_value))
     )
     values = bucketed.groupBy(group, "_bucket", value).agg(F.count(F.lit(1)).alias("_n"))
@@ -163,7 +173,7 @@ def rank_within_spread(
     ).select(group, "_bucket", "_above")
     in_bucket = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc())
     value_rank = (
-        values.join(higher, [group, "_bucket"])
+        values.join(small(higher), [group, "_bucket"])
         .withColumn("_greater", F.sum("_n").over(in_bucket.rangeBetween(Window.unboundedPreceding, 0)) - F.col("_n"))
         .select(group, value, (F.lit(1) + F.col("_above") + F.col("_greater")).cast("int").alias("rank"))
     )
@@ -176,7 +186,7 @@ def daily_cell_rank(clean: DataFrame) -> DataFrame:
     A day holds one row per cell, so the rank is spread over value buckets
     instead of sorting each day in a single task.
     """
-    return rank_within_spread(daily_activity(clean), "date", "activity").select(
+    return rank_within_spread(daily_activity(clean), "date", "activity", few_groups=True).select(
         "cell_id", "date", "activity", "rank"
     )
 
