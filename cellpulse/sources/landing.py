@@ -2,8 +2,9 @@
 
 The source tree is listed and read by Spark's ``binaryFile`` source, so files
 are spread over tasks; each task writes its files through Arrow's filesystem
-layer, which speaks to local disks, HDFS and object stores alike.  A retried
-task rewrites the same bytes to the same path, so a lost executor does no harm.
+layer, which speaks to local disks, HDFS and object stores alike.  Each file is
+written under a temporary name and renamed into place, and a retried task
+rewrites the same bytes, so a lost executor does no harm.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def _copier(target_root: str):
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import uuid
+
         from pyarrow import fs as pafs
 
         filesystem, base = pafs.FileSystem.from_uri(
@@ -40,8 +43,18 @@ def _copier(target_root: str):
             for rel, content in zip(pdf["file_path"], pdf["content"]):
                 dest = base + rel
                 filesystem.create_dir(dest.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(dest) as out:
+                # Write under a name of this attempt, then rename: a retried or
+                # speculative task never leaves a partly written file in place.
+                partial = f"{dest}.inprogress-{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(partial) as out:
                     out.write(content)
+                try:
+                    filesystem.move(partial, dest)
+                except OSError:
+                    info = filesystem.get_file_info(dest)
+                    if info.type != pafs.FileType.File or info.size != len(content):
+                        raise
+                    filesystem.delete_file(partial)
                 sizes.append(len(content))
             yield pd.DataFrame({"file_path": pdf["file_path"], "bytes": sizes})
 

@@ -101,6 +101,10 @@ def test_landing_copy_is_byte_identical(spark, landed, scratch_dir):
         with open(root + path, "rb") as a, open(target + path, "rb") as b:
             assert a.read() == b.read()
     assert table.count() == sum(len(v) for v in files.values())
+    landed = {
+        os.path.join(d, f)[len(target):] for d, _, names in os.walk(target) for f in names
+    }
+    assert landed == set(files)
     with pytest.raises(FileExistsError):
         landing.land_directory(spark, root, target)
 
