@@ -210,7 +210,16 @@ def anomaly_alerts_handler(state_root: str, days: int = TRAILING_DAYS):
             spark, f"{root}/daily", columns=("cell_id", "activity")
         ).where(F.col("date").isin(window))
         flags = trailing_week_anomalies(daily.select("cell_id", "date", "activity"), days)
-        _rewrite(flags.where(F.col("date").isin(affected)), f"{root}/trailing")
+        recomputed = flags.where(F.col("date").isin(affected)).checkpoint()
+        _rewrite(recomputed, f"{root}/trailing")
+        # The alerts this batch raised or confirmed, kept per batch for consumers.
+        _write_batch_rows(
+            recomputed.where(F.col("anomalous") == 1).select(
+                "cell_id", "date", "activity", "trailing_mean"
+            ),
+            f"{root}/alert_log",
+            batch_id,
+        )
 
     return handle
 

@@ -170,3 +170,29 @@ def test_streaming_late_drop_matches_brute_force(spark, odd_dir, arrivals, scrat
     assert incremental.dropped_rows(spark, scratch_dir) == records.count() - kept.count()
     want = usage.hourly_usage(clean_rows(kept.select(*RECORD_COLUMNS)), ordered=False)
     assert_same_rows(got.columns, rows_of(got), want.columns, rows_of(want))
+
+
+def test_stream_resumes_after_stop_with_new_files(spark, odd_dir, scratch_dir):
+    import shutil
+
+    source = os.path.join(scratch_dir, "all")
+    write_arrivals(os.path.join(odd_dir, "activity_records.parquet"), source)
+    names = sorted(os.listdir(source))
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    half = len(names) // 2
+    for name in names[:half]:
+        shutil.copy2(os.path.join(source, name), landing)
+    state = os.path.join(scratch_dir, "state")
+    _run(spark, landing, incremental.anomaly_alerts_handler(state), state)
+    first = incremental.anomaly_alerts_result(spark, state).count()
+    for name in names[half:]:
+        shutil.copy2(os.path.join(source, name), landing)
+    _run(spark, landing, incremental.anomaly_alerts_handler(state), state)
+    got = incremental.anomaly_alerts_result(spark, state)
+    flags = trailing_week_anomalies(usage.daily_activity(tables.clean(spark, odd_dir)))
+    want = flags.where("anomalous = 1").select("cell_id", "date", "activity", "trailing_mean")
+    assert first > 0
+    assert_same_rows(got.columns, rows_of(got), want.columns, rows_of(want))
+    log = spark.read.parquet(os.path.join(state, "alert_log"))
+    assert log.select("batch_id").distinct().count() >= 2
