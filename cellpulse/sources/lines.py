@@ -98,8 +98,9 @@ def parse_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     Input: ``file_path``, ``line_no``, ``line`` (other columns pass through).
     Output: one row per data line (headers and empty lines removed) with the
     eight typed record columns and ``reason``: null for accepted lines,
-    ``malformed`` or ``missing_key`` otherwise.  Typed values of malformed lines
-    are null.
+    ``malformed`` or ``missing_key`` otherwise.  Typed values of a malformed line
+    are not meaningful; every consumer drops them (scans and cleaning keep only
+    the other lines, rejects keep only the reason).
 
     One anchored regular expression checks the field count and the spelling of
     every field; ``try_cast`` then types the fields, and an integer that does not
@@ -136,14 +137,7 @@ def parse_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     for k in KEY:
         missing = missing | F.col(k).isNull()
     reason = F.when(malformed, F.lit(MALFORMED)).when(missing, F.lit(MISSING_KEY))
-    return converted.select(
-        *keep, *RECORD_COLUMNS, reason.alias("reason")
-    ).select(
-        *keep,
-        *[F.when(F.col("reason").isNull() | (F.col("reason") == MISSING_KEY), F.col(n)).alias(n)
-          for n in RECORD_COLUMNS],
-        "reason",
-    )
+    return converted.select(*keep, *RECORD_COLUMNS, reason.alias("reason"))
 
 
 def scan_tsv(lines: DataFrame, header: bool = True) -> DataFrame:
