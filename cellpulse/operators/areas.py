@@ -30,3 +30,17 @@ def area_daily_activity(daily: DataFrame, grid: DataFrame) -> DataFrame:
         .groupBy("area", "date")
         .agg(F.sum("activity").alias("activity"), F.count(F.lit(1)).alias("cells"))
     )
+
+
+def land_use_hour_profile(hourly: DataFrame, grid: DataFrame) -> DataFrame:
+    """Mean hourly activity per (land use, hour of day) over the grid cells' hourly rows.
+
+    ``hourly`` is per (cell, date, hour); cells without a land use are grouped
+    under a null land use.  ``cell_hours`` counts the hourly rows averaged.
+    """
+    uses = grid.select("cell_id", "land_use")
+    return (
+        hourly.join(uses, "cell_id", "inner")
+        .groupBy("land_use", "hour")
+        .agg(F.avg("activity").alias("mean_activity"), F.count(F.lit(1)).alias("cell_hours"))
+    )

@@ -367,3 +367,8 @@ SELECT lower(regexp_replace(trim(g.area_name), '\s+', ' ', 'g')) AS area, d.date
        sum(d.activity) AS activity, count(*) AS cells
 FROM daily d JOIN cell_grid g USING (cell_id)
 GROUP BY ALL""")
+
+LAND_USE_HOUR_PROFILE_SQL = _with("""
+SELECT g.land_use, h.hour, avg(h.activity) AS mean_activity, count(*) AS cell_hours
+FROM hourly h JOIN cell_grid g USING (cell_id)
+GROUP BY ALL""")

@@ -325,3 +325,10 @@ def area_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     from cellpulse.operators.areas import area_daily_activity as _areas
 
     return _areas(usage.daily_activity(tables.clean(spark, data_dir)), tables.grid(spark, data_dir))
+
+
+def land_use_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.operators.areas import land_use_hour_profile as _profile
+
+    hourly = usage.hourly_usage(tables.clean(spark, data_dir), ordered=False)
+    return _profile(hourly, tables.grid(spark, data_dir))

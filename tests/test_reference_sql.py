@@ -79,6 +79,7 @@ CASES = {
     "daily_hour_profile": (jobs.daily_hour_profile, sql.DAILY_HOUR_PROFILE_SQL),
     "hotspot_regions": (jobs.hotspot_regions, sql.HOTSPOT_REGIONS_SQL),
     "area_daily_activity": (jobs.area_daily_activity, sql.AREA_DAILY_ACTIVITY_SQL),
+    "land_use_hour_profile": (jobs.land_use_hour_profile, sql.LAND_USE_HOUR_PROFILE_SQL),
 }
 
 
