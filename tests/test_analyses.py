@@ -198,3 +198,22 @@ def test_spread_rank_equals_window_rank_on_skewed_values(spark):
         for r in rank_within_spread(df, "date", "activity", buckets=16).collect()
     }
     assert plain == spread
+
+
+def test_top_cells_limits_each_day_before_the_shuffle(spark):
+    plan = jobs.top_cells_per_day(spark, folder("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_region_edges_join_on_date_row_and_column(spark):
+    from cellpulse.operators.regions import _adjacent_pairs, hot_cells
+
+    data_dir = folder("sf0.01")
+    hot = hot_cells(usage.daily_activity(tables.clean(spark, data_dir)), tables.grid(spark, data_dir))
+    plan = _adjacent_pairs(hot)._jdf.queryExecution().optimizedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan
+    neighbour_joins = [line for line in plan.splitlines() if "Join Inner" in line and "_row" in line]
+    assert len(neighbour_joins) >= 2
+    for line in neighbour_joins:
+        assert all(k in line for k in ("date", "grid_row", "grid_col", "_col")), line
+        assert " OR " not in line, line
