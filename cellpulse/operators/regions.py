@@ -73,6 +73,9 @@ def connected_regions(hot: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Label each hot (date, cell) with the least (grid_row, grid_col, cell_id) of its region."""
     spark = hot.sparkSession
     require_checkpoint_dir(spark)
+    # Hot cells feed both the edges and the first labels: materialise them once
+    # so the scan, deduplication and daily totals upstream run a single time.
+    hot = hot.checkpoint()
     edges = _adjacent_pairs(hot).checkpoint()
     labels = hot.select(
         "date",
