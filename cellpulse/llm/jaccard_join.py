@@ -11,9 +11,11 @@ their hash, some segments must be equal in both texts.  The steps:
 3. *Allocation.*  A segment subset that many texts post (a widespread passage, a
    large group of copies) costs much and tells little.  Such subsets are given
    no weight.  A text that has more of them than its slack allows moves on to
-   larger segments, of which two differences may be forgiven: it posts each
-   segment's subset and its one-deletion neighbourhood.  Where even that can't
-   reach D + 1, it posts every single shingle.
+   larger segments, each of which may differ in one shingle: it posts the segment's
+   subset and its one-deletion neighbourhood, until they make up for D + 1
+   differences.  Shingles that many of these texts have are left out first.  Where
+   the others don't suffice, the text also posts segments of all its shingles, and
+   if need be every single shingle.
 4. Texts that post the same key are candidates.  Each is first compared with the
    least text of the key, and links are merged into groups.  Only texts of
    one key that are still in different groups are then compared pairwise, so a
@@ -36,7 +38,9 @@ from cellpulse.llm.text_tasks import add_from_text, only_ids, text_slices
 from cellpulse.plans.tables import read_table
 from cellpulse.session import scratch_folder
 
-COMMON = 16  # texts beyond which a segment subset gets no weight
+COMMON = 16  # texts beyond which a segment subset or shingle gets no weight
+SAMPLED_TEXTS = 20_000  # looked at to find common shingles
+COMMON_SHINGLES = 100_000  # of these, sent to every task
 
 
 # --- segments of one shingle set ----------------------------------------------
@@ -80,34 +84,47 @@ def subset_keys(shingles: np.ndarray) -> tuple[np.ndarray, bool]:
         segment, begins = _segments(shingles, 2 + 42 * 4**scheme // 100)
         short |= len(begins) < wanted
         sums = np.add.reduceat(weights, begins)[:wanted]
-        keys.append(_key(sums, segment[:wanted], scheme, 1))
+        keys.append(_key(sums, segment[:wanted], scheme, 0))
     return np.concatenate(keys), short
 
 
-def neighbourhood_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys of a set's larger segments and of each with one shingle left out."""
-    needed = difference_bound(len(shingles)) + 1
-    keys = []
+def _neighbourhoods(shingles: np.ndarray, size: int, kind: int) -> tuple[np.ndarray, bool]:
+    """Keys of larger segments, whole and with one shingle left out, and whether they suffice."""
+    needed = difference_bound(size) + 1
+    if not len(shingles):
+        return shingles, False
+    keys, enough = [], True
     weights = mix(shingles + np.uint64(1))
-    for scheme in schemes(len(shingles)):
+    for scheme in schemes(size):
         segment, begins = _segments(shingles, 1 + 20 * 4**scheme // 100)
         sizes = np.diff(begins, append=len(shingles))
         forgiven = np.cumsum(np.minimum(sizes, 2))
         stop = int(np.searchsorted(forgiven, needed)) + 1
+        enough &= bool(forgiven[-1] >= needed)
         sums = np.add.reduceat(weights, begins)
-        keys.append(_key(sums[:stop], segment[:stop], scheme, 2))
+        keys.append(_key(sums[:stop], segment[:stop], scheme, kind))
         of = np.repeat(np.arange(len(begins)), sizes)
         one_less = np.flatnonzero((sizes[of] > 1) & (of < stop))
         of = of[one_less]
-        keys.append(_key(sums[of] - weights[one_less], segment[of], scheme, 2))
-        if forgiven[-1] < needed:
-            keys.append(_key(weights, np.zeros(1, np.uint64), scheme, 3))
-    return np.unique(np.concatenate(keys))
+        keys.append(_key(sums[of] - weights[one_less], segment[of], scheme, kind))
+    return np.concatenate(keys), enough
+
+
+def neighbourhood_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Keys of a set without its ``common`` shingles; where these don't suffice, of all of it."""
+    size = len(shingles)
+    keys, enough = _neighbourhoods(np.setdiff1d(shingles, common, assume_unique=True), size, 1)
+    if not enough:
+        whole, enough = _neighbourhoods(shingles, size, 2)
+        keys = np.concatenate([keys, whole])
+    if not enough:
+        keys = np.concatenate([keys, _key(shingles, np.zeros(1, np.uint64), 0, 3)])
+    return np.unique(keys)
 
 
 def bin_counts(shingles: np.ndarray) -> bytes:
     """How many shingles fall into each of 2**n equal parts of the hash range, up to 255."""
-    bits = max(2, 2 * schemes(len(shingles))[0] - 3)
+    bits = max(6, 2 * schemes(len(shingles))[0] - 2)
     bins = (shingles >> np.uint64(64 - bits)).astype(np.int64)
     return np.minimum(np.bincount(bins, minlength=2**bits), 255).astype(np.uint8).tobytes()
 
@@ -160,9 +177,39 @@ def _post_subsets():
     return derive
 
 
-def _post_neighbourhoods():
+def common_shingles(texts: DataFrame, count: int) -> np.ndarray:
+    """Shingles that more than ``COMMON`` of a sample of texts have, the most frequent first.
+
+    They get no weight in the keys.  Any choice of them leaves the result exact and
+    only changes its cost, so sample and list are bounded.
+    """
+    share = min(1.0, SAMPLED_TEXTS / max(1, count))
+
+    def start():
+        def derive(found):
+            sets = shingle_sets(found)
+            rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            every = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+            return [rows, pa.array(every.view(np.int64))]
+
+        return derive
+
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
+    found = (
+        add_from_text(sample, "text", "shingle bigint", start, explode=True)
+        .groupBy("shingle")
+        .count()
+        .where(F.col("count") > COMMON)
+        .orderBy(F.desc("count"), "shingle")
+        .limit(COMMON_SHINGLES)
+        .collect()
+    )
+    return np.array([r["shingle"] for r in found], np.int64).view(np.uint64)
+
+
+def _post_neighbourhoods(common: np.ndarray):
     def derive(texts):
-        found = [neighbourhood_keys(s) if len(s) else s for s in shingle_sets(texts)]
+        found = [neighbourhood_keys(s, common) if len(s) else s for s in shingle_sets(texts)]
         rows = np.repeat(np.arange(len(texts)), [len(k) for k in found])
         keys = np.concatenate(found) if found else np.zeros(0, np.uint64)
         return [rows, pa.array(keys.view(np.int64))]
@@ -295,9 +342,11 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
         crowded.union(sets.where("short").join(copies, "id", "left_anti").select("id")).distinct(),
         "moved-texts",
     )
+    moving = only_ids(heads, moved, "id")
+    common = common_shingles(moving, moved.count())
     near = _same_key(
         add_from_text(
-            only_ids(heads, moved, "id"), "text", "key bigint", _post_neighbourhoods, explode=True
+            moving, "text", "key bigint", lambda: _post_neighbourhoods(common), explode=True
         )
     )
     keyed = _stored(
