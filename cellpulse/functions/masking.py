@@ -8,6 +8,7 @@ so the two 64-bit halves are combined in ``DECIMAL`` arithmetic:
 
 With ``t = hi * 3709551616 + lo`` the low ten digits are ``t mod 10^10`` and the
 rest is ``hi * 1844674407 + t div 10^10``; every intermediate fits ``DECIMAL(38)``.
+The low digits are taken off before the division, which would round otherwise.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def mask_cell_id(cell_id: str | Column, salt: str) -> Column:
     lo = F.conv(F.substring(digest, 17, 16), 16, 10).cast("decimal(20,0)")
     t = hi * F.lit(TWO64_LOW).cast("decimal(10,0)") + lo
     low10 = t % F.lit(TEN10).cast("decimal(11,0)")
-    carry = F.floor(t / F.lit(TEN10).cast("decimal(11,0)")).cast("decimal(30,0)")
+    carry = F.floor((t - low10) / F.lit(TEN10).cast("decimal(11,0)")).cast("decimal(30,0)")
     high = hi * F.lit(TWO64_HIGH).cast("decimal(10,0)") + carry
     low_text = low10.cast("decimal(10,0)").cast("string")
     text = F.when(

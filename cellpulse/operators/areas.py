@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 
 def normalised_area(name: str | Column = "area_name") -> Column:
-    """Trimmed, whitespace-collapsed, lower-cased area name; null stays null."""
+    """Area name in lower case with single spaces, no-break spaces included; null stays null."""
     c = F.col(name) if isinstance(name, str) else name
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
 
 
 def area_daily_activity(daily: DataFrame, grid: DataFrame) -> DataFrame:

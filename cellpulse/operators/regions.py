@@ -69,7 +69,7 @@ def _adjacent_pairs(hot: DataFrame) -> DataFrame:
     )
 
 
-def connected_regions(hot: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_regions(hot: DataFrame) -> DataFrame:
     """Label each hot (date, cell) with the least (grid_row, grid_col, cell_id) of its region."""
     spark = hot.sparkSession
     require_checkpoint_dir(spark)
@@ -82,7 +82,7 @@ def connected_regions(hot: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         "cell_id",
         F.struct("grid_row", "grid_col", "cell_id").alias("label"),
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = edges.join(
             labels.withColumnRenamed("cell_id", "src"), ["date", "src"], "inner"
         ).select("date", F.col("dst").alias("cell_id"), "label")
@@ -128,8 +128,7 @@ def connected_regions(hot: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def hotspot_regions(daily: DataFrame, grid: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cellpulse.functions.measures import total_activity
 from cellpulse.functions.timecols import SLOT_MS, local_date, local_hour, utc_date
 from cellpulse.schema import KEY, MEASURES
+from cellpulse.session import require_checkpoint_dir
 
 HOURS = 24
 
@@ -184,9 +185,13 @@ def daily_cell_rank(clean: DataFrame) -> DataFrame:
     """Rank the cells within each UTC day by total activity, busiest first.
 
     A day holds one row per cell, so the rank is spread over value buckets
-    instead of sorting each day in a single task.
+    instead of sorting each day in a single task.  Ranks find their rows by the
+    exact total, and a sum of doubles can differ from run to run with the order of
+    its terms, so the totals are computed once and checkpointed.
     """
-    return rank_within_spread(daily_activity(clean), "date", "activity", few_groups=True).select(
+    require_checkpoint_dir(clean.sparkSession)
+    daily = daily_activity(clean).checkpoint()
+    return rank_within_spread(daily, "date", "activity", few_groups=True).select(
         "cell_id", "date", "activity", "rank"
     )
 

@@ -1,8 +1,8 @@
 """Landing raw files in cluster storage: a distributed, byte-for-byte copy.
 
-The source tree is listed and read by Spark's ``binaryFile`` source, so files
-are spread over tasks; each task writes its files through Arrow's filesystem
-layer, which speaks to local disks, HDFS and object stores alike.  Each file is
+The source tree is listed once, and its files are spread over tasks; each task
+copies its files in chunks through Arrow's filesystem layer, which speaks to local
+disks, HDFS and object stores alike.  Each file is
 written under a temporary name and renamed into place, and a retried task
 rewrites the same bytes, so a lost executor does no harm.
 """
@@ -15,9 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.sources.lines import _relative_path, read_line_files
+from cellpulse.sources.lines import read_line_files
 
 COPY_RESULT_SCHEMA = "file_path string, bytes long"
+CHUNK_BYTES = 8_000_000
+FILE_TASKS = 1000  # most tasks a copy is spread over
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -28,34 +30,59 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _copier(target_root: str):
+def list_files(spark: SparkSession, root: str) -> list[str]:
+    """Paths below ``root``, with a leading slash, of all files at any depth.
+
+    Asked from the filesystem itself: Spark's readers leave out empty files and
+    names that start with ``_`` or ``.``.
+    """
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = len(fs.makeQualified(top).toUri().getPath().rstrip("/"))
+    found, paths = fs.listFiles(top, True), []
+    while found.hasNext():
+        paths.append(found.next().getPath().toUri().getPath()[prefix:])
+    return paths
+
+
+def _filesystem(root: str):
+    from pyarrow import fs as pafs
+
+    if root.startswith("file:") and "://" not in root:
+        root = root[len("file:") :]
+    if "://" not in root:
+        return pafs.LocalFileSystem(), root.rstrip("/")
+    filesystem, base = pafs.FileSystem.from_uri(root)
+    return filesystem, base.rstrip("/")
+
+
+def _copier(source_root: str, target_root: str):
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import uuid
 
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(
-            target_root if "://" in target_root else "file://" + target_root
-        )
-        base = base.rstrip("/")
+        source, source_base = _filesystem(source_root)
+        target, target_base = _filesystem(target_root)
         for pdf in batches:
             sizes = []
-            for rel, content in zip(pdf["file_path"], pdf["content"]):
-                dest = base + rel
-                filesystem.create_dir(dest.rsplit("/", 1)[0], recursive=True)
+            for rel in pdf["file_path"]:
+                dest = target_base + rel
+                target.create_dir(dest.rsplit("/", 1)[0], recursive=True)
                 # Write under a name of this attempt, then rename: a retried or
                 # speculative task never leaves a partly written file in place.
                 partial = f"{dest}.inprogress-{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(partial) as out:
-                    out.write(content)
+                size = 0
+                with source.open_input_stream(source_base + rel, compression=None) as read:
+                    with target.open_output_stream(partial, compression=None) as out:
+                        while chunk := read.read(CHUNK_BYTES):
+                            out.write(chunk)
+                            size += len(chunk)
                 try:
-                    filesystem.move(partial, dest)
+                    target.move(partial, dest)
                 except OSError:
-                    info = filesystem.get_file_info(dest)
-                    if info.type != pafs.FileType.File or info.size != len(content):
+                    if target.get_file_info(dest).size != size:
                         raise
-                    filesystem.delete_file(partial)
-                sizes.append(len(content))
+                    target.delete_file(partial)
+                sizes.append(size)
             yield pd.DataFrame({"file_path": pdf["file_path"], "bytes": sizes})
 
     return copy
@@ -69,13 +96,11 @@ def land_directory(spark: SparkSession, source_root: str, target_root: str) -> d
     """
     if path_exists(spark, target_root):
         raise FileExistsError(f"landing target already exists: {target_root}")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(source_root)
-        .select(_relative_path(F.col("path"), source_root).alias("file_path"), "content")
+    paths = list_files(spark, source_root)
+    files = spark.createDataFrame([(p,) for p in paths], "file_path string").repartition(
+        max(1, min(len(paths), FILE_TASKS))
     )
-    copied = files.mapInPandas(_copier(target_root), COPY_RESULT_SCHEMA)
+    copied = files.mapInPandas(_copier(source_root, target_root), COPY_RESULT_SCHEMA)
     row = copied.agg(
         F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")
     ).collect()[0]

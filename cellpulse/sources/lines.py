@@ -53,9 +53,10 @@ def _relative_path(uri: Column, root: str) -> Column:
         root_path = root_path[root_path.index("/"):] if "/" in root_path else ""
     elif root_path.startswith("file:"):
         root_path = root_path[len("file:"):]
-    decoded = F.url_decode(uri)
-    after = F.substring_index(decoded, root_path + "/", -1)
-    return F.concat(F.lit("/"), after)
+    # In a URI, unlike in a form, a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    start = F.locate(root_path + "/", decoded) + len(root_path)
+    return F.substring(decoded, start, F.length(decoded))
 
 
 def read_line_files(spark: SparkSession, root: str) -> DataFrame:

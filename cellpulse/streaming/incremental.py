@@ -42,6 +42,9 @@ from cellpulse.sources.parquet import read_by_date, write_by_date
 # Late-data horizon of the late-dropping stream: two days behind the newest slot.
 LATE_HORIZON_MS = 2 * 86_400_000
 TRAILING_DAYS = 7
+# Spark passes over files much older than the newest one seen, a week by default.
+# A delayed file must still be read, whatever its age.
+NEVER = "36500d"
 
 
 # --- sources and running -----------------------------------------------------
@@ -51,6 +54,7 @@ def record_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 2
     return (
         spark.readStream.schema(STORED_RECORD_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", NEVER)
         .parquet(source_dir)
     )
 
@@ -59,6 +63,7 @@ def line_file_stream(spark: SparkSession, root: str, files_per_batch: int = 20)
     """Raw line files arriving under ``root``, each read whole as ``(file_path, value)``."""
     return (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", NEVER)
         .option("recursiveFileLookup", True)
         .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), "value")
