@@ -130,14 +130,14 @@ def _write_batch_rows(df: DataFrame, path: str, batch_id: int) -> None:
 # --- clean table --------------------------------------------------------------
 
 def clean_stream_handler(state_root: str, salt: str) -> Callable[[DataFrame, int], None]:
-    """Upsert masked clean rows into ``<state_root>/clean``; null-key rows go to ``null_keys``."""
+    """Upsert masked clean rows into ``<state_root>/clean``; null-key rows go, masked too, to ``null_keys``."""
     root = state_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         require_checkpoint_dir(spark)
         records = batch.select(*RECORD_COLUMNS, "source_file", "landed_at")
-        _write_batch_rows(null_key_rows(records), f"{root}/null_keys", batch_id)
+        _write_batch_rows(mask_cell_ids(null_key_rows(records), salt), f"{root}/null_keys", batch_id)
         upsert_clean(spark, f"{root}/clean", mask_cell_ids(records.where(key_not_null()), salt))
 
     return handle
