@@ -372,3 +372,77 @@ LAND_USE_HOUR_PROFILE_SQL = _with("""
 SELECT g.land_use, h.hour, avg(h.activity) AS mean_activity, count(*) AS cell_hours
 FROM hourly h JOIN cell_grid g USING (cell_id)
 GROUP BY ALL""")
+
+CELL_OUTAGES_SQL = """
+WITH hours AS (
+  SELECT DISTINCT cell_id, date_trunc('hour', hour_start) AS h
+  FROM cell_load WHERE load_mb >= 0 AND isfinite(load_mb)
+),
+steps AS (SELECT *, lead(h) OVER (PARTITION BY cell_id ORDER BY h) AS back FROM hours)
+SELECT cell_id, h + INTERVAL 1 HOUR AS outage_start, back AS outage_end,
+       date_diff('hour', h, back) - 1 AS hours
+FROM steps WHERE back > h + INTERVAL 1 HOUR"""
+
+# A version is a landing's greatest tuple that no earlier landing reached.
+CLEAN_RECORD_HISTORY_SQL = """
+WITH filled AS (
+  SELECT cell_id, slot_ms, country_code, landed_at,
+         coalesce(sms_in, 0.0) AS sms_in, coalesce(sms_out, 0.0) AS sms_out,
+         coalesce(call_in, 0.0) AS call_in, coalesce(call_out, 0.0) AS call_out,
+         coalesce(internet, 0.0) AS internet
+  FROM activity_records
+  WHERE cell_id IS NOT NULL AND slot_ms IS NOT NULL AND country_code IS NOT NULL
+),
+placed AS (
+  SELECT *, dense_rank() OVER (
+           PARTITION BY cell_id, slot_ms, country_code
+           ORDER BY sms_in, sms_out, call_in, call_out, internet) AS place
+  FROM filled
+),
+landed AS (
+  SELECT DISTINCT * FROM placed
+  QUALIFY place = max(place) OVER (PARTITION BY cell_id, slot_ms, country_code, landed_at)
+),
+versions AS (
+  SELECT * FROM landed
+  QUALIFY place > coalesce(max(place) OVER (
+            PARTITION BY cell_id, slot_ms, country_code ORDER BY landed_at
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+)
+SELECT cell_id, slot_ms, country_code, sms_in, sms_out, call_in, call_out, internet,
+       landed_at AS valid_from,
+       lead(landed_at) OVER (
+         PARTITION BY cell_id, slot_ms, country_code ORDER BY landed_at) AS valid_to
+FROM versions"""
+
+FEED_RECONCILIATION_SQL = """
+WITH landed AS (
+  SELECT file_path, sum(n) AS n FROM (
+    SELECT source_file AS file_path, 1 AS n FROM activity_records
+    UNION ALL
+    SELECT file_path, CASE WHEN line_no > 1 AND rtrim(line, chr(13)) <> '' THEN 1 ELSE 0 END
+    FROM activity_lines)
+  GROUP BY file_path
+)
+SELECT file_path, feed_id, announced_rows, CAST(coalesce(n, 0) AS BIGINT) AS landed_rows,
+       CASE WHEN announced_rows IS NULL THEN 'unannounced' WHEN n IS NULL THEN 'missing'
+            WHEN n < announced_rows THEN 'short' WHEN n > announced_rows THEN 'surplus'
+            ELSE 'complete' END AS status
+FROM feed_manifest FULL JOIN landed USING (file_path)"""
+
+VISITOR_SHARE_BY_AREA_SQL = _with(r"""
+, areas AS (
+  SELECT cell_id, lower(trim(regexp_replace(area_name, '[\s\x{00A0}]+', ' ', 'g'))) AS area
+  FROM cell_grid
+),
+sums AS (
+  SELECT area, CAST(date_trunc('week', date) AS DATE) AS week_start, country_code, sum(total) AS s
+  FROM timed JOIN areas USING (cell_id) WHERE NOT isnan(total) AND area <> '' GROUP BY ALL
+)
+SELECT area, week_start, sum(s) AS activity,
+       coalesce(sum(s) FILTER (WHERE country_code NOT IN (39, 0)), 0.0) AS visitor_activity,
+       coalesce(sum(s) FILTER (WHERE country_code NOT IN (39, 0)), 0.0)
+         / nullif(sum(s), 0) AS visitor_share,
+       first(country_code ORDER BY s DESC, country_code)
+         FILTER (WHERE country_code NOT IN (39, 0)) AS top_country
+FROM sums GROUP BY ALL""")

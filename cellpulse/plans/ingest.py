@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.operators.cleaning import clean_rows
@@ -13,7 +13,7 @@ from cellpulse.operators.records import mask_cell_ids
 from cellpulse.operators.usage import preview_records
 from cellpulse.schema import KEY, RECORD_COLUMNS
 from cellpulse.sources.landing import path_exists
-from cellpulse.sources.lines import MALFORMED, MISSING_KEY, parse_lines
+from cellpulse.sources.lines import MALFORMED, MISSING_KEY, is_data_line, parse_lines
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,53 @@ def file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def feed_reconciliation(manifest: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file: the rows its sender announced next to the rows that landed in either feed.
+
+    ``landed_rows`` counts stored records and data lines, repeated ones included.
+    ``status`` is ``unannounced`` for a file that is not in the manifest, ``missing``
+    for one that never landed, else ``short``, ``surplus`` or ``complete``.  Rows
+    collapse to one per file and task before the shuffle.
+    """
+
+    def landed(files: DataFrame, path: str, rows: Column) -> DataFrame:
+        return files.select(
+            F.col(path).alias("file_path"),
+            F.lit(None).cast("string").alias("feed_id"),
+            F.lit(None).cast("bigint").alias("announced_rows"),
+            rows.cast("bigint").alias("rows"),
+        )
+
+    announced = manifest.select(
+        "file_path", "feed_id", "announced_rows", F.lit(None).cast("bigint").alias("rows")
+    )
+    every = announced.union(landed(records, "source_file", F.lit(1))).union(
+        landed(lines, "file_path", is_data_line())
+    )
+    difference = F.col("landed_rows") - F.col("announced_rows")
+    return (
+        every.groupBy("file_path")
+        .agg(
+            F.max("feed_id").alias("feed_id"),
+            F.max("announced_rows").alias("announced_rows"),
+            F.sum("rows").alias("found"),
+        )
+        .withColumn("landed_rows", F.coalesce("found", F.lit(0)))
+        .select(
+            "file_path",
+            "feed_id",
+            "announced_rows",
+            "landed_rows",
+            F.when(F.col("announced_rows").isNull(), "unannounced")
+            .when(F.col("found").isNull(), "missing")
+            .when(difference < 0, "short")
+            .when(difference > 0, "surplus")
+            .otherwise("complete")
+            .alias("status"),
+        )
+    )
+
+
 @dataclass
 class IngestReport:
     """Counts of one cleaning run; ``input = output + duplicates + rejects``."""

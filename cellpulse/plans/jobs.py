@@ -332,3 +332,33 @@ def land_use_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     hourly = usage.hourly_usage(tables.clean(spark, data_dir), ordered=False)
     return _profile(hourly, tables.grid(spark, data_dir))
+
+
+def visitor_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.operators.areas import visitor_share_by_area as _shares
+
+    return _shares(tables.clean(spark, data_dir), tables.grid(spark, data_dir))
+
+
+# --- feeds and their history -----------------------------------------------------
+
+def cell_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.operators.outages import cell_outages as _outages
+
+    return _outages(tables.read_table(spark, data_dir, "cell_load"))
+
+
+def clean_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.operators.history import clean_record_history as _history
+
+    return _history(tables.records(spark, data_dir))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cellpulse.plans.ingest import feed_reconciliation as _reconciliation
+
+    return _reconciliation(
+        tables.read_table(spark, data_dir, "feed_manifest"),
+        tables.records(spark, data_dir),
+        tables.lines(spark, data_dir),
+    )

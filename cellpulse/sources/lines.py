@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cellpulse.schema import KEY, RECORD_COLUMNS, RECORD_TYPES
 
@@ -93,6 +94,35 @@ def split_lines(files: DataFrame, text: str = "value") -> DataFrame:
     )
 
 
+def is_data_line() -> Column:
+    """Whether a row of a line table is a data line: not line 1, and not empty."""
+    return (F.col("line_no") != 1) & ~F.col("line").isin("", "\r")
+
+
+def bind_renamed_records(feed: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Bind a feed with its own column names to the eight-column record schema.
+
+    ``names`` maps the feed's column names to the record columns.  Every row stays:
+    a text value that is not spelled as its type, or does not fit it, becomes null.
+    Column order does not matter and unmapped columns are dropped.  A mapped column
+    that the feed lacks, or a record column without a source, is an error.
+    """
+    missing = [c for c in names if c not in feed.columns]
+    unbound = sorted(set(RECORD_COLUMNS) - set(names.values()))
+    if missing or unbound:
+        raise ValueError(f"columns missing from the feed: {missing}; record columns without a source: {unbound}")
+    sources = {record: source for source, record in names.items()}
+    bound = []
+    for name in RECORD_COLUMNS:
+        source = sources[name]
+        value = F.col("`" + source.replace("`", "``") + "`")
+        if name != "cell_id" and feed.schema[source].dataType == StringType():
+            pattern = INTEGER_PATTERN if name in KEY else DOUBLE_PATTERN
+            value = F.when(value.rlike(rf"\A(?:{pattern})\z"), value)
+        bound.append(value.try_cast(RECORD_TYPES[name]).alias(name))
+    return feed.select(*bound)
+
+
 def parse_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     """Classify and type the data lines of a line table.
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("activity_records", "activity_lines", "cell_grid")
+TABLES = ("activity_records", "activity_lines", "cell_grid", "cell_load", "feed_manifest")
 
 
 def duckdb_rows(data_dir: str, sql: str):

@@ -80,6 +80,10 @@ CASES = {
     "hotspot_regions": (jobs.hotspot_regions, sql.HOTSPOT_REGIONS_SQL),
     "area_daily_activity": (jobs.area_daily_activity, sql.AREA_DAILY_ACTIVITY_SQL),
     "land_use_hour_profile": (jobs.land_use_hour_profile, sql.LAND_USE_HOUR_PROFILE_SQL),
+    "cell_outages": (jobs.cell_outages, sql.CELL_OUTAGES_SQL),
+    "clean_record_history": (jobs.clean_record_history, sql.CLEAN_RECORD_HISTORY_SQL),
+    "feed_reconciliation": (jobs.feed_reconciliation, sql.FEED_RECONCILIATION_SQL),
+    "visitor_share_by_area": (jobs.visitor_share_by_area, sql.VISITOR_SHARE_BY_AREA_SQL),
 }
 
 
