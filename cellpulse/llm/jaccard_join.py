@@ -16,12 +16,18 @@ their hash, some segments must be equal in both texts.  The steps:
    differences.  Shingles that many of these texts have are left out first.  Where
    the others don't suffice, the text also posts segments of all its shingles, and
    if need be every single shingle.
-4. Texts that post the same key are candidates.  Each is first compared with the
-   least text of the key, and links are merged into groups.  Only texts of
-   one key that are still in different groups are then compared pairwise, so a
-   large group of copies costs in proportion to its size, yet no link is lost.
+4. Texts that post the same key are candidates.  Each is first compared with one
+   text of the key, the hub, and links are merged into groups.  Only texts of
+   one key that are still in different groups are then compared pairwise.
+   A shingle that no other text has is a sure difference from every partner.  A
+   text's *room* is its size less seven times the number of these; a pair links
+   only if its rooms add up to 0 or more.  The text with most room is the hub, so
+   it ties a large group of near copies together, and texts that have no room to
+   link even with the hub leave the key at once.
 5. A candidate pair is dropped if the sizes of its sets, or the number of their
-   shingles in each of a few bins, already prove too large a difference.  For the
+   shingles in each of a few bins, already prove too large a difference.  Pairs of
+   step 4's pairwise part must first pass the same test on whether these numbers
+   are odd or even, which takes one bit per bin and is made while joining.  For the
    others, the exact intersection of both sets is counted.
 """
 
@@ -39,8 +45,9 @@ from cellpulse.plans.tables import read_table
 from cellpulse.session import scratch_folder
 
 COMMON = 16  # texts beyond which a segment subset or shingle gets no weight
-SAMPLED_TEXTS = 20_000  # looked at to find common shingles
 COMMON_SHINGLES = 100_000  # of these, sent to every task
+ODD_WORDS = 16  # 64-bit words with a bit for each bin
+UNLIMITED = 1 << 40  # room of a text whose sure differences aren't known
 
 
 # --- segments of one shingle set ----------------------------------------------
@@ -129,6 +136,16 @@ def bin_counts(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount(bins, minlength=2**bits), 255).astype(np.uint8).tobytes()
 
 
+def odd_bins(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of ``64 * ODD_WORDS`` bins: whether its number of shingles is odd.
+
+    Where two sets differ in a bit, at least one shingle is in only one of them.
+    """
+    bins = ((shingles >> np.uint64(8)) % np.uint64(64 * ODD_WORDS)).astype(np.int64)
+    counts = np.bincount(bins, minlength=64 * ODD_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def least_difference(a: bytes, b: bytes) -> int:
     """A lower bound for the number of shingles in only one of two sets, from their bin counts."""
     if len(a) < len(b):
@@ -141,13 +158,14 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 def _describe():
     def derive(texts):
-        sizes, prints, short, bins = [], [], [], []
+        sizes, prints, short, bins, odd = [], [], [], [], []
         for s in shingle_sets(texts):
             sizes.append(len(s))
             prints.append(int(mix(s).sum(dtype=np.uint64).astype(np.int64)))
             short.append(bool(len(s)) and subset_keys(s)[1])
             bins.append(bin_counts(s))
-        return [sizes, prints, short, bins]
+            odd.append(odd_bins(s))
+        return [sizes, prints, short, bins, odd]
 
     return derive
 
@@ -177,13 +195,8 @@ def _post_subsets():
     return derive
 
 
-def common_shingles(texts: DataFrame, count: int) -> np.ndarray:
-    """Shingles that more than ``COMMON`` of a sample of texts have, the most frequent first.
-
-    They get no weight in the keys.  Any choice of them leaves the result exact and
-    only changes its cost, so sample and list are bounded.
-    """
-    share = min(1.0, SAMPLED_TEXTS / max(1, count))
+def shingle_counts(texts: DataFrame) -> DataFrame:
+    """``shingle``, how many texts have it, and the least of their ids, unless a few texts share it."""
 
     def start():
         def derive(found):
@@ -194,19 +207,45 @@ def common_shingles(texts: DataFrame, count: int) -> np.ndarray:
 
         return derive
 
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
-    found = (
-        add_from_text(sample, "text", "shingle bigint", start, explode=True)
+    return (
+        add_from_text(texts.select("id", "text"), "text", "shingle bigint", start, explode=True)
         .groupBy("shingle")
-        .count()
-        .where(F.col("count") > COMMON)
-        .orderBy(F.desc("count"), "shingle")
+        .agg(F.count("*").alias("texts"), F.min("id").alias("id"))
+        .where(f"texts = 1 or texts > {COMMON}")
+    )
+
+
+def common_shingles(counts: DataFrame) -> np.ndarray:
+    """The most frequent shingles, which get no weight in the keys.
+
+    Any choice of them leaves the result exact and only changes its cost, so the
+    list is bounded.
+    """
+    found = (
+        counts.where(f"texts > {COMMON}")
+        .orderBy(F.desc("texts"), "shingle")
+        .select("shingle")
         .limit(COMMON_SHINGLES)
         .collect()
     )
     return np.array([r["shingle"] for r in found], np.int64).view(np.uint64)
 
 
+def rooms(counts: DataFrame, sets: DataFrame, moved: DataFrame) -> DataFrame:
+    """``id`` and ``room`` of the moved texts; an id with several texts has unlimited room."""
+    lone = counts.where("texts = 1").groupBy("id").agg(F.count("*").alias("lone"))
+    return (
+        moved.join(sets.select("id", "texts", "n_shingles"), "id")
+        .join(lone, "id", "left")
+        .select(
+            "id",
+            F.when(F.col("texts") > 1, UNLIMITED)
+            .otherwise(F.col("n_shingles") - 7 * F.coalesce("lone", F.lit(0)))
+            .alias("room"),
+        )
+    )
+
+
 def _post_neighbourhoods(common: np.ndarray):
     def derive(texts):
         found = [neighbourhood_keys(s, common) if len(s) else s for s in shingle_sets(texts)]
@@ -225,11 +264,10 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _same_key(posts: DataFrame) -> DataFrame:
-    """Add how many texts post the key and the least of them."""
+    """Add how many texts post the key and the one with most room, the hub."""
     key = Window.partitionBy("key")
-    return posts.withColumn("texts", F.count("*").over(key)).withColumn(
-        "least", F.min("id").over(key)
-    )
+    most = F.max(F.struct("room", "id")).over(key)
+    return posts.withColumn("texts", F.count("*").over(key)).withColumn("hub", most)
 
 
 # --- comparing candidates -----------------------------------------------------
@@ -281,11 +319,12 @@ def _filter_pairs(pairs: DataFrame, start) -> DataFrame:
 
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Drop pairs whose set sizes or bin counts alone rule out a link."""
-    known = sets.select("id", "n_shingles", "bins")
+    # An id with several texts has no size or bins here, so its pairs stay.
+    known = sets.select("id", *[F.when(F.col("texts") == 1, F.col(c)) for c in ("n_shingles", "bins")])
     sized = (
         pairs.join(known.toDF("a", "size_a", "bins_a"), "a")
         .join(known.toDF("b", "size_b", "bins_b"), "b")
-        .where("4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)")
+        .where("coalesce(4 * size_a >= 3 * size_b and 4 * size_b >= 3 * size_a, true)")
         .select(
             "a",
             "b",
@@ -296,12 +335,29 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def start():
         return lambda bins, sizes: [
-            7 * least_difference(x[: s["cut"]], x[s["cut"] :]) <= s["both"] for x, s in zip(bins, sizes)
+            x is None or 7 * least_difference(x[: s["cut"]], x[s["cut"] :]) <= s["both"]
+            for x, s in zip(bins, sizes)
         ]
 
     return _filter_pairs(sized, start)
 
 
+def _across_groups(keyed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of one key but different groups whose difference may be small enough."""
+    alone = F.when(F.col("texts") == 1, F.col("n_shingles"))
+    words = [F.col("odd")[i].alias(f"odd{i}") for i in range(ODD_WORDS)]
+    rows = keyed.join(sets.select("id", alone.alias("size"), *words), "id")
+    x, y = rows.alias("x"), rows.alias("y")
+    differing = sum((F.bit_count(F.col(f"x.odd{i}").bitwiseXOR(F.col(f"y.odd{i}"))) for i in range(ODD_WORDS)), F.lit(0))
+    return (
+        x.join(y, F.col("x.key") == F.col("y.key"))
+        .where("x.id < y.id and x.root != y.root and x.room + y.room >= 0")
+        .where(F.coalesce(7 * differing <= F.col("x.size") + F.col("y.size"), F.lit(True)))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        .distinct()
+    )
+
+
 def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``id_column``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -312,7 +368,7 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     described = _stored(
-        add_from_text(texts, "text", "n_shingles bigint, print bigint, short boolean, bins binary", _describe),
+        add_from_text(texts, "text", "n_shingles bigint, print bigint, short boolean, bins binary, odd array<bigint>", _describe),
         "shingle-sets",
     )
     # Equal sets: one text stands for its class.
@@ -323,12 +379,24 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     )
     members = described.join(classes, ["n_shingles", "print"], "left")
     copies = _stored(members.where("id != head").select("id").distinct(), "copies")
-    sets = described.where("n_shingles > 0 and id is not null").dropDuplicates(["id"])
+    sets = (
+        described.where("n_shingles > 0 and id is not null")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("texts"),
+            F.min("n_shingles").alias("n_shingles"),
+            F.max("short").alias("short"),
+            F.first("bins").alias("bins"),
+            F.first("odd").alias("odd"),
+        )
+    )
     heads = only_ids(texts.where("id is not null"), copies, "id", "left_anti")
 
     # Subsets of few texts give candidates; texts with too many common ones move on.
     posts = _same_key(
-        add_from_text(heads, "text", "key bigint, common int", _post_subsets, explode=True)
+        add_from_text(
+            heads.withColumn("room", F.lit(UNLIMITED)), "text", "key bigint, common int", _post_subsets, explode=True
+        )
     )
     shared = _stored(posts.where("texts > 1 or common > 0"), "shared-subsets")
     crowded = (
@@ -343,40 +411,42 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
         "moved-texts",
     )
     moving = only_ids(heads, moved, "id")
-    common = common_shingles(moving, moved.count())
+    counts = _stored(shingle_counts(moving), "shingle-counts")
+    common = common_shingles(counts)
     near = _same_key(
         add_from_text(
-            moving, "text", "key bigint", lambda: _post_neighbourhoods(common), explode=True
+            moving.join(_stored(rooms(counts, sets, moved), "rooms"), "id"),
+            "text",
+            "key bigint",
+            lambda: _post_neighbourhoods(common),
+            explode=True,
         )
     )
+    columns = ["key", "id", "room", F.col("hub.id").alias("hub")]
     keyed = _stored(
         shared.where(f"texts between 2 and {COMMON}")
-        .select("key", "id", "least")
-        .union(near.where("texts > 1").select("key", "id", "least")),
+        .select(*columns)
+        .union(near.where("texts > 1 and room + hub.room >= 0").select(*columns)),
         "shared-keys",
     )
 
-    # First against the least text of each key, then across groups that remain apart.
+    # First against the hub of each key, then across groups that remain apart.
     tried = _stored(
         _possible(
-            keyed.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(),
+            keyed.where("id != hub")
+            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+            .distinct(),
             sets,
         ),
         "first-pairs",
     )
     links = _stored(_linked_pairs(tried, heads), "first-links")
     grouped = keyed.join(components(links).toDF("id", "root"), "id", "left").select(
-        "key", "id", F.coalesce("root", "id").alias("root")
+        "key", "id", "room", F.coalesce("root", "id").alias("root")
     )
     apart = grouped.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
     open_keys = _stored(grouped.join(apart.select("key"), "key"), "open-keys")
-    across = (
-        open_keys.toDF("key", "a", "root_a")
-        .join(open_keys.toDF("key", "b", "root_b"), "key")
-        .where("a < b and root_a != root_b")
-        .select("a", "b")
-        .distinct()
-    )
+    across = _across_groups(open_keys, sets)
     rest = _stored(
         _possible(across.join(tried, ["a", "b"], "left_anti"), sets), "second-pairs"
     )
