@@ -3,6 +3,8 @@
 Each of 128 universal hash functions permutes the hash range; a fingerprint keeps
 the least permuted shingle of each, shortened to 16 bits.  The share of equal
 places in two fingerprints estimates the Jaccard similarity of their shingle sets.
+The least of many values is close to zero, so its bits are mixed before they are
+shortened; otherwise all long texts would look alike.
 
 Near duplicates agree in all places of at least one band.  Spark joins texts on
 their bands, and the exact shingle sets confirm each pair.
@@ -14,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.llm.shingles import shingle_sets
+from cellpulse.llm.shingles import mix, shingle_sets
 from cellpulse.llm.text_tasks import add_from_text, only_ids
 from cellpulse.session import scratch_folder
 
@@ -28,14 +30,14 @@ _OFFSETS = _random.integers(0, 2**63, PLACES).astype(np.uint64)
 
 
 def fingerprint(shingles: np.ndarray) -> str:
-    """Hexadecimal fingerprint; a set without shingles has the one of all zeros."""
+    """Hexadecimal fingerprint; a set without shingles has an empty one."""
     if not len(shingles):
-        return "0" * (PLACES * DIGITS)
+        return ""
     least = np.full(PLACES, 2**64 - 1, np.uint64)
     for i in range(0, len(shingles), 512):  # bounds the table of permuted values
         permuted = shingles[i : i + 512, None] * _FACTORS + _OFFSETS
         np.minimum(least, permuted.min(axis=0), out=least)
-    return (least >> np.uint64(48)).astype(">u2").tobytes().hex()
+    return (mix(least) & np.uint64(0xFFFF)).astype(">u2").tobytes().hex()
 
 
 def add_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -48,7 +50,7 @@ def add_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
-    """Share of equal places of two fingerprints, from 0 to 1."""
+    """Share of equal places of two fingerprints, from 0 to 1; two empty ones are equal."""
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
     starts = F.sequence(F.lit(1), F.lit(PLACES * DIGITS), F.lit(DIGITS))
     equal = F.filter(starts, lambda i: a.substr(i, F.lit(DIGITS)) == b.substr(i, F.lit(DIGITS)))
@@ -71,7 +73,7 @@ def near_duplicates(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     heads = (
         add_fingerprint(texts, "text", "print")
-        .where(F.col("print") != "0" * (PLACES * DIGITS))
+        .where("print != ''")
         .groupBy("print")
         .agg(F.min("id").alias("id"))
     )

@@ -213,6 +213,16 @@ def test_fingerprints_estimate_similarity_and_find_near_copies(spark):
     assert {(r.a, r.b): round(r.similarity, 6) for r in pairs} == {(n, n + 2): round(len(a & b) / len(a | b), 6)}
 
 
+def test_long_unrelated_texts_have_unlike_fingerprints():
+    numbers = np.random.default_rng(3)
+    a, b = (
+        fingerprints.fingerprint(numbers.integers(0, 2**64, 200_000, np.uint64, endpoint=False)) for _ in range(2)
+    )
+    equal = sum(a[i : i + 4] == b[i : i + 4] for i in range(0, len(a), 4))
+    assert len(a) == 512 and equal <= 2
+    assert fingerprints.fingerprint(np.zeros(0, np.uint64)) == ""
+
+
 # --- trained operators ------------------------------------------------------------------
 
 
