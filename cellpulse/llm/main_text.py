@@ -2,7 +2,9 @@
 
 The page is read once as a stream of parser events.  Elements that never hold
 article text (menus, forms, scripts, notices, adverts, reader comments, ...) are
-skipped by tag, role and class.  What remains becomes one line per text block,
+skipped by tag, role and class.  A class can also sit on a wrapper around the
+article, so it only counts on elements without the article and with little of the
+page's text.  What remains becomes one line per text block,
 each with the ratio of its characters to its tags.  A Gaussian smooths the ratios
 over neighbouring lines, and a threshold splits them into text and clutter.
 Lines of one page section form a region; regions that reach the threshold are
@@ -44,28 +46,40 @@ BLOCK_TAGS = frozenset(
 )
 SECTIONS = frozenset("article main section div body td html".split())
 ARTICLES = frozenset(("article", "main"))
+NEVER_SKIPPED = ARTICLES | {"body", "html"}  # whatever their role or class
 SPREAD = 1.0  # standard deviation of the smoothing, in lines
+# Share of a page's text up to which a name is clutter.  Reader comments are often
+# longer than the article.
+CLUTTER_SHARE, COMMENTS_SHARE = 0.5, 0.9
+COMMENTS = frozenset(("comment", "comments", "disqus"))
 
 
 class _Lines(HTMLParser):
-    """Collects text blocks as (text, tags, region, inside an article)."""
+    """Collects text blocks as (text, tags, region, inside an article, named element)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int, bool, int]] = []
         self.open: list[str] = []
         self.regions = [0]  # of the open sections
         self.section_depths: list[int] = []
         self.sections = 0
         self.skipped_from: int | None = None  # depth of the outermost skipped element
+        # Elements with a listed name: their names and the named element around them; 0 is the page.
+        self.named: list[tuple[list[str], int]] = [([], 0)]
+        self.named_open = [(0, 0)]  # depth and number
+        self.articles: list[list] = []  # outermost ones: tag, named element around it, length
+        self.articles_open: dict[str, tuple[int, int]] = {}  # depth and number by tag
         self.words: list[str] = []
         self.tags = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            inside = any(t in ARTICLES for t in self.open)
-            self.lines.append((text, self.tags, self.regions[-1], inside))
+            for _, number in self.articles_open.values():
+                self.articles[number][2] += len(text)
+            inside = bool(self.articles_open)
+            self.lines.append((text, self.tags, self.regions[-1], inside, self.named_open[-1][1]))
         self.words, self.tags = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -82,7 +96,15 @@ class _Lines(HTMLParser):
             if _is_skipped(tag, dict(attrs)):
                 self._end_line()
                 self.skipped_from = len(self.open)
-            elif tag in SECTIONS:
+                return
+            if names := _listed_names(tag, dict(attrs)):
+                self._end_line()
+                self.named.append((names, self.named_open[-1][1]))
+                self.named_open.append((len(self.open), len(self.named) - 1))
+            if tag in ARTICLES and tag not in self.articles_open:
+                self.articles_open[tag] = (len(self.open), len(self.articles))
+                self.articles.append([tag, self.named_open[-1][1], 0])
+            if tag in SECTIONS:
                 self.sections += 1
                 self.regions.append(self.sections)
                 self.section_depths.append(len(self.open))
@@ -92,8 +114,13 @@ class _Lines(HTMLParser):
             return
         if self.skipped_from is None and (tag in BLOCK_TAGS or tag in SECTIONS):
             self._end_line()
-        while self.open.pop() != tag:
-            pass
+        depth = len(self.open) - self.open[::-1].index(tag)
+        if self.named_open[-1][0] >= depth:
+            self._end_line()
+        del self.open[depth - 1 :]
+        while self.named_open[-1][0] >= depth:
+            self.named_open.pop()
+        self.articles_open = {t: a for t, a in self.articles_open.items() if a[0] < depth}
         if self.skipped_from is not None and len(self.open) < self.skipped_from:
             self.skipped_from = None
         while self.section_depths and self.section_depths[-1] > len(self.open):
@@ -108,12 +135,60 @@ class _Lines(HTMLParser):
 def _is_skipped(tag: str, attributes: dict[str, str | None]) -> bool:
     if tag in SKIPPED_TAGS or "hidden" in attributes:
         return True
-    if tag in ("body", "html", *ARTICLES):
-        return False
+    return tag not in NEVER_SKIPPED and (attributes.get("role") or "").lower() in SKIPPED_ROLES
+
+
+def _words(name: str) -> set[str]:
+    return set(re.findall(r"[a-z0-9]+", name))
+
+
+def _listed_names(tag: str, attributes: dict[str, str | None]) -> list[str]:
+    """The classes and the id with a word of ``SKIPPED_NAMES``."""
+    if tag in NEVER_SKIPPED:
+        return []
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
-    return (attributes.get("role") or "").lower() in SKIPPED_ROLES or not SKIPPED_NAMES.isdisjoint(
-        re.split(r"[^a-z0-9]+", names)
-    )
+    return [n for n in dict.fromkeys(names.split()) if not SKIPPED_NAMES.isdisjoint(_words(n))]
+
+
+def _skipped_by_name(page: _Lines) -> list[bool]:
+    """Whether each named element is left out, by itself or with one around it.
+
+    All elements of one name are judged together, so that an article dealt over
+    many small wrappers stays.
+    """
+    lengths = [0] * len(page.named)
+    for text, *_, element in page.lines:
+        lengths[element] += len(text)
+    for k in range(len(lengths) - 1, 0, -1):
+        lengths[page.named[k][1]] += lengths[k]
+
+    # An element inside another of the same name is already counted there.
+    under: dict[str, int] = {}
+    around: dict[str, int] = {}  # name: end of its last outermost element
+    ends = list(range(1, len(lengths) + 1))
+    for k in range(len(lengths) - 1, 0, -1):
+        ends[page.named[k][1]] = max(ends[page.named[k][1]], ends[k])
+    for k, (names, _) in enumerate(page.named):
+        for name in names:
+            if k >= around.get(name, 0):
+                under[name] = under.get(name, 0) + lengths[k]
+                around[name] = ends[k]
+    little = {
+        name: length <= lengths[0] * (CLUTTER_SHARE if COMMENTS.isdisjoint(_words(name)) else COMMENTS_SHARE)
+        for name, length in under.items()
+    }
+
+    holds_article = {0}
+    for tag in ARTICLES:
+        longest = max((a for a in page.articles if a[0] == tag), key=lambda a: a[2], default=(tag, 0, 0))
+        element = longest[1]
+        while element:
+            holds_article.add(element)
+            element = page.named[element][1]
+    skipped = [False]
+    for k, (names, parent) in enumerate(page.named[1:], 1):
+        skipped.append(skipped[parent] or (k not in holds_article and any(little[n] for n in names)))
+    return skipped
 
 
 def main_text(html: str) -> str:
@@ -122,8 +197,9 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser._end_line()
-    lines = parser.lines
-    if any(inside for *_, inside in lines):
+    skipped = _skipped_by_name(parser)
+    lines = [x for x in parser.lines if not skipped[x[4]]]
+    if any(x[3] for x in lines):
         lines = [x for x in lines if x[3]]
     if not lines:
         return ""
@@ -132,8 +208,8 @@ def main_text(html: str) -> str:
     bell = np.exp(-(reach**2) / (2 * SPREAD**2))
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), bell / bell.sum(), mode="valid")
     threshold = min(smooth.std(), smooth.max())
-    regions = {region for (_, _, region, _), s in zip(lines, smooth) if s >= threshold}
-    return "\n".join(text for text, _, region, inside in lines if inside or region in regions)
+    regions = {region for (_, _, region, *_), s in zip(lines, smooth) if s >= threshold}
+    return "\n".join(text for text, _, region, inside, _ in lines if inside or region in regions)
 
 
 def extract_main_text(

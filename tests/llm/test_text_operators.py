@@ -179,6 +179,20 @@ def test_main_text_leaves_out_everything_else():
     assert main_text.main_text("") == main_text.main_text("<p><p></div>") == ""
 
 
+def test_main_text_survives_wrappers_with_listed_names():
+    parts = [prose(60), prose(50), prose(4), prose(70)]
+    text = "".join(f"<p>{p}</p>" for p in parts)
+    aside = f'<div class="sidebar"><p>{prose(20)}</p></div>'
+    widgets = "".join(f'<div class="elementor-widget-container"><p>{p}</p></div>' for p in parts)
+    for page in (
+        f'<div class="has-sidebar"><article>{text}</article>{aside}</div>',
+        f'<div class="has-sidebar"><div>{text}</div>{aside}</div>',
+        f'<article><div class="widget">{text}</div></article>{aside}',
+        f"<article>{widgets}</article>{aside}",
+    ):
+        assert main_text.main_text(f"<body>{page}</body>") == "\n".join(parts)
+
+
 # --- personal data ------------------------------------------------------------------
 
 
