@@ -7,8 +7,9 @@ article, so it only counts on elements without the article and with little of th
 page's text.  What remains becomes one line per text block,
 each with the ratio of its characters to its tags.  A Gaussian smooths the ratios
 over neighbouring lines, and a threshold splits them into text and clutter.
-Lines of one page section form a region; regions that reach the threshold are
-kept whole, so that short paragraphs and headings of an article stay.
+Lines of one article element, or elsewhere of one page section, form a region.
+Regions whose text reaches the threshold on average are kept whole, so that short
+paragraphs and headings of an article stay.
 """
 
 from __future__ import annotations
@@ -48,18 +49,20 @@ SECTIONS = frozenset("article main section div body td html".split())
 ARTICLES = frozenset(("article", "main"))
 NEVER_SKIPPED = ARTICLES | {"body", "html"}  # whatever their role or class
 SPREAD = 1.0  # standard deviation of the smoothing, in lines
-# Share of a page's text up to which a name is clutter.  Reader comments are often
-# longer than the article.
-CLUTTER_SHARE, COMMENTS_SHARE = 0.5, 0.9
+# Share of a page's text up to which a name is clutter: if all its words are listed
+# (``ad`` beside a short article), and if it has others too (``has-sidebar``).
+LISTED_SHARE, MIXED_SHARE = 0.8, 0.5
+# Names of reader comments, which are often longer than the article and may consist
+# of article elements themselves: always clutter.
 COMMENTS = frozenset(("comment", "comments", "disqus"))
 
 
 class _Lines(HTMLParser):
-    """Collects text blocks as (text, tags, region, inside an article, named element)."""
+    """Collects text blocks as (text, tags, region, named element)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
         self.open: list[str] = []
         self.regions = [0]  # of the open sections
         self.section_depths: list[int] = []
@@ -78,10 +81,14 @@ class _Lines(HTMLParser):
         if text:
             for _, number in self.articles_open.values():
                 self.articles[number][2] += len(text)
-            inside = bool(self.articles_open)
-            self.lines.append((text, self.tags, self.regions[-1], inside, self.named_open[-1][1]))
+            self.lines.append((text, self.tags, self._region(), self.named_open[-1][1]))
         self.words, self.tags = [], 0
 
+    def _region(self) -> int:
+        """The outermost article element's number, below 0, or that of the innermost section."""
+        _, number = self.articles_open.get("article") or self.articles_open.get("main") or (0, None)
+        return self.regions[-1] if number is None else -1 - number
+
     def handle_starttag(self, tag, attrs):
         if self.skipped_from is None:
             if tag in BLOCK_TAGS:
@@ -174,7 +181,7 @@ def _skipped_by_name(page: _Lines) -> list[bool]:
                 under[name] = under.get(name, 0) + lengths[k]
                 around[name] = ends[k]
     little = {
-        name: length <= lengths[0] * (CLUTTER_SHARE if COMMENTS.isdisjoint(_words(name)) else COMMENTS_SHARE)
+        name: length <= lengths[0] * (LISTED_SHARE if _words(name) <= SKIPPED_NAMES else MIXED_SHARE)
         for name, length in under.items()
     }
 
@@ -187,7 +194,11 @@ def _skipped_by_name(page: _Lines) -> list[bool]:
             element = page.named[element][1]
     skipped = [False]
     for k, (names, parent) in enumerate(page.named[1:], 1):
-        skipped.append(skipped[parent] or (k not in holds_article and any(little[n] for n in names)))
+        skipped.append(
+            skipped[parent]
+            or not COMMENTS.isdisjoint(names)
+            or (k not in holds_article and any(little[n] for n in names))
+        )
     return skipped
 
 
@@ -198,18 +209,18 @@ def main_text(html: str) -> str:
     parser.close()
     parser._end_line()
     skipped = _skipped_by_name(parser)
-    lines = [x for x in parser.lines if not skipped[x[4]]]
-    if any(x[3] for x in lines):
-        lines = [x for x in lines if x[3]]
+    lines = [x for x in parser.lines if not skipped[x[3]]]
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
+    lengths = np.array([len(text) for text, *_ in lines])
+    ratios = lengths / np.array([max(1, tags) for _, tags, *_ in lines])
     reach = np.arange(-3, 4)
     bell = np.exp(-(reach**2) / (2 * SPREAD**2))
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), bell / bell.sum(), mode="valid")
-    threshold = min(smooth.std(), smooth.max())
-    regions = {region for (_, _, region, *_), s in zip(lines, smooth) if s >= threshold}
-    return "\n".join(text for text, _, region, inside, _ in lines if inside or region in regions)
+    _, region = np.unique([region for _, _, region, _ in lines], return_inverse=True)
+    means = np.bincount(region, smooth * lengths) / np.bincount(region, lengths)
+    chosen = means >= min(smooth.std(), means.max())
+    return "\n".join(line[0] for line, r in zip(lines, region) if chosen[r])
 
 
 def extract_main_text(

@@ -193,6 +193,19 @@ def test_main_text_survives_wrappers_with_listed_names():
         assert main_text.main_text(f"<body>{page}</body>") == "\n".join(parts)
 
 
+def test_main_text_prefers_the_text_to_a_teaser():
+    parts = [prose(80), "Ok.", prose(90), prose(70)]
+    text = "".join(f"<p>{p}</p>" for p in parts)
+    links = "".join(f'<li><a href="/{i}">{prose(1)}</a></li>' for i in range(9))
+    teaser = '<article><h3><a href="/x">Also new</a></h3><p><a href="/x"><b>More</b></a></p></article>'
+    for page in (
+        f"<div>{text}</div><div><ul>{links}</ul></div>{teaser}",
+        f"<main><article>{text}</article></main><div><ul>{links}</ul></div>{teaser}",
+        f'<article>{text}</article><div id="comments"><article>{text * 9}</article></div>',
+    ):
+        assert main_text.main_text(f"<body>{page}</body>") == "\n".join(parts)
+
+
 # --- personal data ------------------------------------------------------------------
 
 
