@@ -16,9 +16,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellpulse.llm.components import components
+from cellpulse.llm.jaccard_join import ODD_WORDS, odd_bins
 from cellpulse.llm.shingles import mix, shingle_sets
-from cellpulse.llm.text_tasks import add_from_text, only_ids
-from cellpulse.session import scratch_folder
+from cellpulse.llm.text_tasks import add_from_text, only_ids, stored
 
 PLACES = 128
 BAND = 5  # places; a pair of similarity 0.75 shares one of the 25 bands with 99.9 %
@@ -57,40 +58,96 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     return F.size(equal) / PLACES
 
 
+def _described():
+    def derive(texts):
+        sets = shingle_sets(texts)
+        return [
+            [fingerprint(s) for s in sets],
+            [len(s) for s in sets],
+            [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
+            [odd_bins(s) for s in sets],
+        ]
+
+    return derive
+
+
 def near_duplicates(
     documents: DataFrame,
     id_column: str = "doc_id",
     text: str = "text",
     least_percent: int = 75,
 ) -> DataFrame:
-    """Pairs ``a, b, similarity`` of fingerprint classes whose exact similarity is high enough.
+    """Pairs ``a, b, similarity`` of texts whose exact similarity is high enough; ``a < b``.
 
-    ``a < b`` are the least ids of texts with equal fingerprints.  Within a band,
-    every class is compared with the band's least class, so a band costs in
-    proportion to its size; the pairs connect near duplicates to groups rather
-    than listing every pair of a group.  Wordless and null texts have no pairs.
+    Texts with equal shingles form a class: each is paired with the class's least
+    id, which stands for them in all other pairs.  Within a band, every class is
+    compared with the band's least one, and then with those that are still in
+    another group.  The pairs connect near duplicates to groups rather than
+    listing every pair of a group.  Wordless and null texts have no pairs.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    heads = (
-        add_fingerprint(texts, "text", "print")
-        .where("print != ''")
-        .groupBy("print")
-        .agg(F.min("id").alias("id"))
+    described = stored(
+        add_from_text(texts, "text", "print string, size bigint, content bigint, odd array<bigint>", _described)
+        .where("size > 0 and id is not null"),
+        "fingerprints",
+    )
+    heads = described.groupBy("size", "content").agg(
+        F.min("id").alias("id"), F.first("print").alias("print"), F.first("odd").alias("odd")
+    )
+    copies = (
+        described.select("size", "content", F.col("id").alias("b"))
+        .join(heads.select("size", "content", F.col("id").alias("a")), ["size", "content"])
+        .where("a != b")
+        .select("a", "b", F.lit(1.0).alias("similarity"))
+        .distinct()
     )
     width = BAND * DIGITS
-    bands = heads.select(
-        "id",
-        F.posexplode(
-            F.array(*[F.substring("print", 1 + i * width, width) for i in range(PLACES // BAND)])
-        ).alias("band", "part"),
+    bands = stored(
+        heads.select(
+            "id",
+            "size",
+            "odd",
+            F.posexplode(
+                F.array(*[F.substring("print", 1 + i * width, width) for i in range(PLACES // BAND)])
+            ).alias("band", "part"),
+        ),
+        "bands",
     )
     least = bands.groupBy("band", "part").agg(F.min("id").alias("a"), F.count("*").alias("n"))
-    folder = scratch_folder(documents.sparkSession, "band-pairs")
-    bands.join(least.where("n > 1"), ["band", "part"]).where("id != a").select(
-        "a", F.col("id").alias("b")
-    ).distinct().write.parquet(folder)
-    pairs = documents.sparkSession.read.parquet(folder)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    tried = stored(
+        bands.join(least.where("n > 1"), ["band", "part"])
+        .where("id != a")
+        .select("a", F.col("id").alias("b"))
+        .distinct(),
+        "band-pairs",
+    )
+    links = stored(_similar(tried, texts, least_percent), "band-links")
+
+    grouped = bands.join(components(links).toDF("id", "root"), "id", "left").withColumn(
+        "root", F.coalesce("root", "id")
+    )
+    apart = grouped.groupBy("band", "part").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
+    rows = stored(grouped.join(apart.select("band", "part"), ["band", "part"]), "open-bands")
+    x, y = rows.alias("x"), rows.alias("y")
+    # Bins of which one text has an odd and the other an even number of shingles are sure differences.
+    differing = sum(
+        (F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(ODD_WORDS)), F.lit(0)
+    )
+    both = F.col("x.size") + F.col("y.size")
+    across = (
+        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") == F.col("y.part")))
+        .where("x.id < y.id and x.root != y.root")
+        .where(differing * (100 + least_percent) <= both * (100 - least_percent))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        .distinct()
+    )
+    rest = stored(across.join(tried, ["a", "b"], "left_anti"), "open-pairs")
+    return links.union(_similar(rest, texts, least_percent)).union(copies)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame:
+    """The stored ``pairs`` whose exact similarity is high enough, with it."""
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
 
     def start():
         return lambda found: [[s.view(np.int64).tolist() for s in shingle_sets(found)]]

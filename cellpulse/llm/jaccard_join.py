@@ -40,9 +40,8 @@ from pyspark.sql import functions as F
 
 from cellpulse.llm.components import components
 from cellpulse.llm.shingles import mix, shingle_sets
-from cellpulse.llm.text_tasks import add_from_text, only_ids, text_slices
+from cellpulse.llm.text_tasks import add_from_text, only_ids, stored, text_slices
 from cellpulse.plans.tables import read_table
-from cellpulse.session import scratch_folder
 
 COMMON = 16  # texts beyond which a segment subset or shingle gets no weight
 COMMON_SHINGLES = 100_000  # of these, sent to every task
@@ -256,13 +255,6 @@ def _post_neighbourhoods(common: np.ndarray):
     return derive
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared scratch folder and read them back."""
-    folder = scratch_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _same_key(posts: DataFrame) -> DataFrame:
     """Add how many texts post the key and the one with most room, the hub."""
     key = Window.partitionBy("key")
@@ -277,7 +269,7 @@ def _linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     A pair travels with both texts in one string, separated by their lengths.
     """
-    ids = _stored(
+    ids = stored(
         pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-texts"
     )
     found = only_ids(texts, ids, "id")
@@ -367,7 +359,7 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     part only through other rows with the same shingles.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    described = _stored(
+    described = stored(
         add_from_text(texts, "text", "n_shingles bigint, print bigint, short boolean, bins binary, odd array<bigint>", _describe),
         "shingle-sets",
     )
@@ -378,7 +370,7 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
         .agg(F.min("id").alias("head"))
     )
     members = described.join(classes, ["n_shingles", "print"], "left")
-    copies = _stored(members.where("id != head").select("id").distinct(), "copies")
+    copies = stored(members.where("id != head").select("id").distinct(), "copies")
     sets = (
         described.where("n_shingles > 0 and id is not null")
         .groupBy("id")
@@ -398,7 +390,7 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
             heads.withColumn("room", F.lit(UNLIMITED)), "text", "key bigint, common int", _post_subsets, explode=True
         )
     )
-    shared = _stored(posts.where("texts > 1 or common > 0"), "shared-subsets")
+    shared = stored(posts.where("texts > 1 or common > 0"), "shared-subsets")
     crowded = (
         shared.groupBy("id")
         .agg(F.sum(F.col("common") + (F.col("texts") > COMMON).cast("int")).alias("common"))
@@ -406,16 +398,16 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
         .where("common > floor(ceil(n_shingles * 0.75) / 32)")
         .select("id")
     )
-    moved = _stored(
+    moved = stored(
         crowded.union(sets.where("short").join(copies, "id", "left_anti").select("id")).distinct(),
         "moved-texts",
     )
     moving = only_ids(heads, moved, "id")
-    counts = _stored(shingle_counts(moving), "shingle-counts")
+    counts = stored(shingle_counts(moving), "shingle-counts")
     common = common_shingles(counts)
     near = _same_key(
         add_from_text(
-            moving.join(_stored(rooms(counts, sets, moved), "rooms"), "id"),
+            moving.join(stored(rooms(counts, sets, moved), "rooms"), "id"),
             "text",
             "key bigint",
             lambda: _post_neighbourhoods(common),
@@ -423,7 +415,7 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
         )
     )
     columns = ["key", "id", "room", F.col("hub.id").alias("hub")]
-    keyed = _stored(
+    keyed = stored(
         shared.where(f"texts between 2 and {COMMON}")
         .select(*columns)
         .union(near.where("texts > 1 and room + hub.room >= 0").select(*columns)),
@@ -431,7 +423,7 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     )
 
     # First against the hub of each key, then across groups that remain apart.
-    tried = _stored(
+    tried = stored(
         _possible(
             keyed.where("id != hub")
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
@@ -440,14 +432,14 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
         ),
         "first-pairs",
     )
-    links = _stored(_linked_pairs(tried, heads), "first-links")
+    links = stored(_linked_pairs(tried, heads), "first-links")
     grouped = keyed.join(components(links).toDF("id", "root"), "id", "left").select(
         "key", "id", "room", F.coalesce("root", "id").alias("root")
     )
     apart = grouped.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-    open_keys = _stored(grouped.join(apart.select("key"), "key"), "open-keys")
+    open_keys = stored(grouped.join(apart.select("key"), "key"), "open-keys")
     across = _across_groups(open_keys, sets)
-    rest = _stored(
+    rest = stored(
         _possible(across.join(tried, ["a", "b"], "left_anti"), sets), "second-pairs"
     )
     links = links.union(_linked_pairs(rest, heads))

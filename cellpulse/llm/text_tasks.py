@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellpulse.session import scratch_folder
+
 # Rows of an id table that may be broadcast: at 16 bytes a row about 32 MB.
 BROADCAST_ROWS = 2_000_000
 # Texts handed to Python at a time, in bytes; a longer text comes alone.
@@ -80,3 +82,10 @@ def only_ids(rows: DataFrame, ids: DataFrame, id_column: str, how: str = "left_s
     if ids.count() <= BROADCAST_ROWS:
         ids = F.broadcast(ids)
     return rows.join(ids, id_column, how)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to the shared scratch folder and read them back."""
+    folder = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -3,6 +3,7 @@
 Names, addresses and numbers in these texts are invented for the tests.
 """
 
+import itertools
 import random
 import re
 
@@ -237,7 +238,20 @@ def test_fingerprints_estimate_similarity_and_find_near_copies(spark):
     assert prints[n] == prints[n + 1] and prints[0] == prints[1]
     pairs = fingerprints.near_duplicates(table(spark, texts)).collect()
     a, b = shingles(texts[n]), shingles(texts[n + 2])
-    assert {(r.a, r.b): round(r.similarity, 6) for r in pairs} == {(n, n + 2): round(len(a & b) / len(a | b), 6)}
+    assert {(r.a, r.b): round(r.similarity, 6) for r in pairs} == {
+        (n, n + 2): round(len(a & b) / len(a | b), 6),
+        (n, n + 1): 1.0,
+        (ODD.index("one"), ODD.index("One")): 1.0,
+    }
+
+
+def test_near_copies_are_compared_in_bands_whose_least_text_is_unlike(spark):
+    chunks = [prose(40) for _ in range(10)]
+    near = " ".join(chunks)
+    # Each shares less than 75 % with the near copies, and together they hold the least text of every band.
+    parts = [" ".join(some) for some in itertools.combinations(chunks, 7)]
+    pairs = fingerprints.near_duplicates(table(spark, [*parts, near, edited(near, 130)])).collect()
+    assert (len(parts), len(parts) + 1) in {(r.a, r.b) for r in pairs}
 
 
 def test_long_unrelated_texts_have_unlike_fingerprints():
