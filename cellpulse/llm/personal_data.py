@@ -5,7 +5,8 @@ checks of their own.  These certain finds are seeds: the words in front of them
 are contexts in which identifiers appear.  Spark scores contexts and identifiers
 in turn over the whole corpus: a context is as good as the identifiers it
 introduces, and an identifier as good as its best context.  Whatever
-identifier-like token follows a context of high score is a span as well.
+identifier-like token follows a context of high score is a span as well; one
+without digits only if the context keeps its score when such tokens count too.
 
 Offsets count code points; the end is exclusive.
 """
@@ -18,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm.text_tasks import BROADCAST_ROWS, add_from_text
+from cellpulse.llm.text_tasks import add_from_text, stored
 from cellpulse.plans.tables import read_table
-from cellpulse.session import scratch_folder
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXTUAL = "context"
@@ -33,6 +33,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _REST = re.compile(r"\S{0,100}")
+_LONG_WORD = re.compile(r"\S{6,}")
 _EDGES = "\"'`()[]{}<>,;:!?.*#$%&"
 
 
@@ -68,13 +69,23 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _context(text: str, start: int) -> str:
+    """The two words in front of ``start``, lower-cased, with digits as 0."""
+    words = text[max(0, start - 80) : start].lower().rstrip(_EDGES + " ").split()[-2:]
+    return _DIGIT.sub("0", " ".join(words))
+
+
 def identifiers(text: str, seeds: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int, bool]]:
-    """(context, value, start, end, is a seed) of every token of 6 to 100 characters with a digit.
+    """(context, value, start, end, is a seed) of every seed and every token of 6 to 100 characters with a digit.
 
-    The context is the two words in front, lower-cased, with digits as 0.  A
-    token that a seed covers only in part is left out.
+    A token that a seed covers only in part is left out.
     """
-    found, at, k = [], 0, 0
+    found = [
+        (context, text[s:e], s, e, True)
+        for s, _, e in seeds
+        if not _DIGIT.search(text, s, e) and (context := _context(text, s))
+    ]
+    at = k = 0
     while digit := _DIGIT.search(text, at):
         begin = max(at, digit.start() - 100)
         before = text[begin : digit.start()]
@@ -92,56 +103,93 @@ def identifiers(text: str, seeds: list[tuple[int, int, int]]) -> list[tuple[str,
             end = start + len(token.strip(_EDGES))
             if not 6 <= end - start <= 100:
                 continue
-        words = text[max(0, start - 80) : start].lower().rstrip(_EDGES + " ").split()[-2:]
-        if words:
-            found.append((_DIGIT.sub("0", " ".join(words)), text[start:end], start, end, seed))
+        if context := _context(text, start):
+            found.append((context, text[start:end], start, end, seed))
     return found
 
 
-def _scan():
-    def derive(texts):
-        bases, tokens = [], []
-        for t in texts:
-            text = (t or b"").decode()
-            seeds = base_spans(text)
-            bases.append([{"start": s, "kind": k, "end": e} for s, k, e in seeds])
-            tokens.append(
-                [
-                    {"context": c, "value": v, "start": s, "end": e, "seed": b}
-                    for c, v, s, e, b in identifiers(text, seeds)
-                ]
-            )
-        return [bases, tokens]
+def digitless(text: str, contexts: frozenset[str]) -> list[tuple[str, str, int, int]]:
+    """(context, value, start, end) of tokens of 6 to 100 characters without digits after ``contexts``."""
+    found = []
+    for m in _LONG_WORD.finditer(text) if contexts else ():
+        token = m[0].lstrip(_EDGES)
+        start = m.end() - len(token)
+        token = token.rstrip(_EDGES)
+        if 6 <= len(token) <= 100 and (context := _context(text, start)) in contexts and not _DIGIT.search(token):
+            found.append((context, token, start, start + len(token)))
+    return found
 
-    return derive
 
+def all_spans(text: str, contexts: frozenset[str], strict: frozenset[str]) -> tuple[list, list]:
+    """The seeds, and these with the finds by context, both as (start, kind number, end) in order.
 
-def good_contexts(
-    tokens: DataFrame, rounds: int = 3, least_score: float = 0.8, least_values: int = 5
-) -> DataFrame:
+    Tokens with a digit are found after ``contexts``, others after ``strict``.
+    """
+    seeds = base_spans(text)
+    learned = [(s, len(KINDS), e) for c, _, s, e, seed in identifiers(text, seeds) if not seed and c in contexts]
+    for _, _, start, end in digitless(text, strict):
+        if not any(s < end and start < e for s, _, e in seeds):
+            learned.append((start, len(KINDS), end))
+    return seeds, sorted(seeds + learned)
+
+
+def good_contexts(tokens: DataFrame, least_score: float = 0.8, least_values: int = 5) -> DataFrame:
     """Contexts that reliably introduce identifiers, from rows ``context, value, seed``.
 
     Seeds always score 1 and other values start at 0.  A context's score is the
-    mean over its distinct values.  After the first round, a value that isn't a
-    seed takes the score of its best context that has at least ``least_values``
-    distinct values, if that score is at least ``least_score``.
+    mean over its distinct values, in thousandths.  A value that isn't a seed takes
+    the score of its best context that has at least ``least_values`` distinct
+    values, if that score is at least ``least_score``.  Scores only ever rise, and
+    the scoring repeats until none does.
     """
     edges = tokens.groupBy("context", "value").agg(F.max("seed").alias("seed"))
-    scores = None
-    for _ in range(rounds):
-        scored = edges.withColumn("score", F.col("seed").cast("double"))
-        if scores is not None:
-            values = edges.join(scores, "context").groupBy("value").agg(F.max("score").alias("learned"))
-            scored = edges.join(values, "value", "left").withColumn(
-                "score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("learned", F.lit(0.0)))
-            )
-        scores = (
+    enough = edges.groupBy("context").count().where(F.col("count") >= least_values).select("context")
+    edges = stored(edges.join(enough, "context"), "context-values")
+    scored = edges.withColumn("score", F.col("seed").cast("double"))
+    before = None
+    while True:
+        scores = stored(
             scored.groupBy("context")
-            .agg(F.avg("score").alias("score"), F.count("*").alias("values"))
-            .where((F.col("score") >= least_score) & (F.col("values") >= least_values))
-            .select("context", "score")
+            .agg(F.round(F.avg("score"), 3).alias("score"))
+            .where(F.col("score") >= least_score),
+            "context-scores",
+        )
+        now = scores.agg(F.count("*"), F.sum(F.round(F.col("score") * 1000).cast("bigint"))).first()
+        if now == before:
+            return scores
+        before = now
+        values = edges.join(scores, "context").groupBy("value").agg(F.max("score").alias("learned"))
+        scored = edges.join(values, "value", "left").withColumn(
+            "score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("learned", F.lit(0.0)))
         )
-    return scores
+
+
+def learn_contexts(texts: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
+    """Contexts of identifiers with a digit, and those of them that serve for others too.
+
+    ``texts`` has the one column ``text``.
+    """
+
+    def scan(find):
+        def derive(found):
+            rows = [(k, *x) for k, t in enumerate(found) if t for x in dict.fromkeys(find(t.decode()))]
+            return [list(column) for column in zip(*rows)] or [[], [], [], []]
+
+        columns = "context string, value string, seed boolean"
+        return add_from_text(texts, "text", columns, lambda: derive, explode=True)
+
+    def names(contexts: DataFrame) -> frozenset[str]:
+        return frozenset(r["context"] for r in contexts.select("context").collect())
+
+    tokens = stored(
+        scan(lambda t: [(c, v, seed) for c, v, _, _, seed in identifiers(t, base_spans(t))]).distinct(),
+        "identifiers",
+    )
+    contexts = names(good_contexts(tokens))
+    if not contexts:
+        return contexts, contexts
+    others = scan(lambda t: [(c, v, False) for c, v, _, _ in digitless(t, contexts)])
+    return contexts, contexts & names(good_contexts(tokens.union(others)))
 
 
 def find_personal_data(
@@ -154,59 +202,36 @@ def find_personal_data(
     ``base`` holds the pattern finds, and ``spans`` these and the contextual ones.
     A null or empty text has no spans.  Rows are kept apart even if ids repeat.
     """
-    span = "struct<start:bigint,kind:int,end:bigint>"
-    token = "struct<context:string,value:string,start:bigint,end:bigint,seed:boolean>"
-    scanned = add_from_text(
-        documents.select(F.col(id_column).alias("id"), F.col(text).alias("_text")),
-        "_text",
-        f"base array<{span}>, tokens array<{token}>",
-        _scan,
-    ).withColumn("row", F.monotonically_increasing_id())
-    folder = scratch_folder(documents.sparkSession, "personal-data")
-    scanned.write.parquet(folder)
-    scanned = documents.sparkSession.read.schema(scanned.schema).parquet(folder)
-
-    tokens = scanned.select("row", F.explode("tokens").alias("t")).select("row", "t.*")
-    learned = (
-        tokens.where("not seed")
-        .join(good_contexts(tokens), "context")
-        .groupBy("row")
-        .agg(
-            F.collect_list(
-                F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")
-            ).alias("learned")
-        )
-    )
-    spans = F.array_sort(F.concat("base", F.coalesce("learned", F.array().cast(f"array<{span}>"))))
-    return scanned.join(learned, "row", "left").select(
-        F.col("id").alias(id_column), "base", spans.alias("spans")
-    )
+    span = "array<struct<start:bigint,kind:int,end:bigint>>"
+    contexts, strict = learn_contexts(documents.select(F.col(text).alias("text")))
 
+    def start():
+        def listed(spans):
+            return [{"start": s, "kind": k, "end": e} for s, k, e in spans]
 
-def mask_personal_data(
-    documents: DataFrame, id_column: str = "doc_id", text: str = "text"
-) -> DataFrame:
+        def derive(texts):
+            found = [all_spans((t or b"").decode(), contexts, strict) for t in texts]
+            return [[listed(base) for base, _ in found], [listed(spans) for _, spans in found]]
+
+        return derive
+
+    rows = documents.select(id_column, F.col(text).alias("_text"))
+    return add_from_text(rows, "_text", f"base {span}, spans {span}", start)
+
+
+def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """The documents with every span in ``text`` replaced by its kind, such as ``<email>``.
 
-    Overlapping spans are replaced together, by the kind of the first.  Ids must
-    be unique; all columns and all rows stay.
+    Overlapping spans are replaced together, by the kind of the first.  All columns
+    and all rows stay, whatever their ids.
     """
-    found = find_personal_data(documents, id_column, text).where("size(spans) > 0")
-    folder = scratch_folder(documents.sparkSession, "personal-spans")
-    marks = F.array_join(
-        F.transform("spans", lambda s: F.concat_ws(":", s["start"], s["kind"], s["end"])), ","
-    )
-    found.select(id_column, marks.alias("_marks")).write.parquet(folder)
-    found = documents.sparkSession.read.parquet(folder)
-    if found.count() <= BROADCAST_ROWS:
-        found = F.broadcast(found)
+    contexts, strict = learn_contexts(documents.select(F.col(text).alias("text")))
     names = [*KINDS, CONTEXTUAL]
 
     def start():
-        def mask(both: str) -> str:
-            marks, _, text = both.partition("\n")
+        def mask(text: str) -> str:
             parts, at = [], 0
-            for s, kind, e in (map(int, m.split(":")) for m in marks.split(",") if m):
+            for s, kind, e in all_spans(text, contexts, strict)[1]:
                 if s >= at:
                     parts += [text[at:s], f"<{names[kind]}>"]
                 at = max(at, e)
@@ -214,10 +239,7 @@ def mask_personal_data(
 
         return lambda texts: [pa.array([None if t is None else mask(t.decode()) for t in texts], pa.string())]
 
-    marked = documents.join(found, id_column, "left").withColumn(
-        "_both", F.concat(F.coalesce("_marks", F.lit("")), F.lit("\n"), F.col(text))
-    )
-    masked = add_from_text(marked.drop("_marks", text), "_both", "_masked string", start)
+    masked = add_from_text(documents, text, "_masked string", start)
     return masked.withColumnRenamed("_masked", text).select(*documents.columns)
 
 

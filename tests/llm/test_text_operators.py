@@ -224,6 +224,23 @@ def test_personal_data_by_pattern_and_by_context(spark):
     assert masked[len(texts) - 1] == "they said reach us: <context> now"
 
 
+def test_identifiers_without_digits_are_found_by_context(spark):
+    names = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(12)]  # made-up people
+    texts = [f"please write to: {n}@mail.example.org today" for n in names] + ["please write to: anna-berg-x today"]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(table(spark, texts)).collect()}
+    assert [texts[12][s.start : s.end] for s in rows[12].spans] == ["anna-berg-x"]
+
+
+def test_contexts_are_learned_along_a_chain(spark):
+    # Each context shares values with the next one; only the first has seeds.
+    rows = [("c1", f"seed {i}", True) for i in range(5000)]
+    for k, shared in enumerate((500, 50, 5), 1):
+        rows += [(f"c{c}", f"{k} {i}", False) for c in (k, k + 1) for i in range(shared)]
+    rows += [("other", f"{i}", False) for i in range(9)]
+    tokens = spark.createDataFrame(rows, "context string, value string, seed boolean")
+    assert {r.context for r in personal_data.good_contexts(tokens).collect()} == {"c1", "c2", "c3", "c4"}
+
+
 # --- fingerprints ---------------------------------------------------------------------
 
 
