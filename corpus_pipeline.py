@@ -3,7 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps,
 with the columns of ``documents``; the last one returns token ids.  ``run``
 writes each stage's result to the shared scratch folder and reads it back, so a
-lost executor never repeats an earlier stage.
+lost executor never repeats an earlier stage.  Ids may be missing or repeated: rows
+are matched by a key of their own.
 """
 
 from __future__ import annotations
@@ -16,15 +17,17 @@ from cellpulse.llm.decontamination import contained_items
 from cellpulse.llm.jaccard_join import jaccard_groups
 from cellpulse.llm.language import UNDETERMINED, identify_language, train_language_model
 from cellpulse.llm.personal_data import mask_personal_data
-from cellpulse.llm.text_tasks import only_ids
+from cellpulse.llm.text_tasks import only_ids, stored
 from cellpulse.plans.tables import read_table
 from cellpulse.session import scratch_folder
 
 
-def _stored_ids(ids: DataFrame) -> DataFrame:
-    folder = scratch_folder(ids.sparkSession, "pipeline-ids")
-    ids.write.parquet(folder)
-    return ids.sparkSession.read.schema(ids.schema).parquet(folder)
+KEY = "_row"
+
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``KEY``, stored so that it never changes."""
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "pipeline-rows")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,31 +35,35 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A missing ``lang`` is filled with the predicted one.
     """
-    found = identify_language(docs, train_language_model(docs))
-    unknown = _stored_ids(found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id"))
-    kept = only_ids(docs, unknown, "doc_id", "left_anti")
-    missing = docs.where("lang is null").select("doc_id").limit(1).count()
-    if not missing:
-        return kept.select(*docs.columns)
-    predicted = found.select("doc_id", F.col("lang_pred").alias("_lang"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = identify_language(rows, train_language_model(docs), "doc")
     return (
-        kept.join(predicted, "doc_id")
-        .withColumn("lang", F.coalesce("lang", "_lang"))
+        found.where(F.col("lang_pred") != UNDETERMINED)
+        .select("doc.*", "lang_pred")
+        .withColumn("lang", F.coalesce("lang", "lang_pred"))
         .select(*docs.columns)
     )
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id from each group of exact and near copies."""
-    repeated = _stored_ids(jaccard_groups(docs).where("doc_id != component_id").select("doc_id"))
-    return only_ids(docs, repeated, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_key(docs)
+    groups = stored(jaccard_groups(keyed, KEY).select(KEY, "component_id"), "pipeline-groups")
+    copies = groups.where(f"{KEY} != component_id").select("component_id").distinct()
+    members = groups.join(copies, "component_id").join(keyed.select(KEY, "doc_id"), KEY)
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))[KEY].alias("first")
+    )
+    repeated = stored(members.join(first, "component_id").where(f"{KEY} != first").select(KEY), "pipeline-copies")
+    return only_ids(keyed, repeated, KEY, "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = contained_items(docs, read_table(spark, sf_dir, "benchmark"))
-    leaking = _stored_ids(leaks.select("doc_id").distinct())
-    return only_ids(docs, leaking, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_key(docs)
+    leaks = contained_items(keyed, read_table(spark, sf_dir, "benchmark"), KEY)
+    leaking = stored(leaks.select(KEY).distinct(), "pipeline-leaks")
+    return only_ids(keyed, leaking, KEY, "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

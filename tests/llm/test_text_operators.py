@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellpulse.llm import (
     byte_bpe,
     decontamination,
@@ -300,3 +301,20 @@ def test_languages_and_quality_are_learned(spark):
     scores = {r.doc_id: r.score for r in quality.score_quality(docs, judge).collect()}
     assert all((scores[i] >= 0.5) == (k == "aa") for i, _, k in rows[80:])
     assert all(0 <= r.score <= 1 for r in quality.score_quality(table(spark, ODD), judge).collect())
+
+
+# --- all stages --------------------------------------------------------------------------
+
+
+def test_stages_keep_rows_with_missing_and_repeated_ids(spark, tmp_path):
+    item, copied = prose(30), prose(60)
+    texts = [prose(40) for _ in range(4)]
+    rows = [(None, texts[0], None), (None, texts[1], "aa"), (7, texts[2], "aa"), (7, texts[3], "aa")]
+    rows += [(None, copied, "aa"), (None, copied, "aa"), (3, copied, "aa"), (3, copied, "aa"), (None, "..", "aa")]
+    rows += [(None, f"{prose(9)} {item}", "aa"), (7, f"{prose(9)} {item} {prose(9)}", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.one_of_each_group, corpus_pipeline.without_benchmark):
+        docs = stage(spark, docs, str(tmp_path))
+    kept = sorted((r.text, r.doc_id, r.lang) for r in docs.collect())
+    assert kept == sorted([(texts[0], None, "aa"), (texts[1], None, "aa"), (texts[2], 7, "aa"), (texts[3], 7, "aa"), (copied, 3, "aa")])
