@@ -370,7 +370,15 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
         .agg(F.min("id").alias("head"))
     )
     members = described.join(classes, ["n_shingles", "print"], "left")
-    copies = stored(members.where("id != head").select("id").distinct(), "copies")
+    # An id whose texts belong to several classes stays, as it ties these together.
+    copies = stored(
+        members.where("head is not null and id is not null")
+        .groupBy("id")
+        .agg(F.min("head").alias("least"), F.max("head").alias("most"))
+        .where("least = most and id != least")
+        .select("id"),
+        "copies",
+    )
     sets = (
         described.where("n_shingles > 0 and id is not null")
         .groupBy("id")

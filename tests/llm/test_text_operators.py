@@ -90,6 +90,13 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force_groups(texts)
 
 
+def test_an_id_with_several_texts_has_the_links_of_all(spark):
+    a, b, c, d = (prose(90) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, edited(b, 80)), (4, c), (5, d), (6, c), (6, d)]
+    found = jaccard_join.jaccard_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 4)}
+
+
 def test_jaccard_groups_of_an_empty_table(spark):
     assert jaccard_join.jaccard_groups(table(spark, ["x"]).limit(0)).count() == 0
 
