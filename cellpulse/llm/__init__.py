@@ -14,6 +14,9 @@ to the tables of a data folder:
 * ``fingerprints``     MinHash fingerprints and near-duplicate pairs
 * ``jaccard_join``     exact n-gram Jaccard links and their groups
 * ``language``         language identification
+* ``packing``          documents as token pieces, packed into sequences
+* ``periodic_runs``    words repeated over and over within a text
+* ``whitening``        embeddings whitened by the covariance of their distinct values
 
 Nothing outside this subpackage imports it.
 """
