@@ -22,14 +22,17 @@ from cellpulse.plans.tables import read_table
 
 ROOM = 2048
 GROUP_PIECES = 200_000  # packed together in one task; a group leaves about one sequence half full
-TOGETHER = 1_000_000  # characters encoded at a time; longer texts are cut at spaces and line ends
+TOGETHER = 1_000_000  # bytes of a text encoded at a time
+REMEMBERED = 500_000  # words whose ids a task keeps before it starts afresh
+JOINED = 200  # new words encoded as one string, which is faster than one by one
+MARK = b"\0"  # stands between them
 
 
-def _parts(text: str) -> list[str]:
-    """The text in parts of up to ``TOGETHER`` characters, or one longer word."""
+def _parts(text: bytes) -> list[bytes]:
+    """The text cut at spaces and line ends into parts of up to ``TOGETHER`` bytes, or one longer word."""
     if len(text) <= TOGETHER:
         return [text]
-    return re.findall(rf"(?s).{{1,{TOGETHER}}}(?![^ \n])|[^ \n]+", text)
+    return re.findall(rb"(?s).{1,%d}(?![^ \n])|[^ \n]+" % TOGETHER, text)
 
 
 def token_pieces(
@@ -42,8 +45,8 @@ def token_pieces(
 ) -> DataFrame:
     """``id_column``, ``piece``, ``start``, ``length`` and ``ids`` of every document's pieces.
 
-    ``tokenizer`` holds a vocabulary file's JSON.  It must drop white space, as long
-    texts are cut there before they are encoded.  Every document ends with
+    ``tokenizer`` holds a vocabulary file's JSON.  It must drop white space and tell
+    words apart there, as each distinct word is encoded once.  Every document ends with
     ``end_token``; one of more than ``room`` tokens is cut into full pieces and a
     last, shorter one.  ``ids`` are little-endian unsigned 32-bit numbers.  A null or
     empty text is a piece of the end token alone; an empty table has no pieces.
@@ -56,26 +59,33 @@ def token_pieces(
         encoder = Tokenizer.from_str(tokenizer)
         encoder.encode_special_tokens = True  # their names in a text are ordinary text
 
-        def encode(texts: list[bytes | None]) -> list[np.ndarray]:
-            parts = [(k, p) for k, t in enumerate(texts) if t for p in _parts(t.decode())]
-            ids: list[list[np.ndarray]] = [[] for _ in texts]
-            at = 0
-            while at < len(parts):
-                until, held = at, 0
-                while until < len(parts) and (until == at or held + len(parts[until][1]) <= TOGETHER):
-                    held += len(parts[until][1])
-                    until += 1
-                batch = encoder.encode_batch([p for _, p in parts[at:until]], add_special_tokens=False)
-                for (k, _), found in zip(parts[at:until], batch):
-                    ids[k].append(np.array(found.ids, "<u4"))
-                at = until
-            return [np.concatenate([*found, np.array([end_token], "<u4")]) for found in ids]
+        (mark,) = encoder.encode(MARK.decode(), add_special_tokens=False).ids
+        known: dict[bytes, bytes] = {}
+
+        def encode(text: bytes) -> bytes:
+            words = text.split()
+            if len(known) > REMEMBERED:
+                known.clear()
+            new = [w for w in set(words) if w not in known]
+            marked = [w for w in new if MARK in w]
+            plain = [w for w in new if MARK not in w] if marked else new
+            groups = [[w] for w in marked] + [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
+            joined = [(b" " + MARK + b" ").join(group).decode() for group in groups]
+            for group, found in zip(groups, encoder.encode_batch_fast(joined, add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                ends = (np.flatnonzero(ids == mark) if len(group) > 1 else ids[:0]).tolist()
+                ids = ids.tobytes()
+                for word, a, b in zip(group, [-1, *ends], [*ends, len(ids) // 4]):
+                    known[word] = ids[4 * a + 4 : 4 * b]
+            return b"".join([known[w] for w in words])
 
         def derive(texts):
+            end, step = np.array([end_token], "<u4").tobytes(), 4 * room
             rows = [
-                (k, piece, first, len(part := ids[first : first + room]), part.tobytes())
-                for k, ids in enumerate(encode(texts))
-                for piece, first in enumerate(range(0, len(ids), room))
+                (k, at // step, at // 4, len(piece := ids[at : at + step]) // 4, piece)
+                for k, text in enumerate(texts)
+                for ids in [b"".join([*map(encode, _parts(text or b"")), end])]
+                for at in range(0, len(ids), step)
             ]
             return [list(column) for column in zip(*rows)]
 

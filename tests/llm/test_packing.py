@@ -66,7 +66,7 @@ def test_groups_share_no_sequence(spark, monkeypatch):
 @pytest.mark.skipif(not os.path.isfile(VOCABULARY_FILE), reason="TOKENIZER_DIR has no vocabulary")
 def test_ids_equal_the_tokenizer_library(spark, monkeypatch):
     monkeypatch.setattr(packing, "TOGETHER", 50)
-    words = ["Hello", "wörld", "don't", "x" * 70, "<|endoftext|>", "12:30", "é", "\n", "  ", "日本語", "́a", "A.B-c"]
+    words = ["Hello", "wörld", "don't", "x" * 70, "<|endoftext|>", "12:30", "é", "\n", "  ", "日本語", "́a", "A.B-c", "Well,", "end.", "wait..,", "\0", "a\0b", "\u00c5s,", "it's."]
     texts = [None, "", " ", "\n\n", *(" ".join(rng.choices(words, k=n)) for n in (1, 5, 40, 300))]
     rows = spark.createDataFrame([(i // 2, t, "s") for i, t in enumerate(texts)], "doc_id int, text string, start string")
     with open(VOCABULARY_FILE, encoding="utf-8") as file:
