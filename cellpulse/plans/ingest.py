@@ -12,32 +12,25 @@ from cellpulse.operators.cleaning import clean_rows
 from cellpulse.operators.records import mask_cell_ids
 from cellpulse.operators.usage import preview_records
 from cellpulse.schema import KEY, RECORD_COLUMNS
-from cellpulse.sources.landing import path_exists
+from cellpulse.session import scratch_folder
+from cellpulse.sources.files import path_exists
 from cellpulse.sources.lines import MALFORMED, MISSING_KEY, is_data_line, parse_lines
 
 log = logging.getLogger(__name__)
 
 
-def _reason_counts() -> list:
-    reason = F.col("reason")
-    return [
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count(F.when(reason == MALFORMED, 1)).alias("malformed_rows"),
-        F.count(F.when(reason == MISSING_KEY, 1)).alias("missing_key_rows"),
-        F.count(F.when(reason.isNull(), 1)).alias("accepted_rows"),
-    ]
+REASON_COUNTS = ("input_rows", "malformed_rows", "missing_key_rows", "accepted_rows")
 
 
-def ingest_audit(lines: DataFrame) -> DataFrame:
-    """One row accounting for every data line: kept, duplicate and rejected by reason.
+def reason_counts() -> list[Column]:
+    """Aggregates over parsed lines: all data lines, the rejected ones by reason, the accepted ones."""
+    reason = F.col("reason")
+    counted = (F.lit(1), F.when(reason == MALFORMED, 1), F.when(reason == MISSING_KEY, 1), F.when(reason.isNull(), 1))
+    return [F.count(rows).alias(name) for name, rows in zip(REASON_COUNTS, counted)]
 
-    ``output_rows`` is the number of distinct keys among accepted lines, counted
-    in the same aggregate as the reasons (a distinct count over the accepted
-    lines' keys), so the audit is a single scan with no join.
-    """
-    parsed = parse_lines(lines)
-    accepted_key = F.when(F.col("reason").isNull(), F.struct(*[F.col(k) for k in KEY]))
-    counts = parsed.agg(*_reason_counts(), F.count_distinct(accepted_key).alias("output_rows"))
+
+def audit_row(counts: DataFrame) -> DataFrame:
+    """The audit from its counts: ``REASON_COUNTS`` and ``output_rows``, the distinct accepted keys."""
     return counts.select(
         "input_rows",
         "output_rows",
@@ -48,21 +41,31 @@ def ingest_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def ingest_audit(lines: DataFrame) -> DataFrame:
+    """One row accounting for every data line: kept, duplicate and rejected by reason.
+
+    ``output_rows`` is the number of distinct keys among accepted lines, counted
+    in the same aggregate as the reasons (a distinct count over the accepted
+    lines' keys), so the audit is a single scan with no join.
+    """
+    accepted_key = F.when(F.col("reason").isNull(), F.struct(*[F.col(k) for k in KEY]))
+    return audit_row(parse_lines(lines).agg(*reason_counts(), F.count_distinct(accepted_key).alias("output_rows")))
+
+
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per landed file: data lines, accepted lines and rejects by reason.
 
     Every file with a line (its header at least) gets a row, also when it holds
-    no data line.
+    no data line.  One scan counts both.
     """
-    files = lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
-    per_file = parse_lines(lines).groupBy("file_path").agg(*_reason_counts())
-    return files.join(per_file, "file_path", "left").select(
-        "file_path",
-        "landed_at",
-        F.coalesce(F.col("input_rows"), F.lit(0)).alias("data_lines"),
-        F.coalesce(F.col("accepted_rows"), F.lit(0)).alias("accepted_lines"),
-        F.coalesce(F.col("malformed_rows"), F.lit(0)).alias("malformed_lines"),
-        F.coalesce(F.col("missing_key_rows"), F.lit(0)).alias("missing_key_lines"),
+    every = parse_lines(lines, only_data=False)
+    data, reason = F.col("is_data"), F.col("reason")
+    return every.groupBy("file_path").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count_if(data).alias("data_lines"),
+        F.count_if(data & reason.isNull()).alias("accepted_lines"),
+        F.count_if(data & (reason == MALFORMED)).alias("malformed_lines"),
+        F.count_if(data & (reason == MISSING_KEY)).alias("missing_key_lines"),
     )
 
 
@@ -147,9 +150,7 @@ def clean_records(
     Writes ``<output_root>/rejects`` (file, line number, reason; never the raw text,
     which holds unmasked ids) and ``<output_root>/clean`` (masked clean records),
     failing before writing anything if ``output_root`` exists.  Counts come from
-    observations on the two writes of this run, not from extra scans.  Duplicate
-    keys are resolved on the raw id before masking, which is the same grouping
-    (the mask is injective in practice) on shorter strings.
+    observations on the writes of this run, not from extra scans.
 
     ``on_invalid="fail"`` raises (after storing the rejects, before the clean
     table) when any line is rejected, for feeds that must be complete.
@@ -163,24 +164,21 @@ def clean_records(
     root = output_root.rstrip("/")
     clean_path, rejects_path = f"{root}/clean", f"{root}/rejects"
 
-    parsed = parse_lines(lines, header)
+    # Each line is read and parsed once.  Ids are masked before anything is stored, and
+    # accepted and rejected lines lie in folders of their own.
+    parsed_path = scratch_folder(spark, "parsed-lines")
     seen = Observation("ingest_lines")
-    (
-        parsed.observe(seen, *_reason_counts())
-        .where(F.col("reason").isNotNull())
-        .select("file_path", "line_no", "reason")
-        .write.mode("errorifexists")
-        .parquet(rejects_path)
-    )
+    parsed = mask_cell_ids(parse_lines(lines, header), salt).observe(seen, *reason_counts())
+    parsed.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(parsed_path)
+    parsed = spark.read.schema(parsed.schema.add("accepted", "boolean")).parquet(parsed_path)
+    rejects = parsed.where(~F.col("accepted")).select("file_path", "line_no", "reason")
+    rejects.write.mode("errorifexists").parquet(rejects_path)
     rejected = seen.get["malformed_rows"] + seen.get["missing_key_rows"]
     if on_invalid == "fail" and rejected:
         raise ValueError(f"{rejected} invalid lines; see {rejects_path}")
     stored = Observation("ingest_clean")
-    accepted = parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
-    masked = mask_cell_ids(clean_rows(accepted), salt)
-    masked.observe(stored, F.count(F.lit(1)).alias("output_rows")).write.mode(
-        "errorifexists"
-    ).parquet(clean_path)
+    clean = clean_rows(parsed.where("accepted").select(*RECORD_COLUMNS))
+    clean.observe(stored, F.count(F.lit(1)).alias("output_rows")).write.mode("errorifexists").parquet(clean_path)
 
     lines_seen, kept = seen.get, stored.get
     preview = preview_records(spark.read.parquet(clean_path)).collect()

@@ -1,77 +1,75 @@
-"""Keyed updates of stored, date-partitioned tables.
+"""Keyed updates of stored tables: append what landed, resolve keys when reading.
 
-Stored tables are plain Parquet partitioned by UTC date.  An update rewrites only
-the dates it touches, using dynamic partition overwrite; the new contents of
-those dates are first checkpointed to the session's checkpoint folder, so the
-write never reads the files it replaces, and a failed write leaves the old
-partitions in place.
+The clean table is a table of daily batches.  Merging a batch writes that batch
+alone, however large the days it touches are.  A key that several batches hold is
+resolved on reading, in the days concerned only, by the rule of ``clean_rows``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
-from cellpulse.functions.timecols import MS_PER_DAY, utc_date
+from cellpulse.functions.timecols import MS_PER_DAY
 from cellpulse.operators.cleaning import clean_rows, deduplicate_records
 from cellpulse.operators.usage import daily_activity
-from cellpulse.schema import RECORD_COLUMNS, key_not_null
-from cellpulse.session import require_checkpoint_dir
-from cellpulse.sources.landing import path_exists
-from cellpulse.sources.parquet import read_by_date, with_date, write_by_date
+from cellpulse.schema import RECORD_COLUMNS, RECORD_SCHEMA, key_not_null
+from cellpulse.sources import daytable
+from cellpulse.sources.daytable import DAY
 
+DAILY_SCHEMA = StructType().add("cell_id", StringType()).add("activity", DoubleType())
 
-def distinct_dates(df: DataFrame) -> list[dt.date]:
-    """The distinct dates of ``df``: at most one per calendar day, a bounded list."""
-    return sorted(r["date"] for r in df.select("date").distinct().collect())
 
+def slot_day() -> Column:
+    """Number of the UTC day of ``slot_ms``, from 1970-01-01; any 64-bit slot has one."""
+    return F.expr(f"slot_ms div {MS_PER_DAY} - if(slot_ms % {MS_PER_DAY} < 0, 1, 0)")
 
-def slot_range_filter(dates: list[dt.date]):
-    """A predicate on ``slot_ms`` selecting the UTC days in ``dates``.
 
-    Written on the raw column, so Parquet min/max statistics can skip row groups.
-    """
-    cond = F.lit(False)
-    epoch = dt.date(1970, 1, 1)
-    for d in dates:
-        start = (d - epoch).days * MS_PER_DAY
-        cond = cond | ((F.col("slot_ms") >= start) & (F.col("slot_ms") < start + MS_PER_DAY))
-    return cond
+def date_of_day() -> Column:
+    return F.date_from_unix_date(F.col(DAY).try_cast("int")).alias("date")
+
 
+def with_day(derived: DataFrame) -> DataFrame:
+    """Results with a ``date`` made ready for storing by day; slots beyond the calendar have no date and go."""
+    return derived.withColumn(DAY, F.unix_date("date").cast("bigint")).drop("date").where(F.col(DAY).isNotNull())
 
-def upsert_clean(spark: SparkSession, table_path: str, batch: DataFrame) -> list[dt.date]:
+
+def upsert_clean(spark: SparkSession, table_path: str, batch: DataFrame, name: str | None = None) -> list[int]:
     """Merge a batch of raw records into a stored clean table, keyed by (cell, slot, country).
 
-    Batch rows with a null key are set aside (use ``null_key_rows`` to keep them).
-    A new key is inserted; a known key is replaced only by a greater filled
-    measure tuple, so merging the same batch twice changes nothing.  Returns the
-    dates rewritten.
+    Rows with a null key are set aside (use ``null_key_rows`` to keep them).  A new
+    key is inserted; a known key is replaced only by a greater filled measure tuple,
+    so merging the same batch twice changes nothing.  A batch with a ``name`` is
+    stored once, however often it is merged.  Returns the numbers of its days.
     """
-    require_checkpoint_dir(spark)
-    keyed = batch.select(*RECORD_COLUMNS).where(key_not_null())
-    dates = distinct_dates(keyed.select(utc_date("slot_ms").alias("date")))
-    if not dates:
-        return []
-    incoming = with_date(clean_rows(keyed))
-    if path_exists(spark, table_path):
-        stored = read_by_date(spark, table_path).where(F.col("date").isin(dates))
-        # The merged dates are checkpointed so the write never reads what it replaces.
-        merged = with_date(
-            deduplicate_records(
-                stored.select(*RECORD_COLUMNS).unionByName(incoming.select(*RECORD_COLUMNS))
-            )
-        ).checkpoint()
-        write_by_date(merged, table_path, mode="overwrite")
-    else:
-        write_by_date(incoming, table_path, mode="errorifexists")
-    return dates
-
-
-def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """A stored clean table without its partition column."""
-    return read_by_date(spark, table_path).select(*RECORD_COLUMNS)
+    incoming = clean_rows(batch.select(*RECORD_COLUMNS)).withColumn(DAY, slot_day())
+    return daytable.append(incoming, table_path, name or uuid.uuid4().hex).days
+
+
+def read_clean_table(spark: SparkSession, table_path: str, days=None) -> DataFrame:
+    """The clean records of a stored table, one row per key."""
+    return daytable.read_merged(spark, table_path, RECORD_SCHEMA, deduplicate_records, days)
+
+
+def compact_clean_table(spark: SparkSession, table_path: str) -> None:
+    """Resolve the keys of all days that several batches hold, so that reading needn't."""
+    daytable.compact(spark, table_path, RECORD_SCHEMA, deduplicate_records, slot_day)
+
+
+def store_daily_activity(daily: DataFrame, stored_path: str, name: str, replaces=()) -> None:
+    """Store daily cell totals (``cell_id, date, activity``), replacing the given days."""
+    daytable.append(with_day(daily), stored_path, name, replaces)
+
+
+def read_daily_activity(spark: SparkSession, stored_path: str, days=None) -> DataFrame:
+    """Stored daily cell totals."""
+    return daytable.read(spark, stored_path, DAILY_SCHEMA, days).select(
+        "cell_id", date_of_day(), "activity"
+    )
 
 
 def backfill_daily_activity(
@@ -81,23 +79,15 @@ def backfill_daily_activity(
 
     Touched dates are the UTC dates of keyed rows landed at or after
     ``landed_since``.  For those dates the daily totals are recomputed over all
-    records (the slot filter is pushed to the scan) and only their partitions of
-    ``stored_path`` are overwritten.  Returns the recomputed rows.
+    records (the slot filter is pushed to the scan) and replace the stored ones at
+    once.  Returns the recomputed rows.
     """
-    require_checkpoint_dir(spark)
     since = F.lit(landed_since.isoformat()).cast("timestamp")
-    late = records.where(key_not_null() & (F.col("landed_at") >= since)).select(
-        utc_date("slot_ms").alias("date")
-    )
-    dates = distinct_dates(late)
-    if not dates:
-        return spark.createDataFrame([], "cell_id string, date date, activity double")
-    affected = records.select(*RECORD_COLUMNS).where(slot_range_filter(dates))
-    recomputed = daily_activity(clean_rows(affected)).checkpoint()
-    (
-        recomputed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(stored_path)
-    )
-    return recomputed.select("cell_id", "date", "activity")
+    late = records.where(key_not_null() & (F.col("landed_at") >= since)).select(slot_day().alias(DAY))
+    days = [r[DAY] for r in late.distinct().collect()]  # at most one per calendar day
+    touched = F.lit(False)
+    for day in days:  # ranges of the raw column, so that Parquet can skip row groups
+        touched |= F.col("slot_ms").between(day * MS_PER_DAY, (day + 1) * MS_PER_DAY - 1)
+    recomputed = daily_activity(clean_rows(records.select(*RECORD_COLUMNS).where(touched)))
+    store_daily_activity(recomputed, stored_path, uuid.uuid4().hex, replaces=days)
+    return read_daily_activity(spark, stored_path, days)

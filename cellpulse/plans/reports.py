@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellpulse.operators.baselines import weekly_anomalies
 from cellpulse.operators.countries import country_categories
 from cellpulse.operators.usage import peak_of, timed
-from cellpulse.sources.landing import path_exists
+from cellpulse.sources.files import path_exists
 
 REPORTS = (
     "daily_peak_hour",

@@ -15,53 +15,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.sources.files import CHUNK_BYTES, filesystem, list_files, path_exists
 from cellpulse.sources.lines import read_line_files
 
 COPY_RESULT_SCHEMA = "file_path string, bytes long"
-CHUNK_BYTES = 8_000_000
 FILE_TASKS = 1000  # most tasks a copy is spread over
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through the cluster's Hadoop filesystem."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def list_files(spark: SparkSession, root: str) -> list[str]:
-    """Paths below ``root``, with a leading slash, of all files at any depth.
-
-    Asked from the filesystem itself: Spark's readers leave out empty files and
-    names that start with ``_`` or ``.``.
-    """
-    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = len(fs.makeQualified(top).toUri().getPath().rstrip("/"))
-    found, paths = fs.listFiles(top, True), []
-    while found.hasNext():
-        paths.append(found.next().getPath().toUri().getPath()[prefix:])
-    return paths
-
-
-def _filesystem(root: str):
-    from pyarrow import fs as pafs
-
-    if root.startswith("file:") and "://" not in root:
-        root = root[len("file:") :]
-    if "://" not in root:
-        return pafs.LocalFileSystem(), root.rstrip("/")
-    filesystem, base = pafs.FileSystem.from_uri(root)
-    return filesystem, base.rstrip("/")
-
-
 def _copier(source_root: str, target_root: str):
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import uuid
 
-        source, source_base = _filesystem(source_root)
-        target, target_base = _filesystem(target_root)
+        source, source_base = filesystem(source_root)
+        target, target_base = filesystem(target_root)
         for pdf in batches:
             sizes = []
             for rel in pdf["file_path"]:
@@ -96,10 +62,8 @@ def land_directory(spark: SparkSession, source_root: str, target_root: str) -> d
     """
     if path_exists(spark, target_root):
         raise FileExistsError(f"landing target already exists: {target_root}")
-    paths = list_files(spark, source_root)
-    files = spark.createDataFrame([(p,) for p in paths], "file_path string").repartition(
-        max(1, min(len(paths), FILE_TASKS))
-    )
+    listed = list_files(spark, source_root).select("file_path")
+    files = listed.repartition(max(1, min(listed.count(), FILE_TASKS)))
     copied = files.mapInPandas(_copier(source_root, target_root), COPY_RESULT_SCHEMA)
     row = copied.agg(
         F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")

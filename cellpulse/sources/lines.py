@@ -1,9 +1,10 @@
 """Raw tab-separated activity files: the line table, parsing and reject reasons.
 
-Files are read whole (``wholetext``), one row per file, and split on ``\\n`` with
-``posexplode`` so every line keeps its exact text (carriage returns, byte-order
-marks and tabs included) and its 1-based line number.  A file is the unit of
-work; feed files hold about a day of one feed each, so a file fits one task.
+Files are listed by the file system itself, so every name counts, and large ones are
+cut into splits that different tasks read.  A line belongs to the split in which it
+starts.  Its number follows from the lines that start in the splits before, which are
+counted first for files of more than one split.  Every line keeps its exact text
+(carriage returns, byte-order marks and tabs included).
 
 Parsing rules:
 
@@ -22,11 +23,15 @@ All of it is built-in column expressions: no Python runs per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cellpulse.schema import KEY, RECORD_COLUMNS, RECORD_TYPES
+from cellpulse.sources.files import CHUNK_BYTES, filesystem, list_files
 
 FIELD_COUNT = len(RECORD_COLUMNS)
 MALFORMED = "malformed"
@@ -46,7 +51,10 @@ LINE_PATTERN = (
 )
 
 
-def _relative_path(uri: Column, root: str) -> Column:
+SPLIT_BYTES = 128_000_000  # of a file read by one task
+
+
+def relative_path(uri: Column, root: str) -> Column:
     """Path of a file below ``root``, with a leading slash, from the reader's file URI."""
     root_path = root.rstrip("/")
     if "://" in root_path:
@@ -60,7 +68,7 @@ def _relative_path(uri: Column, root: str) -> Column:
     return F.substring(decoded, start, F.length(decoded))
 
 
-def read_line_files(spark: SparkSession, root: str) -> DataFrame:
+def read_line_files(spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every file found at any depth under ``root`` as ``(file_path, line_no, line, landed_at)``.
 
     ``file_path`` is the file's path relative to ``root`` (with a leading slash)
@@ -68,30 +76,118 @@ def read_line_files(spark: SparkSession, root: str) -> DataFrame:
     Header and empty lines are included; nothing is trimmed or parsed.  A file's
     final newline ends its last line and does not start a new one.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(root, wholetext=True)
-        .select(
-            _relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            "value",
-        )
-    )
-    return split_lines(files)
+    return read_lines(list_files(spark, root), root, split_bytes)
 
 
-def split_lines(files: DataFrame, text: str = "value") -> DataFrame:
-    """Split whole-file texts ``(file_path, [landed_at,] value)`` into numbered lines."""
-    parts = F.split(F.col(text), "\n", -1)
-    body = (
-        F.when(F.col(text) == "", F.array().cast("array<string>"))
-        .when(F.col(text).endswith("\n"), F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
+def read_lines(files: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The lines of listed files (``file_path, size, landed_at``) under ``root``."""
+    every = files.where("size > 0").select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))).alias("start")
     )
-    extra = [c for c in files.columns if c not in ("file_path", text)]
-    return files.select("file_path", *extra, F.posexplode(body).alias("_pos", "line")).select(
-        "file_path", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", *extra
+    splits = every.withColumn("stop", F.least("size", F.col("start") + split_bytes))
+    several = F.col("size") > split_bytes
+    before = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    counted = _spread(splits.where(several)).mapInArrow(_line_counter(root), _SPLIT + ", lines bigint")
+    first = F.lit(1) + F.coalesce(F.sum("lines").over(before), F.lit(0))
+    columns = ["file_path", "landed_at", "start", "stop"]
+    numbered = splits.where(~several).select(*columns, F.lit(1).cast("bigint").alias("first")).union(
+        counted.select(*columns, first.alias("first"))
     )
+    return _spread(numbered).mapInArrow(
+        _line_reader(root), "file_path string, line_no bigint, line string, landed_at timestamp"
+    )
+
+
+_SPLIT = "file_path string, landed_at timestamp, start bigint, stop bigint"
+
+
+def _spread(splits: DataFrame) -> DataFrame:
+    """Deal splits over the session's shuffle partitions: they hold names, not data."""
+    return splits.repartition(int(splits.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_path", "start")
+
+
+def _line_counter(root: str):
+    """Counts the lines that start in each split."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = filesystem(root)
+        for batch in batches:
+            counts = []
+            for path, start, stop in zip(*(batch[c].to_pylist() for c in ("file_path", "start", "stop"))):
+                with files.open_input_file(base + path) as file:
+                    # A line starts after each newline, and at the start of the file.
+                    file.seek(max(start - 1, 0))
+                    left, lines = stop - 1 - max(start - 1, 0), int(start == 0)
+                    while left > 0 and (chunk := file.read(min(left, CHUNK_BYTES))):
+                        lines += chunk.count(b"\n")
+                        left -= len(chunk)
+                counts.append(lines)
+            columns = [batch[c] for c in ("file_path", "landed_at", "start", "stop")]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(counts, pa.int64())], names=["file_path", "landed_at", "start", "stop", "lines"]
+            )
+
+    return run
+
+
+def _lines_of(file, start: int, stop: int) -> Iterator[list[bytes]]:
+    """The lines that start in a split, some megabytes at a time."""
+    at = max(start - 1, 0)
+    file.seek(at)
+    rest = [b""]  # of the line that the chunk before left open
+    skip = start > 0  # up to the first line that starts here
+    while chunk := file.read(CHUNK_BYTES):
+        if skip:
+            cut = chunk.find(b"\n") + 1
+            if not cut:
+                at += len(chunk)
+                continue
+            at, chunk, skip = at + cut, chunk[cut:], False
+            if at >= stop:
+                return
+        *lines, last = chunk.split(b"\n")
+        if lines:
+            lines[0] = b"".join([*rest, lines[0]])
+            begin = at - sum(map(len, rest))
+            if begin + sum(map(len, lines)) + len(lines) >= stop:  # some lines start after the split
+                kept = 0
+                while kept < len(lines) and begin < stop:
+                    begin += len(lines[kept]) + 1
+                    kept += 1
+                yield lines[:kept]
+                if begin >= stop:
+                    return
+            else:
+                yield lines
+            rest = []
+        rest.append(last)
+        at += len(chunk)
+    if not skip and any(rest):
+        yield [b"".join(rest)]
+
+
+def _line_reader(root: str):
+    """Reads the numbered lines of each split."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = filesystem(root)
+        for batch in batches:
+            for k in range(batch.num_rows):
+                path, start, stop, number = (batch[c][k].as_py() for c in ("file_path", "start", "stop", "first"))
+                with files.open_input_file(base + path) as file:
+                    for lines in _lines_of(file, start, stop):
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array([path]).take(pa.array([0] * len(lines))),
+                                pa.array(range(number, number + len(lines)), pa.int64()),
+                                pa.array(lines, pa.binary()).view(pa.string()),  # the bytes as they are
+                                batch["landed_at"].take(pa.array([k] * len(lines))),
+                            ],
+                            names=["file_path", "line_no", "line", "landed_at"],
+                        )
+                        number += len(lines)
+
+    return run
 
 
 def is_data_line() -> Column:
@@ -123,7 +219,7 @@ def bind_renamed_records(feed: DataFrame, names: dict[str, str]) -> DataFrame:
     return feed.select(*bound)
 
 
-def parse_lines(lines: DataFrame, header: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, header: bool = True, only_data: bool = True) -> DataFrame:
     """Classify and type the data lines of a line table.
 
     Input: ``file_path``, ``line_no``, ``line`` (other columns pass through).
@@ -137,14 +233,13 @@ def parse_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     every field; ``try_cast`` then types the fields, and an integer that does not
     fit its type (a country code beyond 32 bits) also makes the line malformed.
     With ``header=False`` line 1 is data too (for feeds written without headers).
+    With ``only_data=False`` all lines stay, and ``is_data`` tells them apart.
     """
-    keep = [c for c in lines.columns if c != "line"]
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    data = (
-        (lines.where(F.col("line_no") != 1) if header else lines)
-        .select(*keep, text.alias("_text"))
-        .where(F.col("_text") != "")
-    )
+    data = lines.select(*[c for c in lines.columns if c != "line"], text.alias("_text"))
+    is_data = (F.col("_text") != "") & ((F.col("line_no") != 1) if header else F.lit(True))
+    data = data.where(is_data) if only_data else data.withColumn("is_data", is_data)
+    keep = [c for c in data.columns if c != "_text"]
     parts = F.split(F.col("_text"), r"\t", -1)
     fields = data.select(
         *keep,

@@ -1,43 +1,50 @@
 """Incremental cleaning and analyses over records that land as files.
 
 Each job is a Structured Streaming query over a file source.  Its micro-batches
-go to ``foreachBatch``, which updates stored, date-partitioned Parquet tables
-by key:
+go to ``foreachBatch``, which updates stored tables of daily batches:
 
-* the clean table is upserted (a key keeps its greatest measure tuple), and
-* each derived result is recomputed for the dates the batch touched only, from
-  the stored clean rows of those dates, then written with dynamic partition
-  overwrite.
+* the clean rows of the batch are appended (a key keeps its greatest measure tuple), and
+* each derived result is recomputed for the days the batch touched only, from
+  the stored clean rows of those days, and replaces them at once.
 
-Recomputing touched dates (instead of adding deltas to running sums) keeps
+Recomputing touched days (instead of adding deltas to running sums) keeps
 results exact when a correction replaces a row and when NaN is involved.  Every
-step is idempotent for a given batch id, so the at-least-once replay of the last
-batch after a restart neither loses nor double-counts rows; the stream's
-checkpoint records which files were consumed, so each file is read once.
+table knows the micro-batches it holds, so the replay of the last one after a
+restart neither loses nor double-counts rows; the stream's checkpoint records which
+files were consumed, so each file is read once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
-from cellpulse.functions.timecols import SLOT_MS, utc_date
+from cellpulse.functions.timecols import SLOT_MS
 from cellpulse.operators.baselines import trailing_week_anomalies
 from cellpulse.operators.cleaning import null_key_rows
 from cellpulse.operators.countries import country_categories
 from cellpulse.operators.records import mask_cell_ids
 from cellpulse.operators.usage import daily_activity, hourly_usage
-from cellpulse.plans.ingest import ingest_audit
-from cellpulse.plans.merge import upsert_clean
+from cellpulse.plans.ingest import REASON_COUNTS, audit_row, reason_counts
+from cellpulse.plans.merge import (
+    date_of_day,
+    read_clean_table,
+    read_daily_activity,
+    slot_day,
+    store_daily_activity,
+    upsert_clean,
+    with_day,
+)
 from cellpulse.schema import KEY, RECORD_COLUMNS, STORED_RECORD_SCHEMA, key_not_null
-from cellpulse.session import require_checkpoint_dir
-from cellpulse.sources.landing import path_exists
-from cellpulse.sources.lines import parse_lines, split_lines
-from cellpulse.sources.parquet import read_by_date, write_by_date
+from cellpulse.session import scratch_folder
+from cellpulse.sources import daytable
+from cellpulse.sources.daytable import DAY
+from cellpulse.sources.files import path_exists
+from cellpulse.sources.lines import parse_lines, read_lines, relative_path
 
 # Late-data horizon of the late-dropping stream: two days behind the newest slot.
 LATE_HORIZON_MS = 2 * 86_400_000
@@ -60,13 +67,15 @@ def record_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 2
 
 
 def line_file_stream(spark: SparkSession, root: str, files_per_batch: int = 20) -> DataFrame:
-    """Raw line files arriving under ``root``, each read whole as ``(file_path, value)``."""
+    """Raw line files arriving under ``root``: their URI, size and landing time, not their content."""
     return (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", NEVER)
         .option("recursiveFileLookup", True)
-        .text(root, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_path"), "value")
+        .load(root)
+        .select("path", F.col("length").alias("size"), F.col("modificationTime").alias("landed_at"))
     )
 
 
@@ -103,17 +112,15 @@ def run_to_completion(
     return query
 
 
-def _dates_of(spark: SparkSession, path: str, dates: list[dt.date]) -> DataFrame:
-    return read_by_date(spark, path).where(F.col("date").isin(dates))
-
+def _replace_days(derived: DataFrame, path: str, batch_id: int, days: list[int]) -> None:
+    """Store results with a ``date`` in place of what ``path`` held for ``days``."""
+    daytable.append(with_day(derived), path, f"batch-{batch_id}", replaces=days)
 
-def _rewrite(df: DataFrame, path: str) -> None:
-    """Replace the date partitions present in ``df``; create the table on first use.
 
-    ``df`` must not read ``path`` itself (checkpoint it first if it does).
-    """
-    spark = df.sparkSession
-    write_by_date(df, path, mode="overwrite" if path_exists(spark, path) else "errorifexists")
+def _stored_days(spark: SparkSession, path: str, columns: str, days: list[int] | None = None) -> DataFrame:
+    """Stored results with the given typed ``columns`` and their ``date``."""
+    schema = StructType.fromDDL(columns)
+    return daytable.read(spark, path, schema, days).select(*schema.names, date_of_day())
 
 
 def _write_batch_rows(df: DataFrame, path: str, batch_id: int) -> None:
@@ -135,16 +142,16 @@ def clean_stream_handler(state_root: str, salt: str) -> Callable[[DataFrame, int
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        require_checkpoint_dir(spark)
         records = batch.select(*RECORD_COLUMNS, "source_file", "landed_at")
         _write_batch_rows(mask_cell_ids(null_key_rows(records), salt), f"{root}/null_keys", batch_id)
-        upsert_clean(spark, f"{root}/clean", mask_cell_ids(records.where(key_not_null()), salt))
+        keyed = mask_cell_ids(records.where(key_not_null()), salt)
+        upsert_clean(spark, f"{root}/clean", keyed, f"batch-{batch_id}")
 
     return handle
 
 
 def clean_result(spark: SparkSession, state_root: str) -> DataFrame:
-    return read_by_date(spark, f"{state_root.rstrip('/')}/clean").select(*RECORD_COLUMNS)
+    return read_clean_table(spark, f"{state_root.rstrip('/')}/clean")
 
 
 # --- derived results recomputed for touched dates ----------------------------
@@ -154,11 +161,10 @@ def _derived_handler(state_root: str, derive: Callable[[DataFrame], DataFrame],
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        require_checkpoint_dir(spark)
-        dates = upsert_clean(spark, f"{root}/clean", batch.select(*RECORD_COLUMNS))
-        if dates:
-            clean = _dates_of(spark, f"{root}/clean", dates).select(*RECORD_COLUMNS)
-            _rewrite(derive(clean), f"{root}/{result}")
+        days = upsert_clean(spark, f"{root}/clean", batch, f"batch-{batch_id}")
+        if days:
+            clean = read_clean_table(spark, f"{root}/clean", days)
+            _replace_days(derive(clean), f"{root}/{result}", batch_id, days)
 
     return handle
 
@@ -171,8 +177,8 @@ def hourly_usage_handler(state_root: str):
 
 
 def hourly_result(spark: SparkSession, state_root: str) -> DataFrame:
-    return read_by_date(
-        spark, f"{state_root.rstrip('/')}/hourly", columns=("cell_id", "hour", "activity")
+    return _stored_days(
+        spark, f"{state_root.rstrip('/')}/hourly", "cell_id string, hour int, activity double"
     ).select("cell_id", "date", "hour", "activity")
 
 
@@ -182,59 +188,57 @@ def country_categories_handler(state_root: str):
 
 
 def country_categories_result(spark: SparkSession, state_root: str) -> DataFrame:
-    return read_by_date(
+    return _stored_days(
         spark,
         f"{state_root.rstrip('/')}/country_categories",
-        columns=("country_code", "hour", "activity", "category"),
+        "country_code int, hour int, activity double, category string",
     ).select("country_code", "date", "hour", "activity", "category")
 
 
+FLAG_COLUMNS = "cell_id string, activity double, trailing_mean double, anomalous int"
+
+
 def anomaly_alerts_handler(state_root: str, days: int = TRAILING_DAYS):
     """Keep daily totals and trailing-week flags current; alerts are the flagged rows.
 
-    A change on date d can change the flags of d .. d + days - 1, and those flags
+    A change on day d can change the flags of d .. d + days - 1, and those flags
     read totals back to d - days + 1, so the flags of that range are recomputed
-    from the stored daily totals and rewritten, withdrawing alerts that no
-    longer hold.
+    from the stored daily totals and replaced, withdrawing alerts that no
+    longer hold.  ``alert_log`` tells which alerts each batch raised or withdrew.
     """
     root = state_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        require_checkpoint_dir(spark)
-        dates = upsert_clean(spark, f"{root}/clean", batch.select(*RECORD_COLUMNS))
-        if not dates:
+        touched = upsert_clean(spark, f"{root}/clean", batch, f"batch-{batch_id}")
+        if not touched:
             return
-        clean = _dates_of(spark, f"{root}/clean", dates).select(*RECORD_COLUMNS)
-        _rewrite(daily_activity(clean), f"{root}/daily")
-        affected = sorted({d + dt.timedelta(days=k) for d in dates for k in range(days)})
-        window = sorted(
-            {d - dt.timedelta(days=k) for d in affected for k in range(days)} | set(affected)
-        )
-        daily = read_by_date(
-            spark, f"{root}/daily", columns=("cell_id", "activity")
-        ).where(F.col("date").isin(window))
-        flags = trailing_week_anomalies(daily.select("cell_id", "date", "activity"), days)
-        recomputed = flags.where(F.col("date").isin(affected)).checkpoint()
-        _rewrite(recomputed, f"{root}/trailing")
-        # The alerts this batch raised or confirmed, kept per batch for consumers.
-        _write_batch_rows(
-            recomputed.where(F.col("anomalous") == 1).select(
-                "cell_id", "date", "activity", "trailing_mean"
-            ),
-            f"{root}/alert_log",
-            batch_id,
-        )
+        clean = read_clean_table(spark, f"{root}/clean", touched)
+        store_daily_activity(daily_activity(clean), f"{root}/daily", f"batch-{batch_id}", touched)
+        affected = sorted({d + k for d in touched for k in range(days)})
+        window = {d - k for d in affected for k in range(days)}
+        flags = trailing_week_anomalies(read_daily_activity(spark, f"{root}/daily", window), days)
+        recomputed = scratch_folder(spark, "trailing")
+        flags.where(F.unix_date("date").isin(affected)).write.parquet(recomputed)
+        flags = spark.read.parquet(recomputed)
+        _write_batch_rows(_changed_alerts(spark, root, flags, affected), f"{root}/alert_log", batch_id)
+        _replace_days(flags, f"{root}/trailing", batch_id, affected)
 
     return handle
 
 
+def _changed_alerts(spark: SparkSession, root: str, flags: DataFrame, days: list[int]) -> DataFrame:
+    """Alerts that the new flags of ``days`` raise or withdraw, with ``change`` saying which."""
+    columns = ["cell_id", "date", "activity", "trailing_mean"]
+    old = _stored_days(spark, f"{root}/trailing", FLAG_COLUMNS, days).where("anomalous = 1").select(*columns)
+    new = flags.where("anomalous = 1").select(*columns)
+    raised = new.join(old, ["cell_id", "date"], "left_anti").withColumn("change", F.lit("raised"))
+    withdrawn = old.join(new, ["cell_id", "date"], "left_anti").withColumn("change", F.lit("withdrawn"))
+    return raised.unionByName(withdrawn)
+
+
 def anomaly_alerts_result(spark: SparkSession, state_root: str) -> DataFrame:
-    flags = read_by_date(
-        spark,
-        f"{state_root.rstrip('/')}/trailing",
-        columns=("cell_id", "activity", "trailing_mean", "anomalous"),
-    )
+    flags = _stored_days(spark, f"{state_root.rstrip('/')}/trailing", FLAG_COLUMNS)
     return flags.where(F.col("anomalous") == 1).select(
         "cell_id", "date", "activity", "trailing_mean"
     )
@@ -246,54 +250,34 @@ def late_drop_handler(state_root: str, horizon_ms: int = LATE_HORIZON_MS):
     """Hourly usage that drops rows more than ``horizon_ms`` behind the newest slot seen.
 
     The watermark at an arrival (one ``landed_at``) is the greatest slot among
-    keyed rows of strictly earlier arrivals, minus the horizon.  Earlier batches
-    contribute their stored maxima (``<state_root>/batches``); arrivals within the
-    batch contribute a running maximum over the batch's few arrival times.  A row
-    is dropped when its slot's end is at or below the watermark; dropped counts
-    are stored per batch.
+    keyed rows of strictly earlier arrivals, minus the horizon.  Each arrival's
+    greatest slot is stored per batch (``<state_root>/batches``), so the files of one
+    arrival may fall into several batches.  A row is dropped when its slot's end is
+    at or below the watermark; dropped counts are stored as well.
     """
     root = state_root.rstrip("/")
+    newest = F.max(F.when(key_not_null(), F.col("slot_ms"))).alias("max_slot_ms")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        require_checkpoint_dir(spark)
         stats_path = f"{root}/batches"
-        prior = None
+        arrivals = batch.groupBy("landed_at").agg(newest)
         if path_exists(spark, stats_path):
-            prior = (
-                spark.read.parquet(stats_path)
-                .where(F.col("batch_id") < batch_id)
-                .agg(F.max("max_slot_ms"))
-                .collect()[0][0]
-            )
-        # One row per arrival of this micro-batch (bounded by the files per
-        # trigger); the newest keyed slot seen before each arrival is a running
-        # maximum over the earlier arrivals, seeded with the earlier batches'.
-        arrivals = batch.groupBy("landed_at").agg(
-            F.max(F.when(key_not_null(), F.col("slot_ms"))).alias("_arrival_max")
-        )
-        earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-        marks = arrivals.select(
-            "landed_at",
-            F.greatest(F.max("_arrival_max").over(earlier), F.lit(prior).cast("long")).alias(
-                "_seen_before"
-            ),
-        )
-        with_mark = batch.join(F.broadcast(marks), "landed_at", "left")
-        dropped = (F.col("_seen_before").isNotNull()) & (
-            F.col("slot_ms") + F.lit(SLOT_MS) <= F.col("_seen_before") - F.lit(horizon_ms)
-        )
-        tagged = with_mark.withColumn("_dropped", F.coalesce(dropped, F.lit(False)))
-        stats = tagged.agg(
-            F.max(F.when(key_not_null(), F.col("slot_ms"))).alias("max_slot_ms"),
-            F.count(F.when(F.col("_dropped"), 1)).alias("dropped_rows"),
-        )
+            # Stored arrivals before this batch's first one count as one row, without a time.
+            first = arrivals.agg(F.min("landed_at")).scalar()
+            stored = spark.read.parquet(stats_path).where(F.col("batch_id") < batch_id)
+            stored = stored.select(F.when(F.col("landed_at") >= first, F.col("landed_at")).alias("landed_at"), "max_slot_ms")
+            arrivals = stored.union(arrivals).groupBy("landed_at").agg(F.max("max_slot_ms").alias("max_slot_ms"))
+        earlier = Window.orderBy(F.col("landed_at").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+        marks = arrivals.select("landed_at", F.max("max_slot_ms").over(earlier).alias("_seen_before"))
+        dropped = F.col("slot_ms") + F.lit(SLOT_MS) <= F.col("_seen_before") - F.lit(horizon_ms)
+        tagged = batch.join(F.broadcast(marks), "landed_at", "left").withColumn("_dropped", F.coalesce(dropped, F.lit(False)))
+        stats = tagged.groupBy("landed_at").agg(newest, F.count(F.when(F.col("_dropped"), 1)).alias("dropped_rows"))
         _write_batch_rows(stats, stats_path, batch_id)
-        kept = tagged.where(~F.col("_dropped")).select(*RECORD_COLUMNS)
-        dates = upsert_clean(spark, f"{root}/clean", kept)
-        if dates:
-            clean = _dates_of(spark, f"{root}/clean", dates).select(*RECORD_COLUMNS)
-            _rewrite(hourly_usage(clean, ordered=False), f"{root}/hourly")
+        days = upsert_clean(spark, f"{root}/clean", tagged.where(~F.col("_dropped")), f"batch-{batch_id}")
+        if days:
+            clean = read_clean_table(spark, f"{root}/clean", days)
+            _replace_days(hourly_usage(clean, ordered=False), f"{root}/hourly", batch_id, days)
 
     return handle
 
@@ -306,61 +290,36 @@ def dropped_rows(spark: SparkSession, state_root: str) -> int:
 # --- ingest audit of landing files ------------------------------------------------
 
 def ingest_audit_handler(state_root: str, source_root: str):
-    """Running audit of landed line files: per-batch counts plus the set of accepted keys.
+    """Running audit of landed line files: counts per batch, and the accepted keys seen so far.
 
-    Per-batch counts are stored under their batch id; accepted keys are merged
-    into a key table partitioned by slot date, so ``output_rows`` (distinct keys
-    over all files so far) is the size of that table.
+    A batch adds the keys that its days didn't hold yet, as pairs of hashes, and never
+    rewrites earlier ones.  Both kinds of counts are kept in the key table's log.
     """
-    from cellpulse.sources.lines import _relative_path
-
     root = state_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        require_checkpoint_dir(spark)
-        files = batch.select(_relative_path(F.col("file_path"), source_root).alias("file_path"), "value")
-        lines = split_lines(files)
-        parsed = parse_lines(lines)
-        counts = ingest_audit(lines).select(
-            "input_rows", "malformed_rows", "missing_key_rows",
-            (F.col("input_rows") - F.col("malformed_rows") - F.col("missing_key_rows")).alias(
-                "accepted_rows"
-            ),
-        )
-        _write_batch_rows(counts, f"{root}/batches", batch_id)
-        keys = (
-            parsed.where(F.col("reason").isNull())
-            .select(*KEY)
-            .distinct()
-            .withColumn("date", utc_date("slot_ms"))
-        )
-        dates = sorted(r["date"] for r in keys.select("date").distinct().collect())
-        if not dates:
-            return
-        keys_path = f"{root}/keys"
-        if path_exists(spark, keys_path):
-            stored = read_by_date(spark, keys_path, columns=KEY).where(F.col("date").isin(dates))
-            keys = stored.unionByName(keys).distinct().checkpoint()
-        _rewrite(keys, keys_path)
+        files = batch.select(relative_path(F.col("path"), source_root).alias("file_path"), "size", "landed_at")
+        parsed = scratch_folder(spark, "audited-lines")
+        hashes = F.xxhash64(*KEY).alias("k1"), F.xxhash64(F.lit(1), *KEY).alias("k2")
+        parse_lines(read_lines(files, source_root)).select("reason", slot_day().alias(DAY), *hashes).write.parquet(parsed)
+        lines = spark.read.parquet(parsed)
+        counts = lines.agg(*reason_counts()).first().asDict()
+        keys = lines.where(F.col("reason").isNull()).select(DAY, "k1", "k2").distinct()
+        days = [r[DAY] for r in keys.select(DAY).distinct().collect()]  # at most one per calendar day
+        known = daytable.read(spark, f"{root}/keys", KEY_HASHES, days).select("k1", "k2")
+        seen = Observation()
+        new = keys.join(known, ["k1", "k2"], "left_anti").observe(seen, F.count("*").alias("output_rows"))
+        daytable.append(new, f"{root}/keys", f"batch-{batch_id}", facts=lambda: counts | seen.get)
 
     return handle
 
 
+KEY_HASHES = StructType().add("k1", LongType()).add("k2", LongType())
+
+
 def ingest_audit_result(spark: SparkSession, state_root: str) -> DataFrame:
-    root = state_root.rstrip("/")
-    totals = spark.read.parquet(f"{root}/batches").agg(
-        F.sum("input_rows").alias("input_rows"),
-        F.sum("malformed_rows").alias("malformed_rows"),
-        F.sum("missing_key_rows").alias("missing_key_rows"),
-        F.sum("accepted_rows").alias("accepted_rows"),
-    )
-    keys = spark.read.parquet(f"{root}/keys").agg(F.count(F.lit(1))).scalar()
-    return totals.select(
-        F.col("input_rows").cast("long").alias("input_rows"),
-        keys.cast("long").alias("output_rows"),
-        (F.col("accepted_rows") - keys).cast("long").alias("duplicate_rows"),
-        F.col("malformed_rows").cast("long").alias("malformed_rows"),
-        F.col("missing_key_rows").cast("long").alias("missing_key_rows"),
-        (F.col("input_rows") != keys).alias("rows_differ"),
-    )
+    """The audit of all files so far, summed from the log."""
+    counts = [b.facts for b in daytable.batches(spark, f"{state_root.rstrip('/')}/keys")]
+    total = {name: sum(c[name] for c in counts) for name in (*REASON_COUNTS, "output_rows")}
+    return audit_row(spark.createDataFrame([total], ", ".join(f"{name} bigint" for name in total)))

@@ -12,8 +12,8 @@ from cellpulse.operators import countries, usage
 from cellpulse.operators.baselines import trailing_week_anomalies
 from cellpulse.operators.cleaning import clean_rows
 from cellpulse.plans import merge, tables
-from cellpulse.schema import RECORD_COLUMNS
-from cellpulse.sources import parquet as pqio
+from cellpulse.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from cellpulse.sources import daytable, parquet as pqio
 from cellpulse.streaming import incremental
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_root
@@ -63,17 +63,60 @@ def test_merge_equals_whole_clean_and_is_idempotent(spark, odd_dir, scratch_dir)
     assert_same_rows(twice.columns, rows_of(twice), whole.columns, rows_of(whole))
 
 
+def test_slots_of_any_size_are_kept(spark, scratch_dir):
+    slots = [1_761_000_000_000_000, -1, 0, 2**63 - 1, -(2**63), None]
+    batch = spark.createDataFrame([("1", s, 39, 1.0, None, None, None, None) for s in slots], RECORD_SCHEMA)
+    table = os.path.join(scratch_dir, "clean")
+    merge.upsert_clean(spark, table, batch)
+    merge.upsert_clean(spark, table, batch)
+    assert sorted(r.slot_ms for r in merge.read_clean_table(spark, table).collect()) == sorted(slots[:-1])
+
+
+def test_a_batch_adds_only_its_own_rows(spark, odd_dir, scratch_dir):
+    table = os.path.join(scratch_dir, "clean")
+    records = tables.records(spark, odd_dir)
+    merge.upsert_clean(spark, table, records, "first")
+    before = {os.path.join(d, f) for d, _, names in os.walk(table) for f in names}
+    one = records.where("cell_id is not null and slot_ms is not null and country_code is not null").limit(1)
+    merge.upsert_clean(spark, table, one, "second")
+    merge.upsert_clean(spark, table, one, "second")  # the same name is stored once
+    first, second = daytable.batches(spark, table)
+    added = {os.path.join(d, f) for d, _, names in os.walk(table) for f in names} - before
+    assert len(second.days) == 1 and not [f for f in added if first.folder in f]
+    assert len([f for f in added if f.endswith(".parquet")]) == 1
+    merge.compact_clean_table(spark, table)
+    assert [len(b.days) for b in daytable.batches(spark, table)] == [len(first.days) - 1, 0, 1]
+    stored, whole = merge.read_clean_table(spark, table), tables.clean(spark, odd_dir)
+    assert_same_rows(stored.columns, rows_of(stored), whole.columns, rows_of(whole))
+
+
+def test_a_stop_before_the_log_loses_nothing(spark, odd_dir, scratch_dir, monkeypatch):
+    table = os.path.join(scratch_dir, "clean")
+    records = tables.records(spark, odd_dir)
+    merge.upsert_clean(spark, table, records.limit(100), "first")
+    held = merge.read_clean_table(spark, table).count()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(daytable.json, "dumps", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge.upsert_clean(spark, table, records, "second")
+    assert merge.read_clean_table(spark, table).count() == held
+    merge.upsert_clean(spark, table, records, "second")
+    assert merge.read_clean_table(spark, table).count() == tables.clean(spark, odd_dir).count()
+
+
 def test_backfill_law(spark, odd_dir, scratch_dir):
     records = tables.records(spark, odd_dir)
     since = dt.datetime(2025, 11, 10, tzinfo=UTC)
     stored = os.path.join(scratch_dir, "daily")
     early = records.where(F.col("landed_at") < F.lit(since.isoformat()).cast("timestamp"))
-    usage.daily_activity(clean_rows(early.select(*RECORD_COLUMNS))).write.partitionBy(
-        "date"
-    ).parquet(stored)
+    merge.store_daily_activity(usage.daily_activity(clean_rows(early.select(*RECORD_COLUMNS))), stored, "early")
     recomputed = merge.backfill_daily_activity(spark, records, stored, since)
     assert recomputed.count() > 0
-    after = spark.read.parquet(stored).select("cell_id", F.col("date").cast("date"), "activity")
+    after = merge.read_daily_activity(spark, stored)
     whole = usage.daily_activity(tables.clean(spark, odd_dir))
     assert_same_rows(after.columns, rows_of(after), whole.columns, rows_of(whole))
 
@@ -196,3 +239,7 @@ def test_stream_resumes_after_stop_with_new_files(spark, odd_dir, scratch_dir):
     assert_same_rows(got.columns, rows_of(got), want.columns, rows_of(want))
     log = spark.read.parquet(os.path.join(state, "alert_log"))
     assert log.select("batch_id").distinct().count() >= 2
+    # Raised once and not withdrawn since: the alerts that stand.
+    standing = log.groupBy("cell_id", "date").agg(F.sum(F.when(F.col("change") == "raised", 1).otherwise(-1)).alias("n"))
+    assert {r.n for r in standing.collect()} <= {0, 1}
+    assert standing.where("n = 1").count() == got.count()

@@ -35,10 +35,25 @@ def test_landing_keeps_every_file_and_name(spark, scratch_dir):
         with open(os.path.join(source, name), "rb") as a, open(os.path.join(target, name), "rb") as b:
             assert a.read() == b.read()
     read = {r.file_path: r.line for r in read_line_files(spark, target).collect()}
-    seen = [n for n in names if n[0] not in "_." and n != "empty.tsv"]
+    seen = [n for n in names if n != "empty.tsv"]
     assert read == {f"/{n}": f"line {names.index(n)}" for n in seen}
 
 
+@pytest.mark.parametrize("split_bytes", [1, 2, 7, 64, 1000])
+def test_line_numbers_across_splits(spark, scratch_dir, split_bytes):
+    # Made-up lines, some longer than a split, some empty, with and without a last newline.
+    texts = ["a\nbb\n\n\nccc", "x" * 50 + "\n" + "y\n" * 9, "\n", "\n\n", "one", "é\r\nü\n", "q\n" * 40 + "end"]
+    for i, text in enumerate(texts):
+        with open(os.path.join(scratch_dir, f"{i}.tsv"), "wb") as out:
+            out.write(text.encode())
+    lines = read_line_files(spark, scratch_dir, split_bytes)
+    expected = []
+    for i, text in enumerate(texts):
+        own = text.split("\n")
+        expected += [(f"/{i}.tsv", n, line) for n, line in enumerate(own[:-1] if own[-1] == "" else own, start=1)]
+    assert sorted(lines.select("file_path", "line_no", "line").collect()) == sorted(expected)
+
+
 def test_area_names_lose_all_outer_and_double_spaces(spark):
     rows = spark.createDataFrame([("\t Porta  Nuova  ",), (None,)], "area_name string")
     assert [r.a for r in rows.select(normalised_area().alias("a")).collect()] == ["porta nuova", None]
