@@ -41,7 +41,8 @@ def _daily(hourly: DataFrame) -> DataFrame:
     )
 
 
-def _report(name: str, hourly: DataFrame, clean: DataFrame) -> DataFrame:
+def report_rows(name: str, hourly: DataFrame, clean: DataFrame) -> DataFrame:
+    """One report, from the hourly totals or, for the country bands, the clean rows."""
     if name == "daily_peak_hour":
         return (
             hourly.groupBy("cell_id", "date")
@@ -96,6 +97,6 @@ def run_reports(
     manifest = []
     for n in names:
         path = f"{root}/{n}"
-        _report(n, hourly, clean).write.mode("errorifexists").parquet(path)
+        report_rows(n, hourly, clean).write.mode("errorifexists").parquet(path)
         manifest.append((n, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(manifest, "report string, path string, rows long")

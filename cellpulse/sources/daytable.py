@@ -71,12 +71,12 @@ def append(
     table: str,
     name: str,
     replaces: Iterable[int] = (),
-    facts: Callable[[], dict] | None = None,
+    facts: Callable[[DataFrame], dict] | None = None,
 ) -> Batch:
     """Add rows with a ``day`` column as the batch ``name``, unless the table has it already.
 
-    The days in ``replaces`` no longer count in earlier batches.  ``facts`` is called
-    once the rows are written, for numbers observed on the way.
+    The days in ``replaces`` no longer count in earlier batches.  ``facts`` derives
+    numbers to keep with the batch from its written rows.
     """
     spark, table = rows.sparkSession, table.rstrip("/")
     version, held = _latest(spark, table)
@@ -85,11 +85,11 @@ def append(
             return batch
     folder = f"b{uuid.uuid4().hex}"
     path = f"{table}/data/{BATCH}={folder}"
-    # A task writes a few whole days, or a part of one, in order.
+    # Adaptive execution joins small days and splits large ones; rows lie in order.
     order = [c for c in ("cell_id", "slot_ms") if c in rows.columns]
-    rows.repartitionByRange(DAY, *order).sortWithinPartitions(DAY, *order).write.partitionBy(DAY).parquet(path)
+    rows.hint("rebalance", DAY).sortWithinPartitions(DAY, *order).write.partitionBy(DAY).parquet(path)
     days = sorted(int(n.split("=")[1]) for n in _names(spark, path) if n.startswith(f"{DAY}="))
-    batch = Batch(name, folder, days, facts() if facts else {})
+    batch = Batch(name, folder, days, facts(spark.read.schema(rows.schema).parquet(path)) if facts else {})
     gone = set(replaces)
     kept = [Batch(b.name, b.folder, [d for d in b.days if d not in gone], b.facts) for b in held]
 

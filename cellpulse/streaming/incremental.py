@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
@@ -308,9 +308,10 @@ def ingest_audit_handler(state_root: str, source_root: str):
         keys = lines.where(F.col("reason").isNull()).select(DAY, "k1", "k2").distinct()
         days = [r[DAY] for r in keys.select(DAY).distinct().collect()]  # at most one per calendar day
         known = daytable.read(spark, f"{root}/keys", KEY_HASHES, days).select("k1", "k2")
-        seen = Observation()
-        new = keys.join(known, ["k1", "k2"], "left_anti").observe(seen, F.count("*").alias("output_rows"))
-        daytable.append(new, f"{root}/keys", f"batch-{batch_id}", facts=lambda: counts | seen.get)
+        new = keys.join(known, ["k1", "k2"], "left_anti")
+        daytable.append(
+            new, f"{root}/keys", f"batch-{batch_id}", facts=lambda added: counts | {"output_rows": added.count()}
+        )
 
     return handle
 
