@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellpulse.functions.measures import total_activity
 from cellpulse.functions.timecols import SLOT_MS, local_date, local_hour, utc_date
 from cellpulse.schema import KEY, MEASURES
-from cellpulse.session import require_checkpoint_dir
+from cellpulse.session import scratch_folder
 
 HOURS = 24
 
@@ -121,79 +121,51 @@ def rank_within(df: DataFrame, group: str, value: str) -> DataFrame:
     return df.withColumn("rank", F.rank().over(w).cast("int"))
 
 
-# Value buckets per group used by the spread-out rank.
-RANK_BUCKETS = 64
-
-
-def rank_within_spread(
-    df: DataFrame,
-    group: str,
-    value: str,
-    buckets: int = RANK_BUCKETS,
-    few_groups: bool = False,
-) -> DataFrame:
+def rank_in_ranges(rows: DataFrame, group: str, value: str, key: str) -> DataFrame:
     """``rank_within`` for groups too large for one task (for example all cells of a day).
 
-    1. A mergeable quantile sketch per group cuts its values into ``buckets``
-       ranges; equal values always share a bucket.
-    2. Rows collapse to distinct (group, bucket, value) with their counts, so a
-       value repeated by a third of all rows becomes one row.
-    3. The rank of a value is 1 + the rows in higher buckets + the rows with a
-       greater value in its own bucket: two small running sums.
-    4. Rows get their rank back through an equi-join on (group, value).
-
-    No step needs a whole group in one task; each window sees at most one
-    bucket's distinct values, or one group's bucket counts.  With ``few_groups``
-    (for example one group per calendar day) the per-group bounds and bucket
-    counts are broadcast instead of shuffled.
+    Rows are stored in order of group, falling value and ``key``, in ranges of similar
+    size; the key also splits rows of equal value.  A row's rank is its rank within its
+    range plus the group's rows in earlier ranges.  Where a range begins with the value
+    that the one before ended with, that value keeps the rank it first had.  Only one
+    small row per range and group is joined back, by the number of the range.
     """
-
-    def small(t: DataFrame) -> DataFrame:
-        return F.broadcast(t) if few_groups else t
-
-    ranked_value = F.when(F.isnan(value), F.lit(float("inf"))).otherwise(F.col(value))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(group).agg(
-        F.percentile_approx(ranked_value, fractions, 1000).alias("_bounds")
+    order = [F.col(group), F.col(value).desc(), F.col(key)]
+    path = scratch_folder(rows.sparkSession, "ranges")
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges.withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    placed = rows.sparkSession.read.parquet(path).withColumn(
+        "_place", F.rank().over(Window.partitionBy("_range", group).orderBy(F.col(value).desc()))
     )
-    bucketed = df.join(small(bounds), group).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < ranked_value))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    begun = F.col("_last").eqNullSafe(F.col("_first")) & F.col("_continues")  # else the last value begins in this range
+    ends = (
+        placed.groupBy("_range", group)
+        .agg(
+            F.count("*").alias("_n"),
+            F.max(value).alias("_first"),
+            F.min(value).alias("_last"),
+            F.max("_place").alias("_last_place"),
+        )
+        .withColumn("_above", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .withColumn("_continues", F.coalesce(F.last("_last").over(earlier) == F.col("_first"), F.lit(False)))
+        .withColumn("_began", F.when(~begun, F.col("_above") + F.col("_last_place")))
+        .withColumn("_first_rank", F.when(F.col("_continues"), F.last("_began", ignorenulls=True).over(earlier)))
+        .select(F.col("_range").alias("_in"), F.col(group).alias("_of"), "_first", "_above", "_first_rank")
     )
-    values = bucketed.groupBy(group, "_bucket", value).agg(F.count(F.lit(1)).alias("_n"))
-    per_bucket = values.groupBy(group, "_bucket").agg(F.sum("_n").alias("_nb"))
-    higher = per_bucket.withColumn(
-        "_above",
-        F.coalesce(
-            F.sum("_nb").over(
-                Window.partitionBy(group)
-                .orderBy(F.col("_bucket").desc())
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(group, "_bucket", "_above")
-    in_bucket = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc())
-    value_rank = (
-        values.join(small(higher), [group, "_bucket"])
-        .withColumn("_greater", F.sum("_n").over(in_bucket.rangeBetween(Window.unboundedPreceding, 0)) - F.col("_n"))
-        .select(group, value, (F.lit(1) + F.col("_above") + F.col("_greater")).cast("int").alias("rank"))
+    kept = F.when(F.col(value) == F.col("_first"), F.col("_first_rank"))
+    here = (F.col("_range") == F.col("_in")) & F.col(group).eqNullSafe(F.col("_of"))
+    return placed.join(F.broadcast(ends), here).select(
+        *rows.columns, F.coalesce(kept, F.col("_above") + F.col("_place")).cast("int").alias("rank")
     )
-    return df.join(value_rank, [group, value])
 
 
 def daily_cell_rank(clean: DataFrame) -> DataFrame:
     """Rank the cells within each UTC day by total activity, busiest first.
 
-    A day holds one row per cell, so the rank is spread over value buckets
-    instead of sorting each day in a single task.  Ranks find their rows by the
-    exact total, and a sum of doubles can differ from run to run with the order of
-    its terms, so the totals are computed once and checkpointed.
+    A day holds one row per cell, so it is ranked in ranges instead of in one task.
     """
-    require_checkpoint_dir(clean.sparkSession)
-    daily = daily_activity(clean).checkpoint()
-    return rank_within_spread(daily, "date", "activity", few_groups=True).select(
-        "cell_id", "date", "activity", "rank"
-    )
+    return rank_in_ranges(daily_activity(clean), "date", "activity", "cell_id")
 
 
 def top_cells_per_day(clean: DataFrame, k: int = 10) -> DataFrame:

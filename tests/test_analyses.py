@@ -182,7 +182,7 @@ def test_scan_reads_only_needed_columns(spark):
 def test_spread_rank_equals_window_rank_on_skewed_values(spark):
     import random
 
-    from cellpulse.operators.usage import rank_within, rank_within_spread
+    from cellpulse.operators.usage import rank_in_ranges, rank_within
 
     rng = random.Random(1)
     rows = []
@@ -193,10 +193,18 @@ def test_spread_rank_equals_window_rank_on_skewed_values(spark):
             rows.append((str(cell), day, v))
     df = spark.createDataFrame(rows, "cell_id string, date int, activity double")
     plain = {(r.cell_id, r.date): r.rank for r in rank_within(df, "date", "activity").collect()}
-    spread = {
-        (r.cell_id, r.date): r.rank
-        for r in rank_within_spread(df, "date", "activity", buckets=16).collect()
-    }
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():  # enough ranges for a value to fill several
+            spark.conf.set(name, value)
+        spread = {
+            (r.cell_id, r.date): r.rank
+            for r in rank_in_ranges(df, "date", "activity", "cell_id").collect()
+        }
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
     assert plain == spread
 
 
