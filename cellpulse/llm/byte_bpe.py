@@ -31,7 +31,7 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 REMEMBERED = 500_000  # pieces a task keeps before it starts afresh
-TOGETHER = 3_000_000  # bytes of text whose pieces are encoded together
+TOGETHER = 1_000_000  # bytes of text whose pieces are encoded together
 LONG_PIECE = 100  # bytes from which a piece's equal pairs are contracted together
 
 # Tokens per piece as a list; one contraction of each unfinished piece per round.
@@ -125,7 +125,7 @@ class BytePairCodec:
             for k in range(1, len(token))
             if token[:k] in ranks and token[k:] in ranks
         ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB", "temp_directory": ""})
         pairs, merged = (pa.array(x, pa.int64()) for x in zip(*merges)) if merges else ([], [])
         self._load("merges", pair=pairs, rank=merged)
         self._load(
@@ -219,18 +219,6 @@ class BytePairCodec:
         return found
 
 
-_codecs: dict[int, BytePairCodec] = {}
-
-
-def _codec(ranks: dict[bytes, int]) -> BytePairCodec:
-    """This Python worker's codec; workers are reused, and so are the pieces they know."""
-    key = hash(frozenset(ranks.items()))
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = BytePairCodec(ranks)
-    return _codecs[key]
-
-
 def encode_texts(
     documents: DataFrame,
     ranks: dict[bytes, int],
@@ -245,7 +233,7 @@ def encode_texts(
     """
 
     def start():
-        codec = _codec(ranks)
+        codec = BytePairCodec(ranks)  # gone when the task ends, with all it remembers
 
         def derive(texts):
             both = codec.encode([t or b"" for t in texts])
@@ -263,7 +251,7 @@ def decode_ids(
     """``id_column`` and ``text``: the text that each row's token ids stand for; null: empty."""
 
     def start():
-        codec = _codec(ranks)
+        codec = BytePairCodec(ranks)  # gone when the task ends, with all it remembers
         return lambda ids: [[t.decode(errors="replace") for t in codec.decode([i or b"" for i in ids])]]
 
     rows = tokens.select(id_column, F.col(token_ids).alias("_ids"))

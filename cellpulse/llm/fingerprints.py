@@ -12,14 +12,18 @@ their bands, and the exact shingle sets confirm each pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from cellpulse.llm.components import components
 from cellpulse.llm.jaccard_join import ODD_WORDS, odd_bins
 from cellpulse.llm.shingles import mix, shingle_sets
-from cellpulse.llm.text_tasks import add_from_text, only_ids, stored
+from cellpulse.llm.text_tasks import add_from_text, only_ids, stored, text_slices
 
 PLACES = 128
 BAND = 5  # places; a pair of similarity 0.75 shares one of the 25 bands with 99.9 %
@@ -50,12 +54,39 @@ def add_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     return add_from_text(rows, text, f"{name} string", start)
 
 
-def likeness(a: str | Column, b: str | Column) -> Column:
+def likeness(a: str, b: str) -> float:
     """Share of equal places of two fingerprints, from 0 to 1; two empty ones are equal."""
-    a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    starts = F.sequence(F.lit(1), F.lit(PLACES * DIGITS), F.lit(DIGITS))
-    equal = F.filter(starts, lambda i: a.substr(i, F.lit(DIGITS)) == b.substr(i, F.lit(DIGITS)))
-    return F.size(equal) / PLACES
+    if not a or not b:
+        return float(a == b)
+    return float((np.frombuffer(bytes.fromhex(a), ">u2") == np.frombuffer(bytes.fromhex(b), ">u2")).mean())
+
+
+def compare_texts(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Replace text columns by fingerprints, and tell how like ``text`` the ``others`` are.
+
+    ``text`` becomes ``fingerprint``; each other text X becomes ``X_fingerprint``, with
+    its likeness from 0 to 1 in ``near_X``.  A null text counts as empty.  An empty
+    table stays empty.
+    """
+    texts = [text, *others]
+    kept = [c for c in rows.columns if c not in texts]
+    names = ["fingerprint", *(f"{x}_fingerprint" for x in others), *(f"near_{x}" for x in others)]
+    types = [StringType()] * len(texts) + [DoubleType()] * len(others)
+    schema = StructType([*(rows.schema[c] for c in kept), *map(StructField, names, types)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, len(kept)):
+                prints = []
+                for column in part.columns[len(kept) :]:
+                    prints.append([fingerprint(s) for s in shingle_sets(column.cast(pa.binary()).to_pylist())])
+                near = [list(map(likeness, prints[0], other)) for other in prints[1:]]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[: len(kept)], *map(pa.array, prints, [pa.string()] * len(prints)), *map(pa.array, near)],
+                    names=schema.names,
+                )
+
+    return rows.select(*kept, *texts).mapInArrow(run, schema)
 
 
 def _described():

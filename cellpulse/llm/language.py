@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cellpulse.llm.text_tasks import add_from_text
 from cellpulse.plans.tables import read_table
 
+TOGETHER = 1_000_000  # bytes of text scored at a time
 UNDETERMINED = "und"
 WINDOW = 240  # bytes; a multiple of every filter width
 WIDTHS = (2, 3, 4)
@@ -207,26 +208,38 @@ def identify_language(
     model: ByteConvNet | None,
     id_column: str = "doc_id",
     text: str = "text",
+    keep_text: bool = False,
 ) -> DataFrame:
     """``id_column``, ``lang_pred`` and ``score`` (0 to 1) of every row.
 
     ``und`` with score 0 stands for a null text, a text without any letter, and
-    every text when there is no model.  Repeated rows are scored one by one.
+    every text when there is no model.  Repeated rows are scored one by one.  With
+    ``keep_text``, ``_text`` has each text that holds a letter, else null.
     """
     rows = documents.select(
         id_column, F.when(has_letter(text), F.col(text)).alias("_text")
     )
 
     def start():
+        def predicted(texts):
+            group, held = [], 0
+            for text in texts:
+                group.append(text)
+                held += len(text)
+                if held > TOGETHER:
+                    yield from model.predict_all(group)
+                    group, held = [], 0
+            if group:
+                yield from model.predict_all(group)
+
         def derive(texts):
-            real = [t for t in texts if t] if model else []
-            found = iter(model.predict_all(real) if real else [])
+            found = predicted(t for t in texts if t)
             both = [next(found) if t and model else (UNDETERMINED, 0.0) for t in texts]
             return [x[0] for x in both], [x[1] for x in both]
 
         return derive
 
-    return add_from_text(rows, "_text", "lang_pred string, score double", start)
+    return add_from_text(rows, "_text", "lang_pred string, score double", start, keep_text=keep_text)
 
 
 def is_held_out() -> Column:

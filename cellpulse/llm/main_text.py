@@ -45,6 +45,24 @@ BLOCK_TAGS = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 "
     "h4 h5 h6 hr html li main ol p pre section summary table tr ul".split()
 )
+# Elements whose end tag may be missing: the tags that end them by starting, and the
+# elements between the two that prevent it.
+IMPLIED_ENDS = {
+    "p": (
+        frozenset(
+            "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption "
+            "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section "
+            "summary table ul".split()
+        ),
+        frozenset("button caption object table td template th".split()),
+    ),
+    "li": (frozenset(("li",)), frozenset("menu ol ul".split())),
+    "dt": (frozenset(("dd", "dt")), frozenset(("dl",))),
+    "dd": (frozenset(("dd", "dt")), frozenset(("dl",))),
+    "td": (frozenset("tbody td tfoot th tr".split()), frozenset(("table",))),
+    "th": (frozenset("tbody td tfoot th tr".split()), frozenset(("table",))),
+    "tr": (frozenset("tbody tfoot tr".split()), frozenset(("table",))),
+}
 SECTIONS = frozenset("article main section div body td html".split())
 ARTICLES = frozenset(("article", "main"))
 NEVER_SKIPPED = ARTICLES | {"body", "html"}  # whatever their role or class
@@ -89,7 +107,18 @@ class _Lines(HTMLParser):
         _, number = self.articles_open.get("article") or self.articles_open.get("main") or (0, None)
         return self.regions[-1] if number is None else -1 - number
 
+    def _end_implied(self, tag: str) -> None:
+        """End open elements without an end tag that can't hold ``tag``."""
+        for name, (enders, barriers) in IMPLIED_ENDS.items():
+            if tag in enders and name in self.open:
+                for outer in reversed(self.open):
+                    if outer == name:
+                        self.handle_endtag(name)
+                    if outer == name or outer in barriers:
+                        break
+
     def handle_starttag(self, tag, attrs):
+        self._end_implied(tag)
         if self.skipped_from is None:
             if tag in BLOCK_TAGS:
                 self._end_line()

@@ -14,16 +14,19 @@ Offsets count code points; the end is exclusive.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm.text_tasks import add_from_text, stored
+from cellpulse.llm.text_tasks import add_from_text, stored, text_slices
 from cellpulse.plans.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXTUAL = "context"
+LEAST_SCORE = 0.8  # of a context whose followers count as identifiers
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
@@ -46,8 +49,13 @@ def _emails(text: str):
     """Leftmost addresses, found from the @ so that long words cost nothing."""
     free = 0
     for domain in _DOMAIN.finditer(text):
-        at = domain.start()
-        start = at - _LOCAL.match(text[free:at][::-1]).end()
+        at = start = domain.start()
+        while start > free:  # back from the @, in short steps
+            part = text[max(free, start - 64) : start]
+            taken = _LOCAL.match(part[::-1]).end()
+            start -= taken
+            if taken < len(part):
+                break
         if start < at:
             free = domain.end()
             yield start, free
@@ -133,7 +141,7 @@ def all_spans(text: str, contexts: frozenset[str], strict: frozenset[str]) -> tu
     return seeds, sorted(seeds + learned)
 
 
-def good_contexts(tokens: DataFrame, least_score: float = 0.8, least_values: int = 5) -> DataFrame:
+def good_contexts(tokens: DataFrame, least_score: float = LEAST_SCORE, least_values: int = 5) -> DataFrame:
     """Contexts that reliably introduce identifiers, from rows ``context, value, seed``.
 
     Seeds always score 1 and other values start at 0.  A context's score is the
@@ -150,7 +158,7 @@ def good_contexts(tokens: DataFrame, least_score: float = 0.8, least_values: int
     while True:
         scores = stored(
             scored.groupBy("context")
-            .agg(F.round(F.avg("score"), 3).alias("score"))
+            .agg(F.round(F.avg("score"), 3).alias("score"), F.count("*").alias("found"))
             .where(F.col("score") >= least_score),
             "context-scores",
         )
@@ -167,29 +175,53 @@ def good_contexts(tokens: DataFrame, least_score: float = 0.8, least_values: int
 def learn_contexts(texts: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
     """Contexts of identifiers with a digit, and those of them that serve for others too.
 
-    ``texts`` has the one column ``text``.
+    ``texts`` has the one column ``text``.  A context serves for tokens without digits
+    if its score stays high when each such token after it, seeds apart, counts as a
+    value of score 0.
     """
 
-    def scan(find):
+    def start():
         def derive(found):
-            rows = [(k, *x) for k, t in enumerate(found) if t for x in dict.fromkeys(find(t.decode()))]
+            rows = [
+                (k, c, v, seed)
+                for k, t in enumerate(found)
+                if t
+                for c, v, seed in dict.fromkeys(
+                    (c, v, seed) for c, v, _, _, seed in identifiers(t.decode(), base_spans(t.decode()))
+                )
+            ]
             return [list(column) for column in zip(*rows)] or [[], [], [], []]
 
-        columns = "context string, value string, seed boolean"
-        return add_from_text(texts, "text", columns, lambda: derive, explode=True)
-
-    def names(contexts: DataFrame) -> frozenset[str]:
-        return frozenset(r["context"] for r in contexts.select("context").collect())
+        return derive
 
-    tokens = stored(
-        scan(lambda t: [(c, v, seed) for c, v, _, _, seed in identifiers(t, base_spans(t))]).distinct(),
-        "identifiers",
-    )
-    contexts = names(good_contexts(tokens))
+    columns = "context string, value string, seed boolean"
+    tokens = stored(add_from_text(texts, "text", columns, start, explode=True).distinct(), "identifiers")
+    scores = good_contexts(tokens)
+    contexts = frozenset(r["context"] for r in scores.select("context").collect())
     if not contexts:
         return contexts, contexts
-    others = scan(lambda t: [(c, v, False) for c, v, _, _ in digitless(t, contexts)])
-    return contexts, contexts & names(good_contexts(tokens.union(others)))
+    others = _digitless_counts(texts, contexts).groupBy("context").agg(F.sum("others").alias("others"))
+    kept = F.col("score") * F.col("found") / (F.col("found") + F.coalesce("others", F.lit(0))) >= LEAST_SCORE
+    strict = scores.join(others, "context", "left").where(kept).select("context").collect()
+    return contexts, frozenset(r["context"] for r in strict)
+
+
+def _digitless_counts(texts: DataFrame, contexts: frozenset[str]) -> DataFrame:
+    """``context`` and ``others``: how many tokens without digits or seeds each task found after it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for part in text_slices(batch, 0):
+                for text in filter(None, part.column(0).to_pylist()):
+                    found = digitless(text, contexts)
+                    seeds = base_spans(text) if found else []
+                    counts.update(c for c, _, s, e in found if not any(a < e and s < b for a, _, b in seeds))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["context", "others"]
+        )
+
+    return texts.select("text").mapInArrow(run, "context string, others bigint")
 
 
 def find_personal_data(

@@ -37,9 +37,12 @@ def add_from_text(
     added: str,
     start: Callable[[], Callable[[list[bytes | None]], list]],
     explode: bool = False,
+    keep_text: bool = False,
 ) -> DataFrame:
     """Replace the column ``text`` by the columns ``added`` that Python derives from it.
 
+    With ``keep_text`` the text stays too, after the other columns.
+
     ``start`` runs once per task and returns the function from a list of UTF-8
     texts (null: None) to one list or Arrow array per added column.  The other
     columns pass through untouched.  With ``explode``, a text may give any number
@@ -47,7 +50,8 @@ def add_from_text(
     """
     kept = [c for c in rows.columns if c != text]
     new = StructType.fromDDL(added)
-    schema = StructType([rows.schema[c] for c in kept] + list(new))
+    passed = kept + [text] * keep_text
+    schema = StructType([rows.schema[c] for c in passed] + list(new))
     ordered = rows.select(*kept, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,14 +63,14 @@ def add_from_text(
             for part in text_slices(batch, len(kept)):
                 found = derive(part.column(len(kept)).cast(pa.binary()).to_pylist())
                 if explode:
-                    ids = part.select(list(range(len(kept))))  # never repeat the texts
+                    ids = part.select(list(range(len(passed))))
                     part, found = ids.take(pa.array(found[0], pa.int64())), found[1:]
                 arrays = [
                     v if isinstance(v, pa.Array) else pa.array(v, type=t)
                     for v, t in zip(found, types)
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(i) for i in range(len(kept))] + arrays,
+                    [part.column(i) for i in range(len(passed))] + arrays,
                     names=schema.names,
                 )
 

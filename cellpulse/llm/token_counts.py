@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellpulse.llm.byte_bpe import SPLIT, default_ranks
-from cellpulse.llm.text_tasks import add_from_text
+from cellpulse.llm.text_tasks import add_from_text, stored
 from cellpulse.plans.tables import read_table
 
 BLOCK = 1024  # neighbouring lengths summed in one task
@@ -43,9 +43,9 @@ def length_histogram(counts: DataFrame) -> DataFrame:
     Between two occurring lengths L < x < M, the total cut to x is
     ``tokens_up_to(L) + x * documents_from(M)``.  No rows for an empty input.
     """
+    # Stored, as both the sums over blocks and the lengths themselves start from it.
     histogram = (
-        counts.groupBy("n_tokens")
-        .agg(F.count("*").alias("documents"))
+        stored(counts.groupBy("n_tokens").agg(F.count("*").alias("documents")), "length-histogram")
         .withColumn("tokens", F.col("n_tokens") * F.col("documents"))
         .withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     )

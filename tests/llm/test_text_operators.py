@@ -6,6 +6,7 @@ Names, addresses and numbers in these texts are invented for the tests.
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -325,3 +326,39 @@ def test_stages_keep_rows_with_missing_and_repeated_ids(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     kept = sorted((r.text, r.doc_id, r.lang) for r in docs.collect())
     assert kept == sorted([(texts[0], None, "aa"), (texts[1], None, "aa"), (texts[2], 7, "aa"), (texts[3], 7, "aa"), (copied, 3, "aa")])
+
+
+# --- unclosed tags, long texts and empty tables ----------------------------------------
+
+
+def test_elements_without_end_tags_keep_the_article():
+    page = '<body><p>one<p class="share">Share<p>two<p>three'
+    assert main_text.main_text(page) == "one\ntwo\nthree"
+    article = "A long sentence of the article, with many words in it. " * 3
+    listed = f'<ul><li>{article}<li class="promo">Buy now<li>{article}</ul>'
+    assert main_text.main_text(listed).split("\n") == [article.strip()] * 2
+    cells = f'<table><tr><td>{article}<td class="ad">Buy<tr><td>{article}</table>'
+    assert main_text.main_text(cells).count("A long sentence") == 6 and "Buy" not in main_text.main_text(cells)
+
+
+def test_long_pages_and_many_addresses_take_little_time():
+    started = time.process_time()
+    assert main_text.main_text("<body>" + "<p>some words here" * 100_000).count("\n") == 99_999
+    assert len(personal_data.base_spans(" @a.b" * 100_000 + " me@a.b" * 10_000)) == 10_000
+    assert time.process_time() - started < 60
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: main_text.extract_main_text(rows, "doc_id", "text"),
+        lambda rows: byte_bpe.encode_texts(rows, byte_bpe.default_ranks()),
+        personal_data.find_personal_data,
+        lambda rows: fingerprints.compare_texts(rows.select("doc_id", "text", "score"), "text", ["score"]),
+        lambda rows: jaccard_join.jaccard_groups(rows),
+        lambda rows: language.identify_language(rows, None),
+        lambda rows: token_counts.length_histogram(token_counts.token_counts(rows, byte_bpe.default_ranks())),
+    ],
+)
+def test_empty_tables_give_no_rows(spark, operator):
+    assert operator(table(spark, ["x"]).limit(0)).count() == 0
