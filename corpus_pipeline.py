@@ -35,14 +35,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A missing ``lang`` is filled with the predicted one.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    found = identify_language(rows, train_language_model(docs), "doc")
-    return (
-        found.where(F.col("lang_pred") != UNDETERMINED)
-        .select("doc.*", "lang_pred")
-        .withColumn("lang", F.coalesce("lang", "lang_pred"))
-        .select(*docs.columns)
-    )
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")
+    found = identify_language(docs.select(others, "text"), train_language_model(docs), "doc", keep_text=True)
+    columns = {c: F.col("doc")[c] for c in docs.columns if c != "text"} | {"text": F.col("_text")}
+    columns["lang"] = F.coalesce(columns["lang"], "lang_pred")
+    known = found.where(F.col("lang_pred") != UNDETERMINED)
+    return known.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
