@@ -62,11 +62,11 @@ def token_pieces(
         (mark,) = encoder.encode(MARK.decode(), add_special_tokens=False).ids
         known: dict[bytes, bytes] = {}
 
-        def encode(text: bytes) -> bytes:
-            words = text.split()
+        def encode(texts: list[bytes]) -> list[bytes]:
+            split = [text.split() for text in texts]
             if len(known) > REMEMBERED:
                 known.clear()
-            new = [w for w in set(words) if w not in known]
+            new = [w for w in set().union(*split) if w not in known]
             marked = [w for w in new if MARK in w]
             plain = [w for w in new if MARK not in w] if marked else new
             groups = [[w] for w in marked] + [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
@@ -77,14 +77,18 @@ def token_pieces(
                 ids = ids.tobytes()
                 for word, a, b in zip(group, [-1, *ends], [*ends, len(ids) // 4]):
                     known[word] = ids[4 * a + 4 : 4 * b]
-            return b"".join([known[w] for w in words])
+            return [b"".join([known[w] for w in words]) for words in split]
 
         def derive(texts):
             end, step = np.array([end_token], "<u4").tobytes(), 4 * room
+            texts = [text or b"" for text in texts]
+            if len(texts) == 1:  # it may be long
+                found = [b"".join([encode([part])[0] for part in _parts(texts[0])])]
+            else:
+                found = encode(texts)
             rows = [
                 (k, at // step, at // 4, len(piece := ids[at : at + step]) // 4, piece)
-                for k, text in enumerate(texts)
-                for ids in [b"".join([*map(encode, _parts(text or b"")), end])]
+                for k, ids in enumerate(ids + end for ids in found)
                 for at in range(0, len(ids), step)
             ]
             return [list(column) for column in zip(*rows)]

@@ -15,7 +15,7 @@ from cellpulse.session import scratch_folder
 # Rows of an id table that may be broadcast: at 16 bytes a row about 32 MB.
 BROADCAST_ROWS = 2_000_000
 # Texts handed to Python at a time, in bytes; a longer text comes alone.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 
 def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
