@@ -30,7 +30,7 @@ from cellpulse.plans.tables import read_table
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-REMEMBERED = 500_000  # pieces a task keeps before it starts afresh
+REMEMBERED = 150_000  # pieces a task keeps before it starts afresh
 TOGETHER = 1_000_000  # bytes of text whose pieces are encoded together
 LONG_PIECE = 100  # bytes from which a piece's equal pairs are contracted together
 
