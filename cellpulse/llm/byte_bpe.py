@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 
 import duckdb
 import numpy as np
@@ -119,15 +120,14 @@ class BytePairCodec:
         self.fast_split = _fast_split()
         self.known: dict[str, tuple[bytes, bytes]] = {}
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
-        merges = [
-            (ranks[token[:k]] << 32 | ranks[token[k:]], rank)
-            for token, rank in ranks.items()
-            for k in range(1, len(token))
-            if token[:k] in ranks and token[k:] in ranks
-        ]
+        pairs, merged = array("q"), array("q")
+        for token, rank in ranks.items():
+            for k in range(1, len(token)):
+                if token[:k] in ranks and token[k:] in ranks:
+                    pairs.append(ranks[token[:k]] << 32 | ranks[token[k:]])
+                    merged.append(rank)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB", "temp_directory": ""})
-        pairs, merged = (pa.array(x, pa.int64()) for x in zip(*merges)) if merges else ([], [])
-        self._load("merges", pair=pairs, rank=merged)
+        self._load("merges", pair=np.array(pairs), rank=np.array(merged))
         self._load(
             "vocabulary",
             token=pa.array(ranks.values(), pa.int64()),
