@@ -3,7 +3,8 @@
 A split pattern cuts a text into pieces, which are encoded separately.  The
 vocabulary becomes a table of mergeable token pairs.  In a recursive query, the
 positions of each piece's tokens are joined with that table, and the leftmost
-pair of least rank is contracted, until no pair is left.  Decoding joins token
+pair of least rank is contracted, until no pair is left.  Very long pieces are
+encoded in blocks, which are then joined exactly.  Decoding joins token
 positions with the vocabulary and aggregates the bytes in order.
 
 A task encodes each distinct piece once and remembers a bounded number of them.
@@ -33,7 +34,12 @@ SPLIT = (
 )
 REMEMBERED = 150_000  # pieces a task keeps before it starts afresh
 TOGETHER = 1_000_000  # bytes of text whose pieces are encoded together
-LONG_PIECE = 100  # bytes from which a piece's equal pairs are contracted together
+QUERIED = 200_000  # bytes of new pieces in one query, which bounds its memory
+# Longer pieces are encoded in blocks of this size.  Runs of one character often have tokens
+# of 2, 4, 8... characters, and those of one to four bytes fit a block without a rest.
+BLOCK = 192
+SEAM = 4  # tokens on either side of a seam that are encoded anew at first
+REPETITIVE = 1_000  # bytes from which a stretch around a seam must repeat itself
 
 # Tokens per piece as a list; one contraction of each unfinished piece per round.
 ENCODE_SQL = """
@@ -57,7 +63,7 @@ WITH RECURSIVE parts AS (
 SELECT piece, arg_min(tokens, len(tokens)) AS tokens FROM parts GROUP BY piece ORDER BY piece
 """
 
-# One round for long pieces: every occurrence of the piece's least pair, left to right.
+# One round for repetitive stretches: every occurrence of the least pair, left to right.
 CONTRACT_LONG_SQL = """
 CREATE OR REPLACE TEMP TABLE long_parts AS
 WITH ranked AS (
@@ -111,11 +117,18 @@ def _fast_split() -> re.Pattern:
     )
 
 
+def _blocks(piece: bytes) -> list[bytes]:
+    """A long piece cut into blocks; a space before it belongs to the first."""
+    first = BLOCK + piece.startswith(b" ")
+    return [piece[:first]] + [piece[i : i + BLOCK] for i in range(first, len(piece), BLOCK)]
+
+
 class BytePairCodec:
     """Encodes and decodes with an in-memory DuckDB of one thread."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT)
         self.fast_split = _fast_split()
         self.known: dict[str, tuple[bytes, bytes]] = {}
@@ -146,30 +159,36 @@ class BytePairCodec:
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces, decode their ids, and remember both."""
         raw = [p.encode() for p in pieces]
-        ids = [b""] * len(raw)
-        short = []
-        for i, piece in enumerate(raw):
-            if piece in self.ranks:
-                ids[i] = self.ranks[piece].to_bytes(4, "little")
-            elif len(piece) < LONG_PIECE:
-                short.append(i)
-            else:
-                ids[i] = np.array(self._encode_long(piece), "<u4").tobytes()
-        if short:
-            data = self.single[np.frombuffer(b"".join([raw[i] for i in short]), np.uint8)]
-            ends = np.cumsum([0] + [len(raw[i]) for i in short])
-            lists = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(data))
-            self.db.register("new_pieces", pa.table({"piece": pa.array(short), "tokens": lists}))
-            found = self.db.sql(ENCODE_SQL).to_arrow_table().combine_chunks()["tokens"].chunk(0)
-            every = found.flatten().to_numpy().astype("<u4").tobytes()
-            ends = np.cumsum(found.value_lengths().to_numpy()) * 4
-            begin = 0
-            for i, end in zip(short, ends.tolist()):
-                ids[i] = every[begin:end]
-                begin = end
-        self.known.update(zip(pieces, zip(ids, self.decode(ids))))
-
-    def _encode_long(self, piece: bytes) -> list[int]:
+        ids = {p: self.ranks[p].to_bytes(4, "little") for p in raw if p in self.ranks}
+        held = [p for p in raw if p not in ids]
+        blocks = {p: _blocks(p) for p in held if len(p) > BLOCK}
+        short = sorted({p for p in held if len(p) <= BLOCK}.union(*blocks.values()))
+        ids |= zip(short, self._contract(short))
+        ids |= zip(blocks, self._joined([[ids[b] for b in parts] for parts in blocks.values()]))
+        packed = [ids[p] for p in raw]
+        self.known.update(zip(pieces, zip(packed, self.decode(packed))))
+
+    def _contract(self, pieces: list[bytes]) -> list[bytes]:
+        """The token ids of each piece, as little-endian unsigned 32-bit integers."""
+        found: list[bytes] = []
+        start = held = 0
+        for i, piece in enumerate([*pieces, None]):
+            if i > start and (piece is None or held + len(piece) > QUERIED):
+                group = pieces[start:i]
+                data = self.single[np.frombuffer(b"".join(group), np.uint8)]
+                ends = np.cumsum([0] + [len(p) for p in group])
+                lists = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(data))
+                self.db.register("new_pieces", pa.table({"piece": pa.array(range(len(group))), "tokens": lists}))
+                lists = self.db.sql(ENCODE_SQL).to_arrow_table().combine_chunks()["tokens"].chunk(0)
+                every = lists.flatten().to_numpy().astype("<u4").tobytes()
+                ends = (4 * np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)).tolist()
+                found += [every[a:b] for a, b in zip([0, *ends], ends)]
+                start, held = i, 0
+            held += len(piece or b"")
+        return found
+
+    def _contract_repetitive(self, piece: bytes) -> bytes:
+        """The same for one long piece that holds few different pairs."""
         start = pa.table(
             {"pos": np.arange(len(piece)), "token": self.single[np.frombuffer(piece, np.uint8)]}
         )
@@ -179,7 +198,39 @@ class BytePairCodec:
         )
         while self.db.execute("SELECT bool_or(joins) FROM long_parts").fetchone()[0]:
             self.db.execute(CONTRACT_LONG_SQL)
-        return [t for t, in self.db.execute("SELECT token FROM long_parts ORDER BY pos").fetchall()]
+        found = self.db.execute("SELECT token FROM long_parts ORDER BY pos").fetchnumpy()
+        return found["token"].astype("<u4").tobytes()
+
+    def _joined(self, pieces: list[list[bytes]]) -> list[bytes]:
+        """The token ids of pieces whose consecutive blocks were encoded one by one.
+
+        Ids are a text's encoding exactly if every two neighbours are the encoding of
+        their bytes.  So only a stretch around each seam is encoded anew, and it is
+        wide enough once its first and last token stay as they were.
+        """
+        while any(len(blocks) > 1 for blocks in pieces):
+            seams = [(blocks, k) for blocks in pieces for k in range(0, len(blocks) - 1, 2)]
+            width = 4 * SEAM  # in bytes of ids
+            while seams:
+                around = [blocks[k][-width:] + blocks[k + 1][:width] for blocks, k in seams]
+                texts = [b"".join([self.tokens[t] for t in array("I", stretch)]) for stretch in around]
+                short = sorted({t for t in texts if len(t) <= REPETITIVE})
+                anew = dict(zip(short, self._contract(short)))
+                wider = []
+                for (blocks, k), old, text in zip(seams, around, texts):
+                    left, right = blocks[k], blocks[k + 1]
+                    if text not in anew:
+                        anew[text] = self._contract_repetitive(text)
+                    new = anew[text]
+                    starts = len(left) <= width or new[:4] == old[:4]
+                    ends = len(right) <= width or new[-4:] == old[-4:]
+                    if starts and ends:
+                        blocks[k], blocks[k + 1] = left[:-width] + new + right[width:], None
+                    else:
+                        wider.append((blocks, k))
+                seams, width = wider, 2 * width
+            pieces = [[b for b in blocks if b is not None] for blocks in pieces]
+        return [blocks[0] for blocks in pieces]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that each little-endian run of 32-bit ids stands for."""
@@ -224,11 +275,12 @@ def encode_texts(
     ranks: dict[bytes, int],
     id_column: str = "doc_id",
     text: str = "text",
+    decoded: bool = True,
 ) -> DataFrame:
-    """``id_column``, ``token_ids`` and ``decoded`` of every row.
+    """``id_column``, ``token_ids`` and ``decoded`` of every row; no rows for an empty table.
 
     ``token_ids`` holds the ids as little-endian unsigned 32-bit integers, and
-    ``decoded`` the bytes they decode to.  A null text counts as empty and has no
+    ``decoded`` the bytes they decode to, unless that column isn't wanted.  A null text counts as empty and has no
     ids.  Special tokens are never produced; their strings are ordinary text.
     """
 
@@ -237,12 +289,12 @@ def encode_texts(
 
         def derive(texts):
             both = codec.encode([t or b"" for t in texts])
-            return [[x[0] for x in both], [x[1] for x in both]]
+            return [[x[0] for x in both], [x[1] for x in both]][: 1 + decoded]
 
         return derive
 
     rows = documents.select(id_column, F.col(text).alias("_text"))
-    return add_from_text(rows, "_text", "token_ids binary, decoded binary", start)
+    return add_from_text(rows, "_text", "token_ids binary" + ", decoded binary" * decoded, start)
 
 
 def decode_ids(

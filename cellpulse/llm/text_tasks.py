@@ -16,6 +16,10 @@ from cellpulse.session import scratch_folder
 BROADCAST_ROWS = 2_000_000
 # Texts handed to Python at a time, in bytes; a longer text comes alone.
 SLICE_BYTES = 2_000_000
+# Rows that Spark sends to Python at a time.  Its own limit of 10,000 is meant for narrow rows:
+# with texts, both sides would hold tens of megabytes per task outside Spark's memory limits.
+BATCH_ROWS = 1_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
@@ -47,7 +51,13 @@ def add_from_text(
     texts (null: None) to one list or Arrow array per added column.  The other
     columns pass through untouched.  With ``explode``, a text may give any number
     of rows: the function returns the texts' positions first, one per row.
+
+    The session's Arrow batches are limited to ``BATCH_ROWS`` rows from then on, if
+    they aren't smaller already.
     """
+    session = rows.sparkSession.conf
+    if not 0 < int(session.get(BATCH_SETTING)) <= BATCH_ROWS:
+        session.set(BATCH_SETTING, BATCH_ROWS)
     kept = [c for c in rows.columns if c != text]
     new = StructType.fromDDL(added)
     passed = kept + [text] * keep_text

@@ -125,6 +125,20 @@ def test_bpe_equals_the_public_library_and_decodes(spark, ranks):
     assert {r.doc_id: r.text for r in back} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_bpe_joins_the_blocks_of_long_pieces_exactly(ranks):
+    encoding = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    texts = [
+        "".join(rng.choices(VOCABULARY, k=20_000)), "".join(rng.choices("的一是不了人我在", k=3000)),
+        " " + "─" * 1001, "=" * 777, "ー" * 1001 + "x", "aab" * 700, " " + "ha" * 1501,
+    ]
+    for _ in range(100):
+        texts.append("".join(rng.choices(rng.choice(["ab", "the", "ainost", "é─的"]), k=rng.randint(150, 700))))
+    found = byte_bpe.BytePairCodec(ranks).encode([t.encode() for t in texts])
+    for text, (ids, decoded) in zip(texts, found):
+        assert np.frombuffer(ids, "<u4").tolist() == encoding.encode_ordinary(text)
+        assert decoded == text.encode()
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 3, 3, 5, 1500, 1500, 4000]
     counts = spark.createDataFrame([(n,) for n in lengths], "n_tokens bigint")
