@@ -72,7 +72,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` (little-endian unsigned 32-bit) of each document."""
-    return encode_texts(docs, default_ranks()).select(
+    return encode_texts(docs, default_ranks(), decoded=False).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids"
     )
 
