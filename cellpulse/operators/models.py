@@ -9,6 +9,8 @@ the fitted coefficients and centres.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -16,105 +18,138 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellpulse.operators.usage import HOURS, daily_activity, hourly_usage
+from cellpulse.operators.usage import HOURS, hourly_usage, hours_of_day
+from cellpulse.session import scratch_folder
 
 PROFILE_CLUSTERS = 4
 SEED = 42
+PRIOR_DAYS = 7  # days of the network's own shape that every cell's shape starts from
+HISTORY_DAYS = 56  # days before the forecast day that a forecast looks at
+HOUR_COLUMNS = [f"h{h:02d}" for h in range(HOURS)]
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to shared scratch storage, so that fitting and scoring read them instead of the records."""
+    folder = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _known_hours(clean: DataFrame) -> DataFrame:
+    """Hourly totals per cell-day in columns ``h00``..``h23``, with NaN hours as null."""
+    return hours_of_day(clean).select(
+        "cell_id", "date", *[F.when(~F.isnan(h), F.col(h)).alias(h) for h in HOUR_COLUMNS]
+    )
 
 
 def hour_profiles(clean: DataFrame) -> DataFrame:
     """Each cell's average 24-hour shape: the share of its mean hourly activity per hour.
 
     Hours are averaged over the dates that have them; NaN hours are left out and
-    hours a cell never reported count as zero.  Cells with no positive activity
-    have no shape and give no row.
+    hours a cell never reported count as zero.  ``days`` counts the dates behind each
+    hour.  Cells with no positive activity have no shape and give no row.
     """
-    hourly = hourly_usage(clean, ordered=False).where(~F.isnan("activity"))
-    means = hourly.groupBy("cell_id", "hour").agg(F.avg("activity").alias("mean"))
-    wide = means.groupBy("cell_id").pivot("hour", list(range(HOURS))).agg(F.first("mean"))
-    hours = [F.coalesce(F.col(str(h)), F.lit(0.0)) for h in range(HOURS)]
-    total = hours[0]
-    for h in hours[1:]:
-        total = total + h
-    return wide.select(
-        "cell_id", F.array(*[h / total for h in hours]).alias("profile"), total.alias("_total")
-    ).where(F.col("_total") > 0).drop("_total")
+    means = [F.coalesce(F.avg(h), F.lit(0.0)) for h in HOUR_COLUMNS]
+    cells = _known_hours(clean).groupBy("cell_id").agg(
+        F.array(*means).alias("means"), F.array(*[F.count(h) for h in HOUR_COLUMNS]).alias("days")
+    )
+    total = F.aggregate("means", F.lit(0.0), lambda a, x: a + x)
+    return cells.withColumn("_total", total).where("_total > 0").select(
+        "cell_id", F.transform("means", lambda m: m / F.col("_total")).alias("profile"), "days"
+    )
 
 
 def cell_profile_clusters(clean: DataFrame, k: int = PROFILE_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Cluster cells by the shape of their average day (k-means on the hourly shares).
 
     Shapes, not volumes, are compared, so a quiet residential cell and a busy
-    one with the same evening peak fall together.  Output: ``cell_id``,
-    ``cluster``, ``peak_hour`` of the cell's shape and the ``profile`` itself.
+    one with the same evening peak fall together.  A cell with few records has a
+    ragged shape by chance.  So every shape is drawn towards the network's, the more
+    the fewer days it rests on, and counts in the fit by its number of hours: sparse
+    cells join a cluster but form none.  Output: ``cell_id``, ``cluster``, ``peak_hour``
+    of the cell's shape and the ``profile`` itself; no rows if no cell has a shape.
     """
-    profiles = hour_profiles(clean)
-    features = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    assigned = model.transform(features)
-    peak = F.array_position(F.col("profile"), F.array_max("profile")) - 1
-    return assigned.select(
-        "cell_id", F.col("cluster").cast("int").alias("cluster"), peak.cast("int").alias("peak_hour"), "profile"
+    hours = F.aggregate("days", F.lit(0.0), lambda a, n: a + n)
+    profiles = _stored(hour_profiles(clean).withColumn("hours", hours), "profiles")
+    network = profiles.agg(
+        F.sum("hours"), *[F.sum(F.col("profile")[h] * F.col("hours")) for h in range(HOURS)]
+    ).first()
+    peak = (F.array_position("profile", F.array_max("profile")) - 1).cast("int").alias("peak_hour")
+    if network[0] is None:
+        return profiles.select("cell_id", F.lit(0).alias("cluster"), peak, "profile")
+    shape = F.array(*[F.lit(v / network[0]) for v in network[1:]])
+    own = F.transform("days", lambda n: n / (n + PRIOR_DAYS))
+    drawn = F.transform(
+        F.arrays_zip(F.col("profile").alias("p"), shape.alias("g"), own.alias("w")),
+        lambda x: x["w"] * x["p"] + (1 - x["w"]) * x["g"],
     )
+    features = profiles.withColumn("features", array_to_vector(drawn))
+    kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", weightCol="hours")
+    assigned = kmeans.fit(features).transform(features)
+    return assigned.select("cell_id", F.col("cluster").cast("int").alias("cluster"), peak, "profile")
 
 
-def _daily_features(clean: DataFrame) -> DataFrame:
-    """Per cell-day: the total and its history (yesterday, a week ago, trailing mean)."""
-    daily = daily_activity(clean).where(~F.isnan("activity"))
-    day = F.unix_date(F.col("date"))
-    by_cell = Window.partitionBy("cell_id").orderBy(day)
-    trailing = by_cell.rangeBetween(-7, -1)
-    lag1 = Window.partitionBy("cell_id").orderBy(day).rangeBetween(-1, -1)
-    lag7 = Window.partitionBy("cell_id").orderBy(day).rangeBetween(-7, -7)
-    return daily.select(
+FORECAST_FEATURES = ("yesterday", "week_ago", "week_mean", "weekday_mean", "evening", "evening_week_ago")
+
+
+def _daily_features(daily: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Every cell on every day from ``first`` to the day after ``last``, with its history before that day.
+
+    Days without records count as zero activity.
+    """
+    days = F.explode(F.sequence(F.lit(first), F.lit(last + dt.timedelta(days=1)))).alias("date")
+    grid = daily.select("cell_id").distinct().select("cell_id", days)
+    filled = grid.join(daily, ["cell_id", "date"], "left").fillna(0.0, ["activity", "evening"])
+    by_cell = Window.partitionBy("cell_id").orderBy("date")
+    by_weekday = Window.partitionBy("cell_id", F.weekday("date")).orderBy("date")
+    return filled.select(
         "cell_id",
         "date",
         "activity",
-        F.first("activity").over(lag1).alias("lag1"),
-        F.first("activity").over(lag7).alias("lag7"),
-        F.avg("activity").over(trailing).alias("mean7"),
+        F.lag("activity", 1).over(by_cell).alias("yesterday"),
+        F.lag("activity", 7).over(by_cell).alias("week_ago"),
+        F.avg("activity").over(by_cell.rowsBetween(-7, -1)).alias("week_mean"),
+        F.avg("activity").over(by_weekday.rowsBetween(-4, -1)).alias("weekday_mean"),
+        F.lag("evening", 1).over(by_cell).alias("evening"),
+        F.lag("evening", 7).over(by_cell).alias("evening_week_ago"),
     )
 
 
-FORECAST_FEATURES = ("lag1", "lag7", "mean7")
-
-
 def next_day_activity_forecast(clean: DataFrame) -> DataFrame:
-    """Forecast each cell's total activity for the day after its last day with data.
-
-    A linear model of yesterday's total, the total a week earlier and the
-    trailing seven-day mean is fitted on every cell-day that has all three,
-    over all cells.  Missing history falls back to the trailing mean.  Output:
-    ``cell_id``, ``forecast_date``, ``forecast``.
+    """Forecast each cell's total activity for the day after the last day with data.
+
+    The day is the same for all cells.  A linear model is fitted over all cells and
+    days of the last ``HISTORY_DAYS``, on the totals of yesterday and a week ago, the
+    means of the last seven days and of the same weekday, and the totals of the evening
+    hours (from 18:00 UTC) yesterday and a week ago.  Output: ``cell_id``,
+    ``forecast_date``, ``forecast`` (never below 0) of every cell with records in
+    that time.  With a week of data or less, the forecast is the mean of those days.
     """
-    feats = _daily_features(clean)
-    train = feats.dropna(subset=list(FORECAST_FEATURES))
-    assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
-    model = LinearRegression(
-        featuresCol="features", labelCol="activity", regParam=0.01, elasticNetParam=0.0,
-        solver="normal",
-    ).fit(assembler.transform(train))
-    # The next day's features: its yesterday is the cell's last day, and so on.
-    daily = daily_activity(clean).where(~F.isnan("activity"))
-    last = daily.groupBy("cell_id").agg(F.max("date").alias("last_date"))
-    target = last.select("cell_id", F.date_add("last_date", 1).alias("forecast_date"))
-    hist = daily.join(target, "cell_id")
-    lagged = hist.groupBy("cell_id", "forecast_date").agg(
-        F.max(F.when(F.col("date") == F.date_sub("forecast_date", 1), F.col("activity"))).alias("lag1"),
-        F.max(F.when(F.col("date") == F.date_sub("forecast_date", 7), F.col("activity"))).alias("lag7"),
-        F.avg(
-            F.when(
-                F.col("date") >= F.date_sub("forecast_date", 7), F.col("activity")
-            )
-        ).alias("mean7"),
+    hours = [F.coalesce(F.col(h), F.lit(0.0)) for h in HOUR_COLUMNS]
+    daily = _stored(
+        _known_hours(clean).select(
+            "cell_id", "date", sum(hours[1:], hours[0]).alias("activity"), sum(hours[19:], hours[18]).alias("evening")
+        ),
+        "daily-totals",
     )
-    filled = lagged.select(
-        "cell_id",
-        "forecast_date",
-        *[F.coalesce(F.col(c), F.col("mean7")).alias(c) for c in FORECAST_FEATURES],
-    ).dropna(subset=list(FORECAST_FEATURES))
-    scored = model.transform(assembler.transform(filled))
-    return scored.select("cell_id", "forecast_date", F.col("prediction").alias("forecast"))
+    last = daily.agg(F.max("date")).first()[0]
+    if last is None:
+        return daily.select("cell_id", F.col("date").alias("forecast_date"), F.col("activity").alias("forecast"))
+    recent = daily.where(F.col("date") > F.lit(last - dt.timedelta(days=HISTORY_DAYS)))
+    first = recent.agg(F.min("date")).first()[0]
+    features = _stored(_daily_features(recent, first, last), "daily-features")
+    target = features.where(F.col("date") > F.lit(last))
+    train = features.where(F.col("date") <= F.lit(last)).dropna(subset=list(FORECAST_FEATURES))
+    if train.isEmpty():
+        forecast = F.col("week_mean")
+    else:
+        assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
+        regression = LinearRegression(featuresCol="features", labelCol="activity", regParam=0.01, solver="normal")
+        target = regression.fit(assembler.transform(train)).transform(
+            assembler.transform(target.fillna(0.0, list(FORECAST_FEATURES)))
+        )
+        forecast = F.greatest("prediction", F.lit(0.0))
+    return target.select("cell_id", F.col("date").alias("forecast_date"), forecast.alias("forecast"))
 
 
 def learned_anomaly_scores(clean: DataFrame) -> DataFrame:

@@ -55,14 +55,27 @@ def peak_of(value: str, position: Column) -> Column:
     return F.max(F.struct(F.col(value).alias("v"), (-position).alias("p")))
 
 
+def hours_of_day(clean: DataFrame, tz: str = "UTC", hour_tz: str | None = None) -> DataFrame:
+    """One wide row per (cell, date): total activity in columns ``h00``..``h23``; null for hours without rows.
+
+    All hours are summed in one aggregate, so each map task sends one row per
+    cell-day and no second shuffle gathers the hours of a day.
+    """
+    sums = [F.sum(F.when(F.col("hour") == h, F.col("total"))).alias(f"h{h:02d}") for h in range(HOURS)]
+    return timed(clean, tz, hour_tz).groupBy("cell_id", "date").agg(*sums)
+
+
 def daily_peak_hour(
     clean: DataFrame, tz: str = "UTC", hour_tz: str | None = None, ordered: bool = True
 ) -> DataFrame:
     """Per (cell, date) the busiest hour and its activity; the earliest hour wins ties."""
-    hourly = hourly_usage(clean, tz, hour_tz, ordered=False)
+    hours = [
+        F.when(F.col(f"h{h:02d}").isNotNull(), F.struct(F.col(f"h{h:02d}").alias("v"), F.lit(-h).alias("p")))
+        for h in range(HOURS)
+    ]
     out = (
-        hourly.groupBy("cell_id", "date")
-        .agg(peak_of("activity", F.col("hour")).alias("_pk"))
+        hours_of_day(clean, tz, hour_tz)
+        .select("cell_id", "date", F.greatest(*hours).alias("_pk"))
         .select(
             "cell_id",
             "date",
@@ -208,18 +221,8 @@ def cell_hour_profile(clean: DataFrame) -> DataFrame:
 
 
 def daily_hour_profile(clean: DataFrame) -> DataFrame:
-    """One wide row per (cell, date) with columns ``h00``..``h23``; null for hours without rows.
-
-    A pivot with the 24 hours listed up front, so Spark needs no extra job to
-    discover the pivot values.
-    """
-    hourly = hourly_usage(clean, ordered=False)
-    wide = hourly.groupBy("cell_id", "date").pivot("hour", list(range(HOURS))).agg(
-        F.first("activity")
-    )
-    return wide.select(
-        "cell_id", "date", *[F.col(str(h)).alias(f"h{h:02d}") for h in range(HOURS)]
-    )
+    """One wide row per (cell, date) with columns ``h00``..``h23``; null for hours without rows."""
+    return hours_of_day(clean)
 
 
 def daily_channel_activity(clean: DataFrame) -> DataFrame:

@@ -225,3 +225,9 @@ def test_region_edges_join_on_date_row_and_column(spark):
     for line in neighbour_joins:
         assert all(k in line for k in ("date", "grid_row", "grid_col", "_col")), line
         assert " OR " not in line, line
+
+
+def test_hours_of_a_day_need_no_shuffle_of_their_own(spark):
+    clean = tables.clean(spark, folder("sf0.001"))
+    plan = usage.daily_peak_hour(clean, ordered=False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # repeated records, then cell-days

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.operators import models
 from cellpulse.operators.cleaning import clean_rows
+from cellpulse.operators.usage import daily_activity
 from cellpulse.schema import RECORD_SCHEMA
 
 START = dt.datetime(2025, 10, 13, tzinfo=dt.timezone.utc)
@@ -55,6 +56,36 @@ def test_clusters_recover_shapes(spark):
     assert 6 <= peaks["m"] <= 9 and 18 <= peaks["e"] <= 21
 
 
+def test_sparse_cells_form_no_cluster(spark):
+    shapes = {f"{kind}{i}": shape for kind, shape in (("m", MORNING), ("e", EVENING)) for i in range(5)}
+    # Made-up cells seen in a single hour.
+    sparse = [(f"s{h}", slot(1, h), 39, 0.0, 0.0, 0.0, 0.0, 5.0) for h in range(24)]
+    records = made_up_records(spark, shapes, days=20, extra=sparse)
+    clusters = {r.cell_id: r.cluster for r in models.cell_profile_clusters(clean_rows(records), k=2).collect()}
+    assert len(clusters) == 34
+    assert {clusters[f"m{i}"] for i in range(5)} != {clusters[f"e{i}"] for i in range(5)}
+
+
+def test_forecast_has_one_day_for_all_cells(spark):
+    # Made-up cell that fell silent two weeks before the others.
+    quiet = [("quiet", slot(d, 12), 39, 0.0, 0.0, 0.0, 0.0, 50.0) for d in range(8)]
+    records = made_up_records(spark, {f"c{i}": FLAT for i in range(6)}, days=22, extra=quiet)
+    rows = models.next_day_activity_forecast(clean_rows(records)).collect()
+    assert {r.forecast_date for r in rows} == {START.date() + dt.timedelta(days=22)}
+    forecast = {r.cell_id: r.forecast for r in rows}
+    assert len(forecast) == 7 and 0 <= forecast["quiet"] < 25 < forecast["c0"]
+
+
+def test_models_without_enough_data(spark):
+    empty = clean_rows(spark.createDataFrame([], RECORD_SCHEMA))
+    assert models.cell_profile_clusters(empty).count() == 0
+    assert models.next_day_activity_forecast(empty).count() == 0
+    two_days = clean_rows(made_up_records(spark, {"a": FLAT}, days=2))
+    (row,) = models.next_day_activity_forecast(two_days).collect()
+    total = two_days.agg(F.sum("internet")).first()[0]
+    assert math.isclose(row.forecast, total / 2)
+
+
 def test_forecast_beats_yesterday_on_held_out_day(spark):
     shapes = {f"c{i}": FLAT for i in range(12)}
     days = 29
@@ -65,9 +96,9 @@ def test_forecast_beats_yesterday_on_held_out_day(spark):
     forecast = {r.cell_id: (r.forecast_date, r.forecast)
                 for r in models.next_day_activity_forecast(history).collect()}
     actual = {r.cell_id: r.activity for r in
-              models.daily_activity(clean).where(F.col("date") == held_out).collect()}
+              daily_activity(clean).where(F.col("date") == held_out).collect()}
     yesterday = {r.cell_id: r.activity for r in
-                 models.daily_activity(clean).where(F.col("date") == held_out - dt.timedelta(days=1)).collect()}
+                 daily_activity(clean).where(F.col("date") == held_out - dt.timedelta(days=1)).collect()}
     assert set(forecast) == set(actual)
     assert all(d == held_out for d, _ in forecast.values())
     model_err = sum(abs(forecast[c][1] - actual[c]) for c in actual)
