@@ -18,6 +18,7 @@ import base64
 import os
 import re
 from array import array
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -102,6 +103,18 @@ def default_ranks() -> dict[bytes, int]:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def mergeable_pairs(ranks: dict[bytes, int]) -> tuple[array, array]:
+    """Every pair of tokens that merges, as one number, and the rank of the token it becomes."""
+    pairs, merged = array("q"), array("q")
+    for token, rank in ranks.items():
+        for k in range(1, len(token)):
+            if token[:k] in ranks and token[k:] in ranks:
+                pairs.append(ranks[token[:k]] << 32 | ranks[token[k:]])
+                merged.append(rank)
+    return pairs, merged
+
+
+@cache
 def _fast_split() -> re.Pattern:
     """``SPLIT`` for texts without characters above U+FFFF, for Python's faster ``re``."""
     plane = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
@@ -126,19 +139,14 @@ def _blocks(piece: bytes) -> list[bytes]:
 class BytePairCodec:
     """Encodes and decodes with an in-memory DuckDB of one thread."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], merges: tuple[array, array] | None = None):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT)
         self.fast_split = _fast_split()
         self.known: dict[str, tuple[bytes, bytes]] = {}
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
-        pairs, merged = array("q"), array("q")
-        for token, rank in ranks.items():
-            for k in range(1, len(token)):
-                if token[:k] in ranks and token[k:] in ranks:
-                    pairs.append(ranks[token[:k]] << 32 | ranks[token[k:]])
-                    merged.append(rank)
+        pairs, merged = merges or mergeable_pairs(ranks)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB", "temp_directory": ""})
         self._load("merges", pair=np.array(pairs), rank=np.array(merged))
         self._load(
@@ -280,12 +288,14 @@ def encode_texts(
     """``id_column``, ``token_ids`` and ``decoded`` of every row; no rows for an empty table.
 
     ``token_ids`` holds the ids as little-endian unsigned 32-bit integers, and
-    ``decoded`` the bytes they decode to, unless that column isn't wanted.  A null text counts as empty and has no
-    ids.  Special tokens are never produced; their strings are ordinary text.
+    ``decoded`` the bytes they decode to, unless that column isn't wanted.  A null
+    text counts as empty and has no ids.  Special tokens are never produced; their
+    strings are ordinary text.
     """
+    merges = mergeable_pairs(ranks)  # once, not in every task
 
     def start():
-        codec = BytePairCodec(ranks)  # gone when the task ends, with all it remembers
+        codec = BytePairCodec(ranks, merges)  # gone when the task ends, with all it remembers
 
         def derive(texts):
             both = codec.encode([t or b"" for t in texts])
@@ -301,9 +311,10 @@ def decode_ids(
     tokens: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", token_ids: str = "token_ids"
 ) -> DataFrame:
     """``id_column`` and ``text``: the text that each row's token ids stand for; null: empty."""
+    merges = mergeable_pairs(ranks)  # once, not in every task
 
     def start():
-        codec = BytePairCodec(ranks)  # gone when the task ends, with all it remembers
+        codec = BytePairCodec(ranks, merges)  # gone when the task ends, with all it remembers
         return lambda ids: [[t.decode(errors="replace") for t in codec.decode([i or b"" for i in ids])]]
 
     rows = tokens.select(id_column, F.col(token_ids).alias("_ids"))
