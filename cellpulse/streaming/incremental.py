@@ -52,15 +52,23 @@ TRAILING_DAYS = 7
 # Spark passes over files much older than the newest one seen, a week by default.
 # A delayed file must still be read, whatever its age.
 NEVER = "36500d"
+# Input of one micro-batch.  Every batch computes the days it touches again, so a backlog
+# of many small files must not become many batches.
+BATCH_BYTES = 1_000_000_000
 
 
 # --- sources and running -----------------------------------------------------
 
-def record_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 200) -> DataFrame:
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """Reader options for micro-batches of so many files, or else of ``BATCH_BYTES``."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+
+
+def record_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stored activity records arriving as Parquet files, oldest file first."""
     return (
         spark.readStream.schema(STORED_RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batch_limit(files_per_batch))
         .option("maxFileAge", NEVER)
         .parquet(source_dir)
     )
@@ -71,7 +79,7 @@ def line_file_stream(spark: SparkSession, root: str, files_per_batch: int = 20)
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batch_limit(files_per_batch))
         .option("maxFileAge", NEVER)
         .option("recursiveFileLookup", True)
         .load(root)

@@ -152,6 +152,20 @@ def _run(spark, arrivals, handler, state, files_per_batch=300):
     incremental.run_to_completion(stream, handler, os.path.join(state, "_stream"))
 
 
+@pytest.mark.parametrize(
+    "handler",
+    [
+        lambda state: incremental.clean_stream_handler(state, "made-up-salt"),
+    ],
+    ids=["clean"],
+)
+def test_a_backlog_of_small_files_is_one_batch(spark, arrivals, scratch_dir, handler):
+    stream = incremental.record_stream(spark, arrivals)
+    incremental.run_to_completion(stream, handler(scratch_dir), os.path.join(scratch_dir, "_stream"))
+    assert len(os.listdir(arrivals)) > 500
+    assert len(daytable.batches(spark, os.path.join(scratch_dir, "clean"))) == 1
+
+
 def test_streaming_hourly_usage_matches_batch(spark, odd_dir, arrivals, scratch_dir):
     _run(spark, arrivals, incremental.hourly_usage_handler(scratch_dir), scratch_dir)
     got = incremental.hourly_result(spark, scratch_dir)
