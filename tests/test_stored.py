@@ -158,8 +158,9 @@ def _run(spark, arrivals, handler, state, files_per_batch=300):
         lambda state: incremental.clean_stream_handler(state, "made-up-salt"),
         incremental.anomaly_alerts_handler,
         incremental.country_categories_handler,
+        incremental.hourly_usage_handler,
     ],
-    ids=["clean", "alerts", "countries"],
+    ids=["clean", "alerts", "countries", "hourly"],
 )
 def test_a_backlog_of_small_files_is_one_batch(spark, arrivals, scratch_dir, handler):
     stream = incremental.record_stream(spark, arrivals)
