@@ -159,8 +159,9 @@ def _run(spark, arrivals, handler, state, files_per_batch=300):
         incremental.anomaly_alerts_handler,
         incremental.country_categories_handler,
         incremental.hourly_usage_handler,
+        incremental.late_drop_handler,
     ],
-    ids=["clean", "alerts", "countries", "hourly"],
+    ids=["clean", "alerts", "countries", "hourly", "late"],
 )
 def test_a_backlog_of_small_files_is_one_batch(spark, arrivals, scratch_dir, handler):
     stream = incremental.record_stream(spark, arrivals)
