@@ -74,7 +74,7 @@ def record_stream(spark: SparkSession, source_dir: str, files_per_batch: int | N
     )
 
 
-def line_file_stream(spark: SparkSession, root: str, files_per_batch: int = 20) -> DataFrame:
+def line_file_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw line files arriving under ``root``: their URI, size and landing time, not their content."""
     return (
         spark.readStream.format("binaryFile")

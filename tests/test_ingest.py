@@ -6,7 +6,8 @@ import pytest
 
 from cellpulse.operators.cleaning import clean_rows
 from cellpulse.plans import ingest
-from cellpulse.sources import landing, lines as L
+from cellpulse.sources import daytable, landing, lines as L
+from cellpulse.streaming import incremental
 from tests.conftest import data_root
 from tests.rawfiles import brute_force, same_value, write_line_files
 
@@ -155,3 +156,20 @@ def test_headerless_feed_and_strict_mode(spark, scratch_dir):
     with pytest.raises(ValueError):
         ingest.clean_records(spark, table, os.path.join(scratch_dir, "out"), "salt",
                              header=False, on_invalid="fail")
+
+
+@pytest.fixture
+def small_files(tmp_path):
+    """A thousand made-up feed files of a header and one line."""
+    for k in range(1000):
+        folder = tmp_path / str(k % 3)
+        folder.mkdir(exist_ok=True)
+        (folder / f"{k}.tsv").write_text(f"header\n{k}\t0\t39\t1\t\t\t\t\n")
+    return str(tmp_path)
+
+
+def test_a_backlog_of_small_line_files_is_one_batch(spark, small_files, scratch_dir):
+    handler = incremental.ingest_audit_handler(scratch_dir, small_files)
+    incremental.run_to_completion(incremental.line_file_stream(spark, small_files), handler, f"{scratch_dir}/_stream")
+    assert len(daytable.batches(spark, f"{scratch_dir}/keys")) == 1
+    assert incremental.ingest_audit_result(spark, scratch_dir).first().output_rows == 1000
