@@ -57,11 +57,11 @@ def _take_files(
     parsed = spark.read.schema(parsed.schema.add("accepted", "boolean")).parquet(parsed_path)
     rejects = parsed.where("not accepted").select("file_path", "line_no", "reason")
     daytable.append(rejects.withColumn(DAY, F.lit(landed_day).cast("bigint")), f"{state}/rejects", run)
-    counts = parsed.agg(*reason_counts()).first()
+    slot_days = F.collect_set(F.when(F.col("accepted"), slot_day())).alias("days")  # at most one per calendar day
+    counts = parsed.agg(*reason_counts(), slot_days).first()
 
     incoming = clean_rows(parsed.where("accepted").select(*RECORD_COLUMNS)).withColumn(DAY, slot_day())
-    days = [r[DAY] for r in incoming.select(DAY).distinct().collect()]  # at most one per calendar day
-    stored = read_clean_table(spark, f"{state}/clean", days).select(*KEY, F.struct(*MEASURES).alias("held"))
+    stored = read_clean_table(spark, f"{state}/clean", counts["days"]).select(*KEY, F.struct(*MEASURES).alias("held"))
     changes = (
         incoming.join(stored, list(KEY), "left")
         .where(F.col("held").isNull() | (F.struct(*MEASURES) > F.col("held")))

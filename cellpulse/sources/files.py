@@ -20,15 +20,19 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path``, ``size`` and ``landed_at`` of all files at any depth below ``root``.
 
     Paths start with a slash.  Asked from the filesystem itself: Spark's readers leave
-    out empty files and names that start with ``_`` or ``.``.
+    out empty files and names that start with ``_`` or ``.``.  Folder by folder, as a
+    local ``listFiles`` starts a process for each file to learn its permissions.
     """
     top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     prefix = len(fs.makeQualified(top).toUri().getPath().rstrip("/"))
-    found, rows = fs.listFiles(top, True), []
-    while found.hasNext():
-        file = found.next()
-        rows.append((file.getPath().toUri().getPath()[prefix:], file.getLen(), file.getModificationTime()))
+    folders, rows = [top], []
+    while folders:
+        for file in fs.listStatus(folders.pop()):
+            if file.isDirectory():
+                folders.append(file.getPath())
+            else:
+                rows.append((file.getPath().toUri().getPath()[prefix:], file.getLen(), file.getModificationTime()))
     listed = spark.createDataFrame(rows, "file_path string, size bigint, ms bigint")
     return listed.select("file_path", "size", F.timestamp_millis("ms").alias("landed_at"))
 

@@ -1,12 +1,14 @@
 """Raw line files: line table, parsing, rejects, audits and the cleaning job."""
 
 import os
+import time
 
 import pytest
 
 from cellpulse.operators.cleaning import clean_rows
 from cellpulse.plans import ingest
 from cellpulse.sources import daytable, landing, lines as L
+from cellpulse.sources.files import list_files
 from cellpulse.streaming import incremental
 from tests.conftest import data_root
 from tests.rawfiles import brute_force, same_value, write_line_files
@@ -173,3 +175,9 @@ def test_a_backlog_of_small_line_files_is_one_batch(spark, small_files, scratch_
     incremental.run_to_completion(incremental.line_file_stream(spark, small_files), handler, f"{scratch_dir}/_stream")
     assert len(daytable.batches(spark, f"{scratch_dir}/keys")) == 1
     assert incremental.ingest_audit_result(spark, scratch_dir).first().output_rows == 1000
+
+
+def test_listing_starts_no_process_for_each_file(spark, small_files):
+    start = time.monotonic()
+    assert list_files(spark, small_files).count() == 1000
+    assert time.monotonic() - start < 4  # seconds; a process takes about 10 ms
