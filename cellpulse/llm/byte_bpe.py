@@ -137,14 +137,19 @@ def _blocks(piece: bytes) -> list[bytes]:
 
 
 class BytePairCodec:
-    """Encodes and decodes with an in-memory DuckDB of one thread."""
+    """Encodes and decodes with an in-memory DuckDB of one thread.
 
-    def __init__(self, ranks: dict[bytes, int], merges: tuple[array, array] | None = None):
+    ``encode`` also decodes the ids it finds, unless ``decoded`` is false.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], merges: tuple[array, array] | None = None, decoded: bool = True):
         self.ranks = ranks
+        self.decoded = decoded
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT)
         self.fast_split = _fast_split()
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known: dict[str, bytes] = {}  # ids of pieces
+        self.spelled: dict[str, bytes] = {}  # and what they decode to
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
         pairs, merged = merges or mergeable_pairs(ranks)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB", "temp_directory": ""})
@@ -165,7 +170,7 @@ class BytePairCodec:
         return (self.split if beyond else self.fast_split).findall(text.decode())
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, decode their ids, and remember both."""
+        """Encode new pieces and remember their ids, and the ids decoded if that is wanted."""
         raw = [p.encode() for p in pieces]
         ids = {p: self.ranks[p].to_bytes(4, "little") for p in raw if p in self.ranks}
         held = [p for p in raw if p not in ids]
@@ -174,7 +179,9 @@ class BytePairCodec:
         ids |= zip(short, self._contract(short))
         ids |= zip(blocks, self._joined([[ids[b] for b in parts] for parts in blocks.values()]))
         packed = [ids[p] for p in raw]
-        self.known.update(zip(pieces, zip(packed, self.decode(packed))))
+        self.known.update(zip(pieces, packed))
+        if self.decoded:
+            self.spelled.update(zip(pieces, self.decode(packed)))
 
     def _contract(self, pieces: list[bytes]) -> list[bytes]:
         """The token ids of each piece, as little-endian unsigned 32-bit integers."""
@@ -256,21 +263,21 @@ class BytePairCodec:
             texts[doc] = bytes.fromhex(text)
         return texts
 
-    def encode(self, texts: list[bytes]) -> list[tuple[bytes, bytes]]:
-        """Per text, its ids as little-endian unsigned 32-bit integers, and the ids decoded."""
-        found: list[tuple[bytes, bytes]] = []
+    def encode(self, texts: list[bytes]) -> list[tuple[bytes, ...]]:
+        """Per text, its ids as little-endian unsigned 32-bit integers, and the ids decoded if that is wanted."""
+        wanted = (self.known, self.spelled)[: 1 + self.decoded]
+        found: list[tuple[bytes, ...]] = []
         group: list[list[str]] = []
         held = 0
         for text in [*texts, None]:
             if group and (text is None or held + len(text) > TOGETHER):
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
+                    self.spelled.clear()
                 new = set().union(*group).difference(self.known)
                 if new:
                     self._learn(sorted(new))
-                for pieces in group:
-                    both = [self.known[p] for p in pieces]
-                    found.append((b"".join([x[0] for x in both]), b"".join([x[1] for x in both])))
+                found += [tuple(b"".join([of[p] for p in pieces]) for of in wanted) for pieces in group]
                 group, held = [], 0
             if text is not None:
                 group.append(self.pieces(text))
@@ -295,13 +302,8 @@ def encode_texts(
     merges = mergeable_pairs(ranks)  # once, not in every task
 
     def start():
-        codec = BytePairCodec(ranks, merges)  # gone when the task ends, with all it remembers
-
-        def derive(texts):
-            both = codec.encode([t or b"" for t in texts])
-            return [[x[0] for x in both], [x[1] for x in both]][: 1 + decoded]
-
-        return derive
+        codec = BytePairCodec(ranks, merges, decoded)  # gone when the task ends, with all it remembers
+        return lambda texts: [list(column) for column in zip(*codec.encode([t or b"" for t in texts]))]
 
     rows = documents.select(id_column, F.col(text).alias("_text"))
     return add_from_text(rows, "_text", "token_ids binary" + ", decoded binary" * decoded, start)

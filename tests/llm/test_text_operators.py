@@ -139,6 +139,13 @@ def test_bpe_joins_the_blocks_of_long_pieces_exactly(ranks):
         assert decoded == text.encode()
 
 
+def test_bpe_decodes_nothing_unless_asked(ranks, monkeypatch):
+    texts = [t.encode() for t in ("it's  well", "", prose(50))]
+    expected = [ids for ids, _ in byte_bpe.BytePairCodec(ranks).encode(texts)]
+    monkeypatch.setattr(byte_bpe.BytePairCodec, "decode", None)
+    assert byte_bpe.BytePairCodec(ranks, decoded=False).encode(texts) == [(ids,) for ids in expected]
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 3, 3, 5, 1500, 1500, 4000]
     counts = spark.createDataFrame([(n,) for n in lengths], "n_tokens bigint")
