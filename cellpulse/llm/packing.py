@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,9 @@ from cellpulse.plans.tables import read_table
 ROOM = 2048
 GROUP_PIECES = 200_000  # packed together in one task; a group leaves about one sequence half full
 TOGETHER = 1_000_000  # bytes of a text encoded at a time
-REMEMBERED = 500_000  # words whose ids a task keeps before it starts afresh
+REMEMBERED = 500_000  # words whose ids a Python worker keeps before it starts afresh
+REMEMBERED_PARTS = 1_000_000  # the same for words without the punctuation after them
+PUNCTUATION = string.punctuation.encode()
 JOINED = 200  # new words encoded as one string, which is faster than one by one
 MARK = b"\0"  # stands between them
 
@@ -35,6 +39,57 @@ def _parts(text: bytes) -> list[bytes]:
     return re.findall(rb"(?s).{1,%d}(?![^ \n])|[^ \n]+" % TOGETHER, text)
 
 
+class WordEncoder:
+    """Encodes each distinct word once, whatever punctuation follows it, for as long as it remembers the word."""
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+        from tokenizers import Tokenizer
+
+        self.encoder = Tokenizer.from_str(tokenizer)
+        self.encoder.encode_special_tokens = True  # their names in a text are ordinary text
+        (self.mark,) = self.encoder.encode(MARK.decode(), add_special_tokens=False).ids
+        self.known: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words, joined from those of the word proper and its ending."""
+        stems = [word.rstrip(PUNCTUATION) for word in words]
+        stems = [stem if stem[-1:].isalnum() else word for stem, word in zip(stems, words)]
+        endings = [word[len(stem) :] for stem, word in zip(stems, words)]
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts.clear()
+        self._learn_parts(list(set(stems).union(endings).difference(self.parts)))
+        parts = self.parts
+        self.known.update(zip(words, [parts[a] + parts[b] if b else parts[a] for a, b in zip(stems, endings)]))
+
+    def _learn_parts(self, new: list[bytes]) -> None:
+        marked = [w for w in new if MARK in w]
+        plain = [w for w in new if MARK not in w] if marked else new
+        groups = [[w] for w in marked] + [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
+        joined = [(b" " + MARK + b" ").join(group).decode() for group in groups]
+        for group, found in zip(groups, self.encoder.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (np.flatnonzero(ids == self.mark) if len(group) > 1 else ids[:0]).tolist()
+            ids = ids.tobytes()
+            for word, a, b in zip(group, [-1, *ends], [*ends, len(ids) // 4]):
+                self.parts[word] = ids[4 * a + 4 : 4 * b]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The token ids of each text, as little-endian unsigned 32-bit numbers."""
+        split = [text.split() for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn(list(set().union(*split).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python worker, whose tasks share what it remembers."""
+    return WordEncoder(tokenizer)
+
+
 def token_pieces(
     documents: DataFrame,
     tokenizer: str,
@@ -46,38 +101,15 @@ def token_pieces(
     """``id_column``, ``piece``, ``start``, ``length`` and ``ids`` of every document's pieces.
 
     ``tokenizer`` holds a vocabulary file's JSON.  It must drop white space and tell
-    words apart there, as each distinct word is encoded once.  Every document ends with
+    words apart there, and an ASCII letter or digit from punctuation after it, as each
+    distinct word is encoded once.  Every document ends with
     ``end_token``; one of more than ``room`` tokens is cut into full pieces and a
     last, shorter one.  ``ids`` are little-endian unsigned 32-bit numbers.  A null or
     empty text is a piece of the end token alone; an empty table has no pieces.
     """
 
     def start():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.encode_special_tokens = True  # their names in a text are ordinary text
-
-        (mark,) = encoder.encode(MARK.decode(), add_special_tokens=False).ids
-        known: dict[bytes, bytes] = {}
-
-        def encode(texts: list[bytes]) -> list[bytes]:
-            split = [text.split() for text in texts]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = [w for w in set().union(*split) if w not in known]
-            marked = [w for w in new if MARK in w]
-            plain = [w for w in new if MARK not in w] if marked else new
-            groups = [[w] for w in marked] + [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
-            joined = [(b" " + MARK + b" ").join(group).decode() for group in groups]
-            for group, found in zip(groups, encoder.encode_batch_fast(joined, add_special_tokens=False)):
-                ids = np.array(found.ids, "<u4")
-                ends = (np.flatnonzero(ids == mark) if len(group) > 1 else ids[:0]).tolist()
-                ids = ids.tobytes()
-                for word, a, b in zip(group, [-1, *ends], [*ends, len(ids) // 4]):
-                    known[word] = ids[4 * a + 4 : 4 * b]
-            return [b"".join([known[w] for w in words]) for words in split]
+        encode = _word_encoder(tokenizer).encode
 
         def derive(texts):
             end, step = np.array([end_token], "<u4").tobytes(), 4 * room

@@ -81,3 +81,13 @@ def test_ids_equal_the_tokenizer_library(spark, monkeypatch):
     assert sorted(found.select("doc_id", "piece", "start", F.crc32("ids")).collect()) == sorted(expected)
     assert token_pieces(rows.limit(0), vocabulary).count() == 0
     assert pack(token_pieces(rows.limit(0), vocabulary)).count() == 0
+
+
+@pytest.mark.skipif(not os.path.isfile(VOCABULARY_FILE), reason="TOKENIZER_DIR has no vocabulary")
+def test_a_word_is_encoded_once_whatever_follows_it():
+    with open(VOCABULARY_FILE, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    first = encoder.encode([b"well, well. well it's."])
+    encoded = dict(encoder.parts)
+    assert encoder.encode([b"well, well. well it's.", b"it's, well"])[0] == first[0]
+    assert encoder.parts == encoded
