@@ -121,7 +121,7 @@ def read(spark: SparkSession, table: str, schema: StructType, days: Iterable[int
     ]
     full = StructType([f for f in schema if f.name not in (DAY, BATCH)]).add(BATCH, StringType()).add(DAY, LongType())
     if not paths:
-        return spark.createDataFrame([], full)
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in full])
     return spark.read.schema(full).option("basePath", f"{table}/data").parquet(*paths)
 
 

@@ -90,6 +90,13 @@ def test_a_batch_adds_only_its_own_rows(spark, odd_dir, scratch_dir):
     assert_same_rows(stored.columns, rows_of(stored), whole.columns, rows_of(whole))
 
 
+def test_a_table_without_days_is_read_without_python(spark, scratch_dir):
+    none = daytable.read(spark, os.path.join(scratch_dir, "none"), RECORD_SCHEMA)
+    assert none.columns == [*RECORD_COLUMNS, "batch", "day"]
+    assert none.count() == 0
+    assert "ExistingRDD" not in none._jdf.queryExecution().toString()
+
+
 def test_a_stop_before_the_log_loses_nothing(spark, odd_dir, scratch_dir, monkeypatch):
     table = os.path.join(scratch_dir, "clean")
     records = tables.records(spark, odd_dir)
