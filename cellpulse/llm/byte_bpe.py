@@ -1,11 +1,11 @@
-"""Byte-level BPE: token ids of texts and texts from token ids, with DuckDB in each task.
+"""Byte-level BPE: token ids of texts and texts from token ids, with NumPy and DuckDB in each task.
 
 A split pattern cuts a text into pieces, which are encoded separately.  The
-vocabulary becomes a table of mergeable token pairs.  In a recursive query, the
-positions of each piece's tokens are joined with that table, and the leftmost
-pair of least rank is contracted, until no pair is left.  Very long pieces are
-encoded in blocks, which are then joined exactly.  Decoding joins token
-positions with the vocabulary and aggregates the bytes in order.
+vocabulary becomes a table of mergeable token pairs.  The tokens of many pieces
+lie in one array, where each piece's leftmost pair of least rank is contracted,
+until no pair is left.  Very long pieces are encoded in blocks, which are then
+joined exactly; DuckDB contracts their repetitive stretches.  Decoding looks up
+the bytes of every token in order.
 
 A task encodes each distinct piece once and remembers a bounded number of them.
 The vocabulary is read on the driver and travels with the job, so executors need
@@ -33,37 +33,16 @@ from cellpulse.plans.tables import read_table
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-REMEMBERED = 150_000  # pieces a task keeps before it starts afresh
+REMEMBERED = 150_000  # pieces a task keeps before it forgets those not in use
 TOGETHER = 1_000_000  # bytes of text whose pieces are encoded together
-QUERIED = 200_000  # bytes of new pieces in one query, which bounds its memory
+CONTRACTED = 200_000  # bytes of new pieces contracted at once, which bounds the memory
+APART = 1 << 30  # above any rank: two tokens that don't merge
 # Longer pieces are encoded in blocks of this size.  Runs of one character often have tokens
 # of 2, 4, 8... characters, and those of one to four bytes fit a block without a rest.
 BLOCK = 192
 SEAM = 4  # tokens on either side of a seam that are encoded anew at first
 REPETITIVE = 1_000  # bytes from which a stretch around a seam must repeat itself
 
-# Tokens per piece as a list; one contraction of each unfinished piece per round.
-ENCODE_SQL = """
-WITH RECURSIVE parts AS (
-  SELECT piece, tokens FROM new_pieces
-  UNION ALL
-  SELECT piece, tokens[:place - 1] || [best >> 40] || tokens[place + 2:]
-  FROM (
-    SELECT piece, tokens, best, best & 1099511627775 AS place
-    FROM parts JOIN (
-      SELECT piece, min((merges.rank << 40) | pos) AS best
-      FROM (
-        SELECT piece, unnest(tokens[:-2]) AS token, unnest(tokens[2:]) AS follower,
-               unnest(range(1, len(tokens))) AS pos
-        FROM parts
-      ) JOIN merges ON merges.pair = (token << 32) | follower
-      GROUP BY piece
-    ) USING (piece)
-  )
-)
-SELECT piece, arg_min(tokens, len(tokens)) AS tokens FROM parts GROUP BY piece ORDER BY piece
-"""
-
 # One round for repetitive stretches: every occurrence of the least pair, left to right.
 CONTRACT_LONG_SQL = """
 CREATE OR REPLACE TEMP TABLE long_parts AS
@@ -86,11 +65,6 @@ WITH ranked AS (
 SELECT piece, pos, if(joins, rank, token) AS token, joins FROM marked WHERE NOT absorbed
 """
 
-DECODE_SQL = """
-SELECT doc, string_agg(vocabulary.hex, '' ORDER BY pos) AS hex
-FROM token_positions JOIN vocabulary USING (token) GROUP BY doc ORDER BY doc
-"""
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary of a ``.tiktoken`` file: token bytes and their rank, which is the id."""
@@ -137,7 +111,7 @@ def _blocks(piece: bytes) -> list[bytes]:
 
 
 class BytePairCodec:
-    """Encodes and decodes with an in-memory DuckDB of one thread.
+    """Encodes and decodes texts; an in-memory DuckDB of one thread contracts repetitive stretches.
 
     ``encode`` also decodes the ids it finds, unless ``decoded`` is false.
     """
@@ -149,20 +123,14 @@ class BytePairCodec:
         self.split = regex.compile(SPLIT)
         self.fast_split = _fast_split()
         self.known: dict[str, bytes] = {}  # ids of pieces
-        self.spelled: dict[str, bytes] = {}  # and what they decode to
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
-        pairs, merged = merges or mergeable_pairs(ranks)
+        pairs, merged = map(np.array, merges or mergeable_pairs(ranks))
+        order = np.argsort(pairs)
+        self.pairs = np.append(pairs[order], np.iinfo(np.int64).max)  # the last is no pair
+        self.merged = np.append(merged[order], APART)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB", "temp_directory": ""})
-        self._load("merges", pair=np.array(pairs), rank=np.array(merged))
-        self._load(
-            "vocabulary",
-            token=pa.array(ranks.values(), pa.int64()),
-            hex=pa.array([t.hex() for t in ranks], pa.string()),
-        )
-
-    def _load(self, name: str, **columns) -> None:
-        self.db.register("incoming", pa.table(columns))
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
+        self.db.register("incoming", pa.table({"pair": pairs, "rank": merged}))
+        self.db.execute("CREATE TABLE merges AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
     def pieces(self, text: bytes) -> list[str]:
@@ -170,7 +138,7 @@ class BytePairCodec:
         return (self.split if beyond else self.fast_split).findall(text.decode())
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces and remember their ids, and the ids decoded if that is wanted."""
+        """Encode new pieces and remember their ids."""
         raw = [p.encode() for p in pieces]
         ids = {p: self.ranks[p].to_bytes(4, "little") for p in raw if p in self.ranks}
         held = [p for p in raw if p not in ids]
@@ -178,30 +146,54 @@ class BytePairCodec:
         short = sorted({p for p in held if len(p) <= BLOCK}.union(*blocks.values()))
         ids |= zip(short, self._contract(short))
         ids |= zip(blocks, self._joined([[ids[b] for b in parts] for parts in blocks.values()]))
-        packed = [ids[p] for p in raw]
-        self.known.update(zip(pieces, packed))
-        if self.decoded:
-            self.spelled.update(zip(pieces, self.decode(packed)))
+        self.known.update(zip(pieces, [ids[p] for p in raw]))
 
     def _contract(self, pieces: list[bytes]) -> list[bytes]:
         """The token ids of each piece, as little-endian unsigned 32-bit integers."""
         found: list[bytes] = []
         start = held = 0
         for i, piece in enumerate([*pieces, None]):
-            if i > start and (piece is None or held + len(piece) > QUERIED):
-                group = pieces[start:i]
-                data = self.single[np.frombuffer(b"".join(group), np.uint8)]
-                ends = np.cumsum([0] + [len(p) for p in group])
-                lists = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(data))
-                self.db.register("new_pieces", pa.table({"piece": pa.array(range(len(group))), "tokens": lists}))
-                lists = self.db.sql(ENCODE_SQL).to_arrow_table().combine_chunks()["tokens"].chunk(0)
-                every = lists.flatten().to_numpy().astype("<u4").tobytes()
-                ends = (4 * np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)).tolist()
-                found += [every[a:b] for a, b in zip([0, *ends], ends)]
+            if i > start and (piece is None or held + len(piece) > CONTRACTED):
+                found += self._contract_together(pieces[start:i])
                 start, held = i, 0
             held += len(piece or b"")
         return found
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each two neighbours become, or ``APART``."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.merged[at], APART)
+
+    def _contract_together(self, pieces: list[bytes]) -> list[bytes]:
+        """Contract the leftmost pair of least rank in every piece at once, until none has a pair left."""
+        number, sizes = np.arange(len(pieces)), np.array([len(p) for p in pieces])
+        tokens = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
+        ranks = self._ranks(tokens, np.append(tokens[1:], 0))
+        ranks[np.cumsum(sizes) - 1] = APART
+        found = [b""] * len(pieces)
+        while len(number):
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), np.cumsum(sizes) - sizes)
+            more = best < APART << 32
+            stays = np.repeat(more, sizes)
+            ids = tokens[~stays].astype("<u4").tobytes()
+            ends = (4 * np.cumsum(sizes[~more])).tolist()
+            for piece, start, end in zip(number[~more].tolist(), [0, *ends], ends):
+                found[piece] = ids[start:end]
+            place = best[more] & 0xFFFFFFFF
+            tokens[place] = best[more] >> 32
+            stays[place + 1] = False
+            place = np.cumsum(stays)[place] - 1
+            tokens, ranks = tokens[stays], ranks[stays]
+            number, sizes = number[more], sizes[more] - 1
+            ends = np.cumsum(sizes)
+            ranks[place] = APART
+            inner = place[place < ends - 1]
+            ranks[inner] = self._ranks(tokens[inner], tokens[inner + 1])
+            inner = place[place > ends - sizes]
+            ranks[inner - 1] = self._ranks(tokens[inner - 1], tokens[inner])
+        return found
+
     def _contract_repetitive(self, piece: bytes) -> bytes:
         """The same for one long piece that holds few different pairs."""
         start = pa.table(
@@ -248,36 +240,24 @@ class BytePairCodec:
         return [blocks[0] for blocks in pieces]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
-        """The bytes that each little-endian run of 32-bit ids stands for."""
-        counts = np.array([len(i) // 4 for i in ids], np.int64)
-        positions = pa.table(
-            {
-                "doc": np.repeat(np.arange(len(ids)), counts),
-                "pos": np.arange(counts.sum()),
-                "token": np.frombuffer(b"".join(ids), "<u4").astype(np.int64),
-            }
-        )
-        self.db.register("token_positions", positions)
-        texts = [b""] * len(ids)
-        for doc, text in self.db.execute(DECODE_SQL).fetchall():
-            texts[doc] = bytes.fromhex(text)
-        return texts
+        """The bytes that each little-endian run of 32-bit ids stands for; unknown ids stand for none."""
+        return [b"".join(filter(None, map(self.tokens.get, array("I", i)))) for i in ids]
 
     def encode(self, texts: list[bytes]) -> list[tuple[bytes, ...]]:
         """Per text, its ids as little-endian unsigned 32-bit integers, and the ids decoded if that is wanted."""
-        wanted = (self.known, self.spelled)[: 1 + self.decoded]
         found: list[tuple[bytes, ...]] = []
         group: list[list[str]] = []
         held = 0
         for text in [*texts, None]:
             if group and (text is None or held + len(text) > TOGETHER):
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    self.spelled.clear()
-                new = set().union(*group).difference(self.known)
+                used = set().union(*group)
+                if len(self.known) > REMEMBERED:  # frequent pieces are among those in use
+                    self.known = {p: self.known[p] for p in used.intersection(self.known)}
+                new = used.difference(self.known)
                 if new:
                     self._learn(sorted(new))
-                found += [tuple(b"".join([of[p] for p in pieces]) for of in wanted) for pieces in group]
+                ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in group]
+                found += zip(ids, self.decode(ids)) if self.decoded else zip(ids)
                 group, held = [], 0
             if text is not None:
                 group.append(self.pieces(text))

@@ -139,6 +139,15 @@ def test_bpe_joins_the_blocks_of_long_pieces_exactly(ranks):
         assert decoded == text.encode()
 
 
+def test_bpe_remembers_pieces_in_use(ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 2)
+    codec = byte_bpe.BytePairCodec(ranks)
+    texts = [b"walks walked walking qzxv"]
+    expected = codec.encode(texts)
+    monkeypatch.setattr(codec, "_learn", None)
+    assert codec.encode(texts) == expected
+
+
 def test_bpe_decodes_nothing_unless_asked(ranks, monkeypatch):
     texts = [t.encode() for t in ("it's  well", "", prose(50))]
     expected = [ids for ids, _ in byte_bpe.BytePairCodec(ranks).encode(texts)]
