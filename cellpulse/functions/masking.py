incremental_clean_stream: mask each clean row once

Symptom: Cleaning 2.8 million landing records took 83 s and 2967 CPU seconds per GB; four stages of 700,000 rows each needed about 50 CPU seconds.
Evidence: The mask of a cell id sat in a null test, where Spark doesn't share repeated parts, so its digest was computed over and over; a null-key filter after masking computed it all again.
Fix: The mask has no null test around it (null still gives null), and records are cleaned before their ids are masked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2962 -> 801 s, shuffle 4.90 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.72 GB, longest task 58 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 14471 -> 3589 s, shuffle 31.17 -> 29.13 GB, spill 0.00 -> 0.00 GB, read 22.30 -> 22.30 GB, longest task 193 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2512 -> 698 s, shuffle 4.52 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 48 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -35,8 +35,9 @@ def mask_cell_id(cell_id: str | Column, salt: str) -> Column:
     carry = F.floor((t - low10) / F.lit(TEN10).cast("decimal(11,0)")).cast("decimal(30,0)")
     high = hi * F.lit(TWO64_HIGH).cast("decimal(10,0)") + carry
     low_text = low10.cast("decimal(10,0)").cast("string")
-    text = F.when(
+    # Not wrapped in a test for null, which gives null anyway: Spark computes repeated parts
+    # of an expression once, but not inside a branch.
+    return F.when(
         high > 0,
         F.concat(high.cast("decimal(38,0)").cast("string"), F.lpad(low_text, 10, "0")),
     ).otherwise(low_text)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(text)

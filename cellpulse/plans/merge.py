@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from cellpulse.functions.timecols import MS_PER_DAY
 from cellpulse.operators.cleaning import clean_rows, deduplicate_records
+from cellpulse.operators.records import mask_cell_ids
 from cellpulse.operators.usage import daily_activity
 from cellpulse.schema import RECORD_COLUMNS, RECORD_SCHEMA, key_not_null
 from cellpulse.sources import daytable
@@ -38,16 +39,22 @@ def with_day(derived: DataFrame) -> DataFrame:
     return derived.withColumn(DAY, F.unix_date("date").cast("bigint")).drop("date").where(F.col(DAY).isNotNull())
 
 
-def upsert_clean(spark: SparkSession, table_path: str, batch: DataFrame, name: str | None = None) -> list[int]:
+def upsert_clean(
+    spark: SparkSession, table_path: str, batch: DataFrame, name: str | None = None, salt: str | None = None
+) -> list[int]:
     """Merge a batch of raw records into a stored clean table, keyed by (cell, slot, country).
 
     Rows with a null key are set aside (use ``null_key_rows`` to keep them).  A new
     key is inserted; a known key is replaced only by a greater filled measure tuple,
     so merging the same batch twice changes nothing.  A batch with a ``name`` is
-    stored once, however often it is merged.  Returns the numbers of its days.
+    stored once, however often it is merged.  With a ``salt`` the table holds masked
+    cell ids; only clean rows are masked, as that costs more than cleaning them.
+    Returns the numbers of the batch's days.
     """
-    incoming = clean_rows(batch.select(*RECORD_COLUMNS)).withColumn(DAY, slot_day())
-    return daytable.append(incoming, table_path, name or uuid.uuid4().hex).days
+    incoming = clean_rows(batch.select(*RECORD_COLUMNS))
+    if salt is not None:
+        incoming = mask_cell_ids(incoming, salt)
+    return daytable.append(incoming.withColumn(DAY, slot_day()), table_path, name or uuid.uuid4().hex).days
 
 
 def read_clean_table(spark: SparkSession, table_path: str, days=None) -> DataFrame:

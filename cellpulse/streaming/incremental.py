@@ -152,8 +152,7 @@ def clean_stream_handler(state_root: str, salt: str) -> Callable[[DataFrame, int
         spark = batch.sparkSession
         records = batch.select(*RECORD_COLUMNS, "source_file", "landed_at")
         _write_batch_rows(mask_cell_ids(null_key_rows(records), salt), f"{root}/null_keys", batch_id)
-        keyed = mask_cell_ids(records.where(key_not_null()), salt)
-        upsert_clean(spark, f"{root}/clean", keyed, f"batch-{batch_id}")
+        upsert_clean(spark, f"{root}/clean", records, f"batch-{batch_id}", salt)
 
     return handle
 

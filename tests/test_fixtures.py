@@ -164,6 +164,12 @@ def test_masking_values(spark):
     assert len(set(got[:3] + got[4:])) == 5
 
 
+def test_masking_computes_the_digest_once(spark, capsys):
+    ids = spark.range(5).select(F.col("id").cast("string").alias("c"))
+    ids.select(mask_cell_id("c", "fixture-salt").alias("m")).explain("codegen")
+    assert capsys.readouterr().out.count("md5Hex(") == 1
+
+
 def test_country_channels_keep_zero_rows(spark):
     rows = [("1", _slot(8), 39, 1.0, 1.0, 0.0, 0.0, 0.0)]
     out = countries.country_channel_categories(clean_rows(records(spark, rows))).collect()

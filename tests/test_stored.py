@@ -215,6 +215,17 @@ def test_streaming_clean_matches_masked_batch(spark, odd_dir, arrivals, scratch_
     assert_same_rows(got.columns, rows_of(got), want.columns, rows_of(want))
 
 
+def test_streaming_clean_masks_clean_rows_only(spark, odd_dir, scratch_dir, monkeypatch):
+    written = []
+    append = daytable.append
+    monkeypatch.setattr(daytable, "append", lambda rows, *a, **b: written.append(rows) or append(rows, *a, **b))
+    incremental.clean_stream_handler(scratch_dir, "fixture-salt")(tables.records(spark, odd_dir), 0)
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    before_cleaning = plan[plan.index("Aggregate [") :].split("\n", 1)[1]
+    assert "md5(" not in before_cleaning
+    assert "md5(" in plan
+
+
 def late_drop_marks(frame, horizon_ms=2 * 86_400_000):
     """Watermark of each arrival (None for the first), computed arrival by arrival."""
     marks, seen = [], None
