@@ -80,18 +80,30 @@ def _key(sums: np.ndarray, segment: np.ndarray, scheme: int, kind: int) -> np.nd
     return mix(sums + mix(segment + np.uint64((scheme * 4 + kind) << 48)))
 
 
-def subset_keys(shingles: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Keys of a set's first segment subsets, and whether it had too few segments."""
-    size = len(shingles)
-    wanted = difference_bound(size) + 1 + slack(size)
-    keys, short = [], False
+def _subset_segments(shingles: np.ndarray, scheme: int) -> tuple[np.ndarray, np.ndarray]:
+    return _segments(shingles, 2 + 42 * 4**scheme // 100)
+
+
+def wanted_subsets(size: int) -> int:
+    return difference_bound(size) + 1 + slack(size)
+
+
+def too_few_subsets(shingles: np.ndarray) -> bool:
+    """Whether a set has fewer segment subsets than it has to post."""
+    wanted = wanted_subsets(len(shingles))
+    return any(len(_subset_segments(shingles, s)[1]) < wanted for s in schemes(len(shingles)))
+
+
+def subset_keys(shingles: np.ndarray) -> np.ndarray:
+    """Keys of a set's first segment subsets."""
+    wanted = wanted_subsets(len(shingles))
+    keys = []
     weights = mix(shingles + np.uint64(1))
-    for scheme in schemes(size):
-        segment, begins = _segments(shingles, 2 + 42 * 4**scheme // 100)
-        short |= len(begins) < wanted
+    for scheme in schemes(len(shingles)):
+        segment, begins = _subset_segments(shingles, scheme)
         sums = np.add.reduceat(weights, begins)[:wanted]
         keys.append(_key(sums, segment[:wanted], scheme, 0))
-    return np.concatenate(keys), short
+    return np.concatenate(keys)
 
 
 def _neighbourhoods(shingles: np.ndarray, size: int, kind: int) -> tuple[np.ndarray, bool]:
@@ -161,7 +173,7 @@ def _describe():
         for s in shingle_sets(texts):
             sizes.append(len(s))
             prints.append(int(mix(s).sum(dtype=np.uint64).astype(np.int64)))
-            short.append(bool(len(s)) and subset_keys(s)[1])
+            short.append(bool(len(s)) and too_few_subsets(s))
             bins.append(bin_counts(s))
             odd.append(odd_bins(s))
         return [sizes, prints, short, bins, odd]
@@ -174,7 +186,7 @@ def _post_subsets():
 
     def derive(texts):
         sets = shingle_sets(texts)
-        found = [subset_keys(s)[0] if len(s) else s for s in sets]
+        found = [subset_keys(s) if len(s) else s for s in sets]
         rows = np.repeat(np.arange(len(texts)), [len(k) for k in found])
         keys = np.concatenate(found) if found else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
@@ -256,10 +268,16 @@ def _post_neighbourhoods(common: np.ndarray):
 
 
 def _same_key(posts: DataFrame) -> DataFrame:
-    """Add how many texts post the key and the one with most room, the hub."""
-    key = Window.partitionBy("key")
-    most = F.max(F.struct("room", "id")).over(key)
-    return posts.withColumn("texts", F.count("*").over(key)).withColumn("hub", most)
+    """Add how many texts post the key."""
+    return posts.withColumn("texts", F.count("*").over(Window.partitionBy("key")))
+
+
+def _with_hub(posts: DataFrame) -> DataFrame:
+    """Add the text of the key with most room, the hub.
+
+    Most keys have one text only; without them, this costs little after ``_same_key``.
+    """
+    return posts.withColumn("hub", F.max(F.struct("room", "id")).over(Window.partitionBy("key")))
 
 
 # --- comparing candidates -----------------------------------------------------
@@ -393,12 +411,9 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     heads = only_ids(texts.where("id is not null"), copies, "id", "left_anti")
 
     # Subsets of few texts give candidates; texts with too many common ones move on.
-    posts = _same_key(
-        add_from_text(
-            heads.withColumn("room", F.lit(UNLIMITED)), "text", "key bigint, common int", _post_subsets, explode=True
-        )
-    )
-    shared = stored(posts.where("texts > 1 or common > 0"), "shared-subsets")
+    posts = _same_key(add_from_text(heads, "text", "key bigint, common int", _post_subsets, explode=True))
+    kept = posts.where("texts > 1 or common > 0").withColumn("room", F.lit(UNLIMITED))
+    shared = stored(_with_hub(kept), "shared-subsets")
     crowded = (
         shared.groupBy("id")
         .agg(F.sum(F.col("common") + (F.col("texts") > COMMON).cast("int")).alias("common"))
@@ -426,7 +441,7 @@ def jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text: str =
     keyed = stored(
         shared.where(f"texts between 2 and {COMMON}")
         .select(*columns)
-        .union(near.where("texts > 1 and room + hub.room >= 0").select(*columns)),
+        .union(_with_hub(near.where("texts > 1")).where("room + hub.room >= 0").select(*columns)),
         "shared-keys",
     )
 

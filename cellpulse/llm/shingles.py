@@ -64,6 +64,12 @@ def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
     return sets + _group_sets(group)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending; for short arrays faster than ``np.unique``."""
+    ranked = np.sort(values)
+    return ranked[np.concatenate([[True], ranked[1:] != ranked[:-1]])]
+
+
 def _group_sets(texts: list[bytes]) -> list[np.ndarray]:
     if not texts:
         return []
@@ -78,7 +84,7 @@ def _group_sets(texts: list[bytes]) -> list[np.ndarray]:
     sets, a = [], 0
     for b in last.tolist():
         if b - a >= WORDS:
-            sets.append(np.unique(runs[a : b - WORDS + 1]))
+            sets.append(_distinct(runs[a : b - WORDS + 1]))
         elif b > a:
             whole = (words[a:b] * _PLACES[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
             sets.append(mix(np.array([whole])))

@@ -98,6 +98,20 @@ def test_an_id_with_several_texts_has_the_links_of_all(spark):
     assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 4)}
 
 
+def test_jaccard_hubs_are_sought_for_shared_keys_only(spark, monkeypatch):
+    plans = {}
+    stored = jaccard_join.stored
+
+    def watched(rows, name):
+        plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return stored(rows, name)
+
+    monkeypatch.setattr(jaccard_join, "stored", watched)
+    jaccard_join.jaccard_groups(table(spark, ["a b c d e f", "a b c d e f g", None]))
+    plan = plans["shared-subsets"]
+    assert plan.index("Window [max(") < plan.index("Filter ((texts") < plan.index("Window [count(")
+
+
 def test_jaccard_groups_of_an_empty_table(spark):
     assert jaccard_join.jaccard_groups(table(spark, ["x"]).limit(0)).count() == 0
 
