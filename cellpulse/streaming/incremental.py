streaming_late_drop: read each batch twice instead of up to six times

Symptom: Catching up with 2.8 million records in four batches read 18.8 million rows.
Evidence: The event log shows four to six scans of every batch: watermarks were worked out from all its rows again for each count and each write.
Fix: A batch is first counted by arrival and slot, 87,000 small rows for the whole feed. Watermarks and dropped counts come from these, so only the merge reads the batch again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 673 -> 586 s, shuffle 3.72 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 3.85 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2577 -> 2192 s, shuffle 23.01 -> 23.11 GB, spill 0.00 -> 0.00 GB, read 37.49 -> 23.11 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 671 -> 552 s, shuffle 3.46 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 3.76 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -261,14 +261,21 @@ def late_drop_handler(state_root: str, horizon_ms: int = LATE_HORIZON_MS):
     greatest slot is stored per batch (``<state_root>/batches``), so the files of one
     arrival may fall into several batches.  A row is dropped when its slot's end is
     at or below the watermark; dropped counts are stored as well.
+
+    The batch is read twice: to count its rows by arrival and slot, which is all that
+    watermarks and dropped counts need, and to merge the rows that stay.
     """
     root = state_root.rstrip("/")
-    newest = F.max(F.when(key_not_null(), F.col("slot_ms"))).alias("max_slot_ms")
+    newest = F.max(F.when(F.col("keyed"), F.col("slot_ms"))).alias("max_slot_ms")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stats_path = f"{root}/batches"
-        arrivals = batch.groupBy("landed_at").agg(newest)
+        counted = scratch_folder(spark, "arrived-slots")
+        slots = batch.groupBy("landed_at", "slot_ms").agg(F.max(key_not_null()).alias("keyed"), F.count("*").alias("rows"))
+        slots.write.parquet(counted)
+        slots = spark.read.schema(slots.schema).parquet(counted)
+        arrivals = slots.groupBy("landed_at").agg(newest)
         if path_exists(spark, stats_path):
             # Stored arrivals before this batch's first one count as one row, without a time.
             first = arrivals.agg(F.min("landed_at")).scalar()
@@ -277,11 +284,14 @@ def late_drop_handler(state_root: str, horizon_ms: int = LATE_HORIZON_MS):
             arrivals = stored.union(arrivals).groupBy("landed_at").agg(F.max("max_slot_ms").alias("max_slot_ms"))
         earlier = Window.orderBy(F.col("landed_at").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
         marks = arrivals.select("landed_at", F.max("max_slot_ms").over(earlier).alias("_seen_before"))
-        dropped = F.col("slot_ms") + F.lit(SLOT_MS) <= F.col("_seen_before") - F.lit(horizon_ms)
-        tagged = batch.join(F.broadcast(marks), "landed_at", "left").withColumn("_dropped", F.coalesce(dropped, F.lit(False)))
-        stats = tagged.groupBy("landed_at").agg(newest, F.count(F.when(F.col("_dropped"), 1)).alias("dropped_rows"))
+        late = F.col("slot_ms") + F.lit(SLOT_MS) <= F.col("_seen_before") - F.lit(horizon_ms)
+        dropped = F.coalesce(late, F.lit(False))
+        stats = slots.join(F.broadcast(marks), "landed_at", "left").groupBy("landed_at").agg(
+            newest, F.sum(F.when(dropped, F.col("rows")).otherwise(0)).alias("dropped_rows")
+        )
         _write_batch_rows(stats, stats_path, batch_id)
-        days = upsert_clean(spark, f"{root}/clean", tagged.where(~F.col("_dropped")), f"batch-{batch_id}")
+        kept = batch.join(F.broadcast(marks), "landed_at", "left").where(~dropped)
+        days = upsert_clean(spark, f"{root}/clean", kept, f"batch-{batch_id}")
         if days:
             clean = read_clean_table(spark, f"{root}/clean", days)
             _replace_days(hourly_usage(clean, ordered=False), f"{root}/hourly", batch_id, days)

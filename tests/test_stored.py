@@ -12,7 +12,7 @@ from cellpulse.operators import countries, usage
 from cellpulse.operators.baselines import trailing_week_anomalies
 from cellpulse.operators.cleaning import clean_rows
 from cellpulse.plans import merge, tables
-from cellpulse.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from cellpulse.schema import RECORD_COLUMNS, RECORD_SCHEMA, STORED_RECORD_SCHEMA
 from cellpulse.sources import daytable, parquet as pqio
 from cellpulse.streaming import incremental
 from tests.compare import assert_same_rows, rows_of
@@ -251,6 +251,45 @@ def test_streaming_late_drop_matches_brute_force(spark, odd_dir, arrivals, scrat
     assert_same_rows(got.columns, rows_of(got), want.columns, rows_of(want))
 
 
+def test_late_drop_reads_a_batch_once_to_merge_it(spark, arrivals, scratch_dir, monkeypatch):
+    plans = []
+    upsert = incremental.upsert_clean
+
+    def watched(spark, path, rows, name):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return upsert(spark, path, rows, name)
+
+    monkeypatch.setattr(incremental, "upsert_clean", watched)
+    incremental.late_drop_handler(scratch_dir)(spark.read.parquet(arrivals), 0)
+    assert plans[0].count("Relation [cell_id") == 1
+
+
+def test_late_drop_counts_odd_rows(spark, scratch_dir):
+    day = 86_400_000
+    measures = (1.0, None, None, None, None, "made-up.tsv")
+    first, second, third = (dt.datetime(2025, 11, d, tzinfo=UTC) for d in (1, 2, 3))
+    batches = [
+        [("1", 9 * day, 39, *measures, first), (None, 99 * day, 39, *measures, first), ("1", None, 39, *measures, first)],
+        [
+            ("1", 0, 39, *measures, second),
+            ("1", 0, 39, *measures, second),  # a copy counts again
+            (None, 0, 39, *measures, second),  # so does a late row without a key
+            ("2", None, 39, *measures, second),
+            ("2", 8 * day, 39, *measures, second),
+            ("3", 0, 39, *measures, None),  # without an arrival there is no watermark
+        ],
+        [],
+        [("4", 7 * day - 600_000, 39, *measures, third), ("5", 7 * day, 39, *measures, third)],
+    ]
+    handler = incremental.late_drop_handler(scratch_dir)
+    for i, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, STORED_RECORD_SCHEMA)
+        handler(batch, i)
+        handler(batch, i)  # a replay changes nothing
+    assert incremental.dropped_rows(spark, scratch_dir) == 4
+    assert {r.cell_id for r in incremental.hourly_result(spark, scratch_dir).collect()} == {"1", "2", "3", "5"}
+
+
 def test_stream_resumes_after_stop_with_new_files(spark, odd_dir, scratch_dir):
     import shutil
 
